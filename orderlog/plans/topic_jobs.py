@@ -132,3 +132,146 @@ def run_aggregate_job(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict
     S.quarantine(raw.where(F.col("topic") == S.ENRICHED_SPEC.topic)).write.mode("overwrite").parquet(
         paths["quarantine"])
     return paths
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _checked_sql(spec: S.TopicSpec) -> str:
+    """DuckDB statement giving each distinct record of one topic with its rejection reason."""
+    names = ", ".join(f"'{n}'" for n in spec.names)
+    required = ", ".join(f"'{n}'" for n in spec.required)
+    null_field = " OR ".join(f"json_type(value, '$.{n}') = 'NULL'" for n in spec.required)
+    type_rules = {
+        S.TEXT: "json_type(value, '$.{n}') NOT IN ('VARCHAR', 'NULL')",
+        S.INTEGER: ("(json_type(value, '$.{n}') NOT IN ('UBIGINT', 'BIGINT', 'NULL') OR "
+                    "(json_type(value, '$.{n}') <> 'NULL' AND "
+                    "TRY_CAST(json_extract_string(value, '$.{n}') AS BIGINT) IS NULL))"),
+        S.AMOUNT: ("(json_type(value, '$.{n}') NOT IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'NULL') OR "
+                   "(json_type(value, '$.{n}') <> 'NULL' AND "
+                   "TRY_CAST(json_extract_string(value, '$.{n}') AS DECIMAL(18,2)) IS NULL))"),
+    }
+    bad_type = " OR ".join("coalesce(" + type_rules[k].format(n=n) + ", FALSE)" for n, k in spec.fields)
+    return f"""
+d AS (SELECT DISTINCT topic, src_partition, src_offset, record_ts, msg_key, value
+      FROM topic_messages WHERE topic = '{spec.topic}'),
+p AS (SELECT *, CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN json_keys(value) END AS ks
+      FROM d),
+c AS (SELECT *, CASE
+        WHEN ks IS NULL THEN 'malformed'
+        WHEN len(list_filter(ks, lambda k: NOT list_contains([{names}], k))) > 0 THEN 'unknown_field'
+        WHEN NOT list_has_all(ks, [{required}]) THEN 'missing_field'
+        WHEN {null_field} THEN 'null_field'
+        WHEN {bad_type} THEN 'bad_type'
+      END AS reason FROM p)"""
+
+
+def _typed_sql(spec: S.TopicSpec) -> str:
+    cast = {S.TEXT: "VARCHAR", S.INTEGER: "BIGINT", S.AMOUNT: "DECIMAL(18,2)"}
+    return ", ".join(f"json_extract_string(value, '$.{n}')::{cast[k]} AS {n}" for n, k in spec.fields)
+
+
+DECODE_ORDERS_SQL = ("WITH " + _checked_sql(S.ORDERS_SPEC) + "\nSELECT src_partition, src_offset, "
+                     + _typed_sql(S.ORDERS_SPEC) + " FROM c WHERE reason IS NULL")
+
+DECODE_PRODUCTS_SQL = ("WITH " + _checked_sql(S.PRODUCTS_SPEC) + "\nSELECT src_partition, src_offset, record_ts, "
+                       "msg_key, " + _typed_sql(S.PRODUCTS_SPEC) + " FROM c WHERE reason IS NULL")
+
+DECODE_ENRICHED_ORDERS_SQL = ("WITH " + _checked_sql(S.ENRICHED_SPEC) + "\nSELECT src_partition, src_offset, "
+                              "record_ts, " + _typed_sql(S.ENRICHED_SPEC) + " FROM c WHERE reason IS NULL")
+
+QUARANTINE_BAD_MESSAGES_SQL = "\nUNION ALL\n".join(
+    "SELECT topic, src_partition, src_offset, value, reason FROM (WITH " + _checked_sql(spec)
+    + "\nSELECT * FROM c WHERE reason IS NOT NULL)" for spec in (S.ORDERS_SPEC, S.PRODUCTS_SPEC, S.ENRICHED_SPEC))
+
+DEDUP_REDELIVERED_MESSAGES_SQL = """
+SELECT topic, src_partition, src_offset, record_ts, msg_key, value, count(*) AS copies
+FROM topic_messages GROUP BY ALL
+"""
+
+REPLAY_PRODUCT_DIMENSION_SQL = "WITH " + _checked_sql(S.PRODUCTS_SPEC) + """,
+v AS (SELECT src_partition, src_offset, epoch_us(record_ts) AS t, """ + _typed_sql(S.PRODUCTS_SPEC) + """
+      FROM c WHERE reason IS NULL)
+SELECT productId, arg_min_null(productName, (-productTs, t, src_partition, src_offset)) AS productName,
+       max(productTs) AS productTs,
+       arg_min_null(src_partition, (-productTs, t, src_partition, src_offset)) AS src_partition,
+       arg_min_null(src_offset, (-productTs, t, src_partition, src_offset)) AS src_offset
+FROM v GROUP BY productId
+"""
+
+JOIN_PRODUCTS_JOB_SQL = ("WITH " + _checked_sql(S.ORDERS_SPEC).replace("\nd AS", "\nod AS").replace(
+    "FROM d)", "FROM od)").replace("\np AS", "\nop AS").replace("FROM p)", "FROM op)").replace("\nc AS", "\noc AS")
+    + "," + _checked_sql(S.PRODUCTS_SPEC) + """,
+o AS (SELECT src_partition, src_offset, epoch_us(record_ts) AS t, 1 AS side, """ + _typed_sql(S.ORDERS_SPEC) + """
+      FROM oc WHERE reason IS NULL),
+v AS (SELECT src_partition, src_offset, epoch_us(record_ts) AS t, 0 AS side, """ + _typed_sql(S.PRODUCTS_SPEC) + """
+      FROM c WHERE reason IS NULL),
+log AS (
+  SELECT productId, t, side, src_partition, src_offset, NULL::BIGINT AS productTs FROM o
+  UNION ALL SELECT productId, t, side, src_partition, src_offset, productTs FROM v),
+held AS (
+  SELECT *, max(CASE WHEN side = 0 THEN {'ts': productTs, 't': -t, 'p': -src_partition, 'o': -src_offset} END)
+            OVER (PARTITION BY productId ORDER BY t, side, src_partition, src_offset
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS h
+  FROM log),
+firsts AS (SELECT productId, arg_min(src_partition, (t, src_partition, src_offset)) AS fp,
+                  arg_min(src_offset, (t, src_partition, src_offset)) AS fo FROM v GROUP BY productId),
+taken AS (
+  SELECT o.*, CASE WHEN h.h IS NOT NULL THEN -h.h.p ELSE f.fp END AS tp,
+              CASE WHEN h.h IS NOT NULL THEN -h.h.o ELSE f.fo END AS tof
+  FROM o JOIN held h ON h.side = 1 AND h.src_partition = o.src_partition AND h.src_offset = o.src_offset
+  JOIN firsts f ON f.productId = o.productId)
+SELECT t.src_partition, t.src_offset,
+       json_object('orderId', t.orderId, 'productId', t.productId, 'productName', v.productName,
+                   'orderValue', t.orderValue, 'orderTs', t.orderTs, 'productTs', v.productTs)::VARCHAR AS value
+FROM taken t JOIN v ON v.src_partition = t.tp AND v.src_offset = t.tof
+""")
+
+_MARKED_RECORDS_SQL = "WITH " + _checked_sql(S.ENRICHED_SPEC) + """,
+e AS (SELECT src_partition, src_offset, record_ts, epoch_us(record_ts) AS t, """ + _typed_sql(S.ENRICHED_SPEC) + """
+      FROM c WHERE reason IS NULL),
+marked AS (
+  SELECT *, max(orderTs) OVER (ORDER BY t, src_partition, src_offset
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS maxSeen
+  FROM e)"""
+
+AGGREGATE_ORDERS_JOB_SQL = _MARKED_RECORDS_SQL + """,
+w AS (SELECT *, orderTs - ((orderTs % 60000) + 60000) % 60000 + 60000 AS windowEnd FROM marked),
+kept AS (SELECT * FROM w WHERE maxSeen IS NULL OR windowEnd > maxSeen),
+stats AS (SELECT productId, windowEnd, count(*) AS orderCount, sum(orderValue) AS orderValue,
+                 arg_min_null(productName, (t, src_partition, src_offset)) AS productName
+          FROM kept GROUP BY productId, windowEnd)
+SELECT productId, windowEnd,
+       first_value(productName) OVER (PARTITION BY productId ORDER BY windowEnd) AS productName,
+       sum(orderCount) OVER (PARTITION BY productId ORDER BY windowEnd)::BIGINT AS orderCount,
+       sum(orderValue) OVER (PARTITION BY productId ORDER BY windowEnd)::DECIMAL(38,2) AS orderValue
+FROM stats
+"""
+
+TOP_PRODUCTS_JOB_SQL = _MARKED_RECORDS_SQL + """,
+win AS (SELECT m.*, (orderTs - (orderTs % 30000 + 30000) % 30000) - k * 30000 + 60000 AS windowEnd
+        FROM marked m, (VALUES (0), (1)) ks(k)),
+kept AS (SELECT * FROM win WHERE windowEnd > orderTs AND (maxSeen IS NULL OR windowEnd > maxSeen)),
+stats AS (SELECT productId, windowEnd, count(*) AS orderCount, sum(orderValue)::DECIMAL(38,2) AS orderValue
+          FROM kept GROUP BY productId, windowEnd),
+top AS (SELECT *, row_number() OVER (PARTITION BY windowEnd ORDER BY orderCount DESC, productId) AS rank
+        FROM stats QUALIFY rank <= 3)
+SELECT windowEnd,
+       'WindowEnd: ' || strftime(make_timestamp(windowEnd * 1000), '%Y-%m-%d %H:%M:%S') || '.' ||
+       CASE WHEN windowEnd % 1000 = 0 THEN '0'
+            ELSE rtrim(lpad(((windowEnd % 1000 + 1000) % 1000)::VARCHAR, 3, '0'), '0') END || chr(10) ||
+       string_agg('productId: ' || productId || ' orderCount: ' || orderCount::VARCHAR ||
+                  ' orderValue: ' || orderValue::VARCHAR || chr(10), '' ORDER BY rank) AS report
+FROM top GROUP BY windowEnd
+"""
+
+ORACLE_SQL = {
+    "decode_orders": DECODE_ORDERS_SQL,
+    "decode_products": DECODE_PRODUCTS_SQL,
+    "decode_enriched_orders": DECODE_ENRICHED_ORDERS_SQL,
+    "quarantine_bad_messages": QUARANTINE_BAD_MESSAGES_SQL,
+    "dedup_redelivered_messages": DEDUP_REDELIVERED_MESSAGES_SQL,
+    "replay_product_dimension": REPLAY_PRODUCT_DIMENSION_SQL,
+    "join_products_job": JOIN_PRODUCTS_JOB_SQL,
+    "aggregate_orders_job": AGGREGATE_ORDERS_JOB_SQL,
+    "top_products_job": TOP_PRODUCTS_JOB_SQL,
+}
