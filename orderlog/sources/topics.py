@@ -123,11 +123,20 @@ def typed_fields(spec: TopicSpec) -> list[Column]:
             for name, kind in spec.fields]
 
 
+def _once(parsed: DataFrame, keep: list[str], outputs: list[Column]) -> DataFrame:
+    """Evaluate ``outputs`` over the parsed value exactly once per record.
+
+    The outputs come out of a generator, and a filter on a generator's output
+    cannot be pushed beneath it; a plain projection would let the optimizer
+    inline the JSON parse into every condition of a later filter.
+    """
+    return parsed.select(*keep, F.inline(F.array(F.struct(*outputs))))
+
+
 def check_topic(records: DataFrame, spec: TopicSpec) -> DataFrame:
     """Records of one topic with a ``reason`` column (null when valid) and typed fields."""
     parsed = parse_values(records.where(F.col("topic") == spec.topic))
-    return (parsed.withColumn("reason", rejection_reason(spec))
-            .select(*records.columns, "reason", *typed_fields(spec)))
+    return _once(parsed, records.columns, [rejection_reason(spec).alias("reason"), *typed_fields(spec)])
 
 
 def _fail_on_invalid(checked: DataFrame, spec: TopicSpec) -> DataFrame:
@@ -171,5 +180,5 @@ def quarantine(raw: DataFrame, deduplicate: bool = True) -> DataFrame:
     reason = F.lit(None).cast("string")
     for topic, spec in SPECS.items():
         reason = F.when(F.col("topic") == topic, rejection_reason(spec)).otherwise(reason)
-    return (parsed.withColumn("reason", reason).where(F.col("reason").isNotNull())
-            .select("topic", "src_partition", "src_offset", "value", "reason"))
+    checked = _once(parsed, ["topic", "src_partition", "src_offset", "value"], [reason.alias("reason")])
+    return checked.where(F.col("reason").isNotNull())
