@@ -144,8 +144,9 @@ def run_stream_enrichment(spark: SparkSession, tables_dir: str, batches: int = D
     out = f"{replay.folder}/out"
 
     def start(stream_df: DataFrame, checkpoint: str):
+        processor = ST.BufferedEnrichment()
         enriched = stream_df.groupBy("productId").transformWithStateInPandas(
-            ST.BufferedEnrichment(), outputStructType=ST.ENRICHED_SCHEMA, outputMode="Append", timeMode="None")
+            processor, outputStructType=processor.output_schema(), outputMode="Append", timeMode="None")
         return _append_to(out)(enriched, checkpoint)
 
     replay.run(start)

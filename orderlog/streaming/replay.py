@@ -85,13 +85,13 @@ class Replay:
     def feed_rows(self, rows: DataFrame) -> None:
         rows.select(*self.source.columns).write.mode("append").parquet(self.landing)
 
-    def run(self, start: Callable[[DataFrame, str], StreamingQuery], end_marker: DataFrame | None = None,
-            stop_after: Sequence[int] = ()) -> None:
+    def run(self, start: Callable[[DataFrame, str], StreamingQuery | list[StreamingQuery]],
+            end_marker: DataFrame | None = None) -> None:
         """Feed every range, processing each completely, then the optional end marker.
 
-        ``start(stream, checkpoint)`` starts the query.  The query is stopped and
-        restarted from its checkpoint around every range; ``stop_after`` is kept
-        for callers that describe extra stop points, every boundary being one.
+        ``start(stream, checkpoint)`` starts the query, or several queries fed by
+        the same stream (each under its own folder below ``checkpoint``).  Queries
+        are stopped and restarted from their checkpoints around every range.
         """
         for index in range(len(self.boundaries)):
             self.feed(index)
@@ -109,12 +109,16 @@ class Replay:
         previous = self.spark.conf.get("spark.sql.shuffle.partitions")
         self.spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
         try:
-            query = start(self.stream(), self.checkpoint)
+            started = start(self.stream(), self.checkpoint)
         finally:
             self.spark.conf.set("spark.sql.shuffle.partitions", previous)
+        queries = started if isinstance(started, list) else [started]
         try:
-            query.processAllAvailable()
+            for query in queries:
+                query.processAllAvailable()
         finally:
-            query.stop()
-        if query.exception() is not None:
-            raise query.exception()
+            for query in queries:
+                query.stop()
+        for query in queries:
+            if query.exception() is not None:
+                raise query.exception()

@@ -14,6 +14,7 @@ Spark does not keep row order through the shuffle.
 from __future__ import annotations
 
 import sys
+from collections.abc import Sequence
 from decimal import Decimal
 
 import numpy as np
@@ -27,8 +28,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RUNNING_TOTALS_SCHEMA = ("productId string, windowEnd bigint, productName string, orderCount bigint, "
                          "orderValue decimal(38,2)")
-ENRICHED_SCHEMA = ("seq bigint, orderId string, productId string, productName string, "
-                   "orderValue decimal(18,2), orderTs bigint, productTs bigint, emitSeq bigint")
 HELD_STATE = "held"
 WAITING_STATE = "waiting"
 
@@ -59,79 +58,105 @@ class RunningTotals(StatefulProcessor):
 class BufferedEnrichment(StatefulProcessor):
     """Joins each order to the version its product holds when it arrives.
 
-    Input rows carry ``kind`` ('order' or 'version'), ``seq`` and the fields of
-    both sides.  The held version is the first version, replaced only by a
-    version with a strictly greater ``productTs``.  Orders arriving before any
-    version wait in list state and leave with the first version, first in, first
-    out; they are emitted once and never revised.
+    Input rows carry ``kind`` ('order' or 'version'), the arrival-order columns
+    ``order`` and the fields of both sides.  The held version is the first
+    version, replaced only by a version with a strictly greater ``productTs``.
+    Orders arriving before any version wait in list state and leave with the
+    first version, first in, first out; they are emitted once and never revised.
+    ``carry`` names the order columns copied to the output (its identity).
+    With ``emit_column``, the output also tells the arrival position at which a
+    row was emitted: its own, or that of the version that released it.
     """
 
+    def __init__(self, order: Sequence[str] = ("seq",), carry: Sequence[str] = ("seq",),
+                 emit_column: str | None = "emitSeq"):
+        self.order = list(order)
+        self.carry = list(carry)
+        self.emit_column = emit_column
+
+    def output_schema(self) -> str:
+        carried = ", ".join(f"{c} {_CARRY_TYPES[c]}" for c in self.carry)
+        extra = f", {self.emit_column} bigint" if self.emit_column else ""
+        return (f"{carried}, orderId string, productId string, productName string, orderValue decimal(18,2), "
+                f"orderTs bigint, productTs bigint{extra}")
+
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.held = handle.getValueState(HELD_STATE, "seq bigint, productTs bigint, productName string")
+        carried = ", ".join(f"{c} {_CARRY_TYPES[c]}" for c in self.carry)
+        self.held = handle.getValueState(HELD_STATE, "productTs bigint, productName string, emitAt bigint")
         self.waiting = handle.getListState(
-            WAITING_STATE, "seq bigint, orderId string, orderValue string, orderTs bigint")
+            WAITING_STATE, f"{carried}, orderId string, orderValue string, orderTs bigint")
 
     def handleInputRows(self, key, rows, timerValues):
-        log = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
+        log = pd.concat(list(rows), ignore_index=True).sort_values(self.order, kind="stable")
+        log = log.reset_index(drop=True)
         is_version = (log["kind"] == "version").to_numpy()
         versions, orders = log[is_version], log[~is_version]
+        emit_at = (log[self.order[0]].astype("int64").to_numpy() if self.emit_column
+                   else np.zeros(len(log), dtype="int64"))
         held = self.held.get() if self.held.exists() else None
 
-        # Positions at which the held version changes within this batch.
-        change_seq, change_ts, change_name, change_at = [], [], [], []
+        # Row positions (within this sorted batch) at which the held version changes;
+        # a version held from earlier batches counts as held before the first row.
+        change_pos, change_ts, change_name = [], [], []
         if held is not None:
-            change_seq.append(np.iinfo(np.int64).min)
-            change_at.append(held[0])
-            change_ts.append(held[1])
-            change_name.append(held[2])
+            change_pos.append(-1)
+            change_ts.append(int(held[0]))
+            change_name.append(held[1])
         first_arrival = None
-        for seq, ts, name in zip(versions["seq"].astype("int64").tolist(),
-                                 versions["productTs"].astype("int64").tolist(),
+        for pos, ts, name in zip(versions.index.tolist(), versions["productTs"].astype("int64").tolist(),
                                  versions["productName"].tolist()):
-            if held is None or ts > held[1]:
+            if held is None or ts > held[0]:
                 if held is None:
-                    first_arrival = (seq, ts, name)
-                held = (seq, ts, name)
-                change_seq.append(seq)
-                change_at.append(seq)
+                    first_arrival = (ts, name, int(emit_at[pos]))
+                held = (ts, name, int(emit_at[pos]))
+                change_pos.append(pos)
                 change_ts.append(ts)
                 change_name.append(name)
         if held is not None:
             self.held.update(held)
 
         out = []
-        order_seq = orders["seq"].to_numpy(dtype="int64")
-        idx = np.searchsorted(np.asarray(change_seq, dtype="int64"), order_seq, side="left") - 1
+        idx = np.searchsorted(np.asarray(change_pos, dtype="int64"), orders.index.to_numpy(), side="left") - 1
         taken = idx >= 0
         if taken.any():
             pick = idx[taken]
             part = orders[taken]
-            out.append(pd.DataFrame({
-                "seq": part["seq"].to_numpy(), "orderId": part["orderId"].to_numpy(),
-                "productId": key[0], "productName": np.asarray(change_name, dtype=object)[pick],
-                "orderValue": part["orderValue"].to_numpy(),
-                "orderTs": part["orderTs"].astype("int64").to_numpy(),
-                "productTs": np.asarray(change_ts, dtype="int64")[pick], "emitSeq": part["seq"].to_numpy()}))
+            frame = {c: part[c].astype("int64").to_numpy() for c in self.carry}
+            frame.update({"orderId": part["orderId"].to_numpy(), "productId": key[0],
+                          "productName": np.asarray(change_name, dtype=object)[pick],
+                          "orderValue": part["orderValue"].to_numpy(),
+                          "orderTs": part["orderTs"].astype("int64").to_numpy(),
+                          "productTs": np.asarray(change_ts, dtype="int64")[pick]})
+            if self.emit_column:
+                frame[self.emit_column] = emit_at[part.index.to_numpy()]
+            out.append(pd.DataFrame(frame))
 
         early = orders[~taken]
-        stored = list(self.waiting.get()) if self.waiting.exists() else []
+        early_rows = list(zip(*[early[c].astype("int64").tolist() for c in self.carry],
+                              early["orderId"].tolist(), early["orderValue"].tolist(),
+                              early["orderTs"].astype("int64").tolist()))
         if first_arrival is not None:
-            seq0, ts0, name0 = first_arrival
-            released = [(s, oid, Decimal(v), t) for s, oid, v, t in stored]
-            released += list(zip(early["seq"].astype("int64").tolist(), early["orderId"].tolist(),
-                                 early["orderValue"].tolist(), early["orderTs"].astype("int64").tolist()))
+            ts0, name0, emit0 = first_arrival
+            stored = list(self.waiting.get()) if self.waiting.exists() else []
+            released = [tuple(r[:-2]) + (Decimal(r[-2]), r[-1]) for r in stored] + early_rows
             if released:
-                rel = pd.DataFrame(released, columns=["seq", "orderId", "orderValue", "orderTs"])
-                out.append(rel.assign(productId=key[0], productName=name0, productTs=ts0, emitSeq=seq0))
+                rel = pd.DataFrame(released, columns=[*self.carry, "orderId", "orderValue", "orderTs"])
+                rel = rel.assign(productId=key[0], productName=name0, productTs=ts0)
+                if self.emit_column:
+                    rel[self.emit_column] = emit0
+                out.append(rel)
             self.waiting.clear()
-        elif len(early):
-            self.waiting.appendList([(int(s), oid, str(v), int(t)) for s, oid, v, t in zip(
-                early["seq"].tolist(), early["orderId"].tolist(), early["orderValue"].tolist(),
-                early["orderTs"].tolist())])
+        elif early_rows:
+            self.waiting.appendList([tuple(r[:-2]) + (str(r[-2]), r[-1]) for r in early_rows])
         if out:
-            result = pd.concat(out, ignore_index=True)
-            yield result[["seq", "orderId", "productId", "productName", "orderValue", "orderTs", "productTs",
-                          "emitSeq"]]
+            columns = [*self.carry, "orderId", "productId", "productName", "orderValue", "orderTs", "productTs"]
+            if self.emit_column:
+                columns.append(self.emit_column)
+            yield pd.concat(out, ignore_index=True)[columns]
 
     def close(self) -> None:
         pass
+
+
+# Types of the order columns a processor may carry to its output.
+_CARRY_TYPES = {"seq": "bigint", "src_partition": "int", "src_offset": "bigint"}

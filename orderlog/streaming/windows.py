@@ -26,14 +26,14 @@ def _duration(ms: int) -> str:
 
 
 def stream_window_stats(orders: DataFrame, size: int = MINUTE_MS, slide: int | None = None,
-                        with_name: bool = True) -> DataFrame:
+                        with_name: bool = True, order: tuple[str, ...] = ("seq",)) -> DataFrame:
     """Count and exact sum per product and window, emitted once per closed window (append mode)."""
     timed = with_event_time(orders)
     window = (F.window("eventTime", _duration(size)) if not slide or slide == size
               else F.window("eventTime", _duration(size), _duration(slide)))
     aggs = [F.count(F.lit(1)).alias("orderCount"), F.sum("orderValue").cast(MONEY_SUM).alias("orderValue")]
     if with_name:
-        aggs.append(F.min(F.struct("seq", "productName")).alias("_first"))
+        aggs.append(F.min(F.struct(*order, "productName")).alias("_first"))
     stats = timed.groupBy(window.alias("window"), "productId").agg(*aggs)
     cols = ["productId", F.unix_millis(F.col("window.start")).alias("windowStart"),
             F.unix_millis(F.col("window.end")).alias("windowEnd")]
