@@ -110,3 +110,34 @@ def late_rate_by_product(marked: DataFrame, size: int = MINUTE_MS) -> DataFrame:
         F.sum(_count_if(dropped & ~late)).cast("bigint").alias("droppedNotLate"),
         F.max(F.when(late, F.col("maxSeen") - F.col("orderTs"))).alias("maxLagMs"),
     ))
+
+
+# Interval at which a periodic watermark is emitted, in milliseconds of arrival
+# time (the common default of periodic watermark emitters).
+PERIODIC_INTERVAL_MS = 200
+
+
+def periodic_watermark(records: DataFrame, partitions: list[int], interval_ms: int = PERIODIC_INTERVAL_MS,
+                       arrival_us: str = "arrivalUs", partition: str = "src_partition",
+                       ts: str = "orderTs", width: int | None = None) -> DataFrame:
+    """Add the watermark in force at each record's arrival when it is emitted periodically.
+
+    Every ``interval_ms`` of arrival time the watermark becomes the minimum, over the
+    source ``partitions``, of each partition's highest event time so far, minus 1.
+    Until every partition has delivered a record there is no watermark (null).
+    A record arriving at time t is judged by the watermark of the last emission at
+    or before t, which reflects records that arrived before that emission.
+    """
+    tick = F.floor(F.col(arrival_us) / F.lit(interval_ms * 1000)).cast("bigint")
+    ticked = records.withColumn("_tick", tick)
+    per_tick = ticked.groupBy("_tick").agg(*[
+        F.max(F.when(F.col(partition) == p, F.col(ts))).alias(f"_m{i}") for i, p in enumerate(partitions)])
+    for i in range(len(partitions)):
+        per_tick = max_before(per_tick, F.col(f"_m{i}"), ["_tick"], (), width=width, out=f"_before{i}")
+    parts = [F.col(f"_before{i}") for i in range(len(partitions))]
+    all_seen = F.lit(True)
+    for c in parts:
+        all_seen = all_seen & c.isNotNull()
+    mark = F.when(all_seen, F.least(*parts) - F.lit(1)) if parts else F.lit(None).cast("bigint")
+    marks = per_tick.select("_tick", mark.alias("watermark"))
+    return ticked.join(marks, "_tick", "left").drop("_tick")

@@ -115,6 +115,24 @@ def top_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.top_report(R.top_products(stats, 3))
 
 
+def periodic_watermark_late_report(spark: SparkSession, tables_dir: str,
+                                   interval_ms: int = L.PERIODIC_INTERVAL_MS) -> DataFrame:
+    """The live late report as a periodically emitted watermark would produce it.
+
+    The watermark is emitted every ``interval_ms`` of record time as the minimum,
+    over the topic's partitions, of each partition's highest event time minus 1;
+    a record is late when its event time is below the watermark in force at its
+    arrival.  Unlike the strict form (``late_orders``), results depend on how
+    records spread over partitions and on their arrival times.
+    """
+    records = S.decode_enriched(T.topic_messages(spark, tables_dir)).withColumn(
+        "arrivalUs", F.unix_micros("record_ts"))
+    partitions = sorted(r[0] for r in records.select("src_partition").distinct().collect())
+    marked = L.periodic_watermark(records, partitions, interval_ms)
+    return (marked.where(F.col("orderTs") < F.col("watermark"))
+            .select("src_partition", "src_offset", "record_ts", *ENRICHED_FIELDS, "watermark"))
+
+
 def run_aggregate_job(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict[str, str]:
     """Write the late report and the running totals from one read of the input.
 
@@ -264,7 +282,22 @@ SELECT windowEnd,
 FROM top GROUP BY windowEnd
 """
 
+PERIODIC_WATERMARK_LATE_REPORT_SQL = "WITH " + _checked_sql(S.ENRICHED_SPEC) + """,
+e AS (SELECT src_partition, src_offset, record_ts, floor(epoch_us(record_ts) / 200000)::BIGINT AS tick, """ + \
+    _typed_sql(S.ENRICHED_SPEC) + """ FROM c WHERE reason IS NULL),
+pt AS (SELECT src_partition AS p, tick, max(orderTs) AS m FROM e GROUP BY ALL),
+parts AS (SELECT DISTINCT src_partition AS p FROM e),
+ticks AS (SELECT DISTINCT tick FROM e),
+grid AS (SELECT parts.p, ticks.tick FROM parts CROSS JOIN ticks),
+mp AS (SELECT g.p, g.tick, (SELECT max(m) FROM pt WHERE pt.p = g.p AND pt.tick < g.tick) AS m FROM grid g),
+w AS (SELECT tick, CASE WHEN count(m) = count(*) THEN min(m) - 1 END AS watermark FROM mp GROUP BY tick)
+SELECT src_partition, src_offset, record_ts, orderId, productId, productName, orderValue, orderTs, productTs,
+       watermark
+FROM e JOIN w USING (tick) WHERE orderTs < watermark
+"""
+
 ORACLE_SQL = {
+    "periodic_watermark_late_report": PERIODIC_WATERMARK_LATE_REPORT_SQL,
     "decode_orders": DECODE_ORDERS_SQL,
     "decode_products": DECODE_PRODUCTS_SQL,
     "decode_enriched_orders": DECODE_ENRICHED_ORDERS_SQL,
