@@ -30,12 +30,12 @@ def valid_orders(df: DataFrame) -> DataFrame:
 
 
 def with_watermark(df: DataFrame, order: Sequence[str] = ("seq",), ts: str = "orderTs",
-                   width: int | None = None) -> DataFrame:
+                   width: int | None = None, width_checked: bool = False) -> DataFrame:
     """Add ``maxSeen`` (highest ``ts`` of earlier rows) and ``watermark`` (maxSeen - 1).
 
     Both are null for the first row.  ``order`` is the arrival order, unique per row.
     """
-    marked = max_before(df, F.col(ts), order, (), width=width, out="maxSeen")
+    marked = max_before(df, F.col(ts), order, (), width=width, out="maxSeen", width_checked=width_checked)
     return marked.withColumn("watermark", F.col("maxSeen") - F.lit(1))
 
 

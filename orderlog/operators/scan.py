@@ -28,7 +28,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ROWS_PER_BUCKET = 1 << 20
+DEFAULT_ROWS_PER_BUCKET = 1 << 15
 DEFAULT_MAX_BUCKETS = 1 << 16
 
 _BUCKET = "_scan_bucket"
@@ -63,7 +63,7 @@ def max_before(df: DataFrame, value: Column, order: Sequence[str], keys: Sequenc
                width: int | None = None, out: str = "maxBefore",
                attach: Callable[[DataFrame], DataFrame] | None = None,
                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-               max_buckets: int = DEFAULT_MAX_BUCKETS) -> DataFrame:
+               max_buckets: int = DEFAULT_MAX_BUCKETS, width_checked: bool = False) -> DataFrame:
     """Add ``out``: the maximum of ``value`` over rows with the same ``keys`` that come
     earlier in ``order``.
 
@@ -73,10 +73,13 @@ def max_before(df: DataFrame, value: Column, order: Sequence[str], keys: Sequenc
     null when no earlier row contributes.  ``attach`` may add columns to the
     per-(key, bucket) table before it is joined back (for example a per-key
     attribute, which then reaches the rows without a join on the bare key).
+    A caller passing a ``width`` from ``bucket_width`` over a position range that
+    covers ``order[0]`` sets ``width_checked``: the bucket count is then bounded
+    as if the width had been computed here.
     """
     order = list(order)
     keys = list(keys)
-    bounded = width is None
+    bounded = width is None or width_checked
     if width is None:
         width = bucket_width(df, order[0], rows_per_bucket, max_buckets)
     rows = df.withColumn(_VALUE, value).withColumn(_BUCKET, bucket_of(order[0], width))
