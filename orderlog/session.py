@@ -45,7 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     A local session without the setting gets a fresh temporary folder, which is
-    then recorded as the session's checkpoint folder.  A cluster session
+    then set as the context's checkpoint folder (the setting itself is fixed
+    once the session starts).  A cluster session
     without it is an error: a machine-local folder would not survive the loss
     of an executor.
     """
@@ -53,11 +54,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            # DataFrame.checkpoint() writes under the context's folder.
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running orderlog jobs")
     folder = tempfile.mkdtemp(prefix="orderlog-")
-    spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
     return spark.sparkContext.getCheckpointDir() or folder
 
