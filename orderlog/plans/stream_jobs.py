@@ -10,21 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlog.jobs import decoded_enriched, enrichment_stream, running_totals_stream, sliding_stats_stream
 from orderlog.operators import ranking as R
 from orderlog.plans.topic_jobs import (DECODE_ORDERS_SQL, JOIN_PRODUCTS_JOB_SQL, QUARANTINE_BAD_MESSAGES_SQL,
-                                       SIDE_ORDERS, SIDE_PRODUCTS, _checked_sql, _typed_sql)
+                                       _checked_sql, _typed_sql)
 from orderlog.schemas import ENRICHED_FIELDS, ORDER_FIELDS
 from orderlog.sources import tables as T
 from orderlog.sources import topics as S
 from orderlog.sources.encode import json_value
-from orderlog.streaming import stateful as ST
 from orderlog.streaming.replay import END_OF_INPUT_MS, Replay, equal_boundaries, position_range
 from orderlog.streaming.sinks import late_report_batches, per_batch_output
-from orderlog.streaming.windows import stream_window_stats
 
 DEFAULT_BATCHES = 4
 SLIDE_MS = 30_000
-ARRIVAL = ("arrivalUs", "src_partition", "src_offset")
 
 
 def _raw_replay(spark: SparkSession, tables_dir: str, topics: list[str] | None, position: str,
@@ -144,22 +142,9 @@ def join_products_restart(spark: SparkSession, tables_dir: str, batches: int = D
     replay = _raw_replay(spark, tables_dir, [S.ORDERS_SPEC.topic, S.PRODUCTS_SPEC.topic], "arrivalUs", batches,
                          "join-restart")
     out = f"{replay.folder}/out"
-    processor = ST.BufferedEnrichment(order=("arrivalUs", "side", "src_partition", "src_offset"),
-                                      carry=("src_partition", "src_offset"), emit_column=None)
 
     def start(stream_df: DataFrame, checkpoint: str):
-        records = S.distinct_records(stream_df)
-        orders = (S.decode_topic(records, S.ORDERS_SPEC, deduplicate=False)
-                  .withColumn("kind", F.lit("order")).withColumn("side", F.lit(SIDE_ORDERS)))
-        versions = (S.decode_topic(records, S.PRODUCTS_SPEC, deduplicate=False)
-                    .withColumn("kind", F.lit("version")).withColumn("side", F.lit(SIDE_PRODUCTS)))
-        log = orders.unionByName(versions, allowMissingColumns=True).select(
-            "kind", "arrivalUs", "side", "src_partition", "src_offset", "productId", "orderId", "orderValue",
-            "orderTs", "productName", "productTs")
-        enriched = log.groupBy("productId").transformWithStateInPandas(
-            processor, outputStructType=processor.output_schema(), outputMode="Append", timeMode="None")
-        return _file_sink(enriched.select("src_partition", "src_offset",
-                                          json_value(ENRICHED_FIELDS).alias("value")), out, checkpoint)
+        return _file_sink(enrichment_stream(stream_df), out, checkpoint)
 
     replay.run(start)
     return spark.read.parquet(out)
@@ -178,11 +163,6 @@ def _enriched_records_replay(spark: SparkSession, tables_dir: str, batches: int,
     return replay, marker
 
 
-def _decoded_enriched(stream_df: DataFrame) -> DataFrame:
-    decoded = S.decode_topic(stream_df, S.ENRICHED_SPEC)
-    return decoded.select("src_partition", "src_offset", "arrivalUs", "record_ts", *ENRICHED_FIELDS)
-
-
 def aggregate_orders_restart(spark: SparkSession, tables_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """The aggregate job as restartable streams: running totals and a late report from one source."""
     replay, marker = _enriched_records_replay(spark, tables_dir, batches, "aggregate-restart")
@@ -190,10 +170,8 @@ def aggregate_orders_restart(spark: SparkSession, tables_dir: str, batches: int
     late_sink = late_report_batches(spark, late_out)
 
     def start(stream_df: DataFrame, checkpoint: str):
-        records = _decoded_enriched(stream_df)
-        stats = stream_window_stats(records, order=ARRIVAL)
-        totals = stats.groupBy("productId").transformWithStateInPandas(
-            ST.RunningTotals(), outputStructType=ST.RUNNING_TOTALS_SCHEMA, outputMode="Append", timeMode="None")
+        records = decoded_enriched(stream_df)
+        totals = running_totals_stream(records)
         late = (records.writeStream.foreachBatch(late_sink)
                 .option("checkpointLocation", f"{checkpoint}/late").start())
         return [_file_sink(totals, totals_out, f"{checkpoint}/totals"), late]
@@ -209,7 +187,7 @@ def top_products_restart(spark: SparkSession, tables_dir: str, batches: int = DE
     sink = per_batch_output(out, lambda stats: R.top_report(R.top_products(stats, 3)))
 
     def start(stream_df: DataFrame, checkpoint: str):
-        stats = stream_window_stats(_decoded_enriched(stream_df), slide=SLIDE_MS, with_name=False)
+        stats = sliding_stats_stream(decoded_enriched(stream_df))
         return stats.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).start()
 
     replay.run(start, end_marker=marker)

@@ -126,11 +126,14 @@ def topic_writer(records: DataFrame, topic: str, transport: str = KAFKA, *, chec
     return writer.option("checkpointLocation", checkpoint)
 
 
-def console_sink(stream: DataFrame, name: str, output_mode: str = "append",
-                 num_rows: int = 1000) -> StreamingQuery:
+def console_sink(stream: DataFrame, name: str, output_mode: str = "append", num_rows: int = 1000,
+                 checkpoint: str | None = None) -> StreamingQuery:
     """Print each micro-batch in full (no truncation) under a query name, as the live reports do."""
-    return (stream.writeStream.format("console").queryName(name).outputMode(output_mode)
-            .option("truncate", "false").option("numRows", str(num_rows)).start())
+    writer = (stream.writeStream.format("console").queryName(name).outputMode(output_mode)
+              .option("truncate", "false").option("numRows", str(num_rows)))
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer.start()
 
 
 def _required(value: str | None, name: str) -> str:
