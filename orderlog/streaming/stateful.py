@@ -13,6 +13,7 @@ Spark does not keep row order through the shuffle.
 
 from __future__ import annotations
 
+import itertools
 import sys
 from collections.abc import Sequence
 from decimal import Decimal
@@ -131,32 +132,49 @@ class BufferedEnrichment(StatefulProcessor):
                 frame[self.emit_column] = emit_at[part.index.to_numpy()]
             out.append(pd.DataFrame(frame))
 
+        columns = [*self.carry, "orderId", "productId", "productName", "orderValue", "orderTs", "productTs"]
+        if self.emit_column:
+            columns.append(self.emit_column)
+        if out:
+            yield pd.concat(out, ignore_index=True)[columns]
+
         early = orders[~taken]
         early_rows = list(zip(*[early[c].astype("int64").tolist() for c in self.carry],
                               early["orderId"].tolist(), early["orderValue"].tolist(),
                               early["orderTs"].astype("int64").tolist()))
         if first_arrival is not None:
+            # Release the backlog chunk by chunk, so a long wait list is never held in memory whole.
             ts0, name0, emit0 = first_arrival
-            stored = list(self.waiting.get()) if self.waiting.exists() else []
-            released = [tuple(r[:-2]) + (Decimal(r[-2]), r[-1]) for r in stored] + early_rows
-            if released:
-                rel = pd.DataFrame(released, columns=[*self.carry, "orderId", "orderValue", "orderTs"])
+            stored = self.waiting.get() if self.waiting.exists() else iter(())
+            released = itertools.chain((tuple(r[:-2]) + (Decimal(r[-2]), r[-1]) for r in stored), early_rows)
+            for chunk in _chunks(released, RELEASE_CHUNK_ROWS):
+                rel = pd.DataFrame(chunk, columns=[*self.carry, "orderId", "orderValue", "orderTs"])
                 rel = rel.assign(productId=key[0], productName=name0, productTs=ts0)
                 if self.emit_column:
                     rel[self.emit_column] = emit0
-                out.append(rel)
+                yield rel[columns]
             self.waiting.clear()
         elif early_rows:
             self.waiting.appendList([tuple(r[:-2]) + (str(r[-2]), r[-1]) for r in early_rows])
-        if out:
-            columns = [*self.carry, "orderId", "productId", "productName", "orderValue", "orderTs", "productTs"]
-            if self.emit_column:
-                columns.append(self.emit_column)
-            yield pd.concat(out, ignore_index=True)[columns]
 
     def close(self) -> None:
         pass
 
 
+# Rows per output frame when waiting orders are released.
+RELEASE_CHUNK_ROWS = 10_000
+
+
+def _chunks(rows, size: int):
+    batch = []
+    for row in rows:
+        batch.append(row)
+        if len(batch) == size:
+            yield batch
+            batch = []
+    if batch:
+        yield batch
+
+
 # Types of the order columns a processor may carry to its output.
 _CARRY_TYPES = {"seq": "bigint", "src_partition": "int", "src_offset": "bigint"}
