@@ -10,8 +10,9 @@ smallest hash, so joins on it find every repeat:
 * a hash found in one document only belongs to unique edges;
 * if all its paths are equal, the path does not branch, and every later document
   repeats it as a whole;
-* where its paths differ, one of them branches or ends, and the single edges are
-  read again from their places in the documents and compared one by one.
+* where its paths differ, one of them branches or ends.  Of equal paths the first
+  stands for all; its single edges are read again from their place in the
+  document and compared one by one.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlog.llm.columns import cut_lineage, fresh, sized, stored
+from orderlog.llm.columns import cut_lineage, fresh
 from orderlog.llm.wordhash import hashed_words, run_hashes, span_hashes
 
 WINDOW, SEED = 50, 20
@@ -87,21 +88,26 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     Returns doc_id, version and ranges, an array of (start, n): the edges that
     start at words start to start + n - 1.
     """
-    paths = stored(docs.mapInPandas(_paths, "seed long, path long, doc_id long, version int, start int, n int"), "paths")
-    shared = cut_lineage(paths.groupBy("seed").agg(
-        F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), (F.min("path") != F.max("path")).alias("branches"))
-        .where("first_doc <> last_doc").drop("last_doc"))
-    met = cut_lineage(paths.drop("path").join(sized(shared), "seed"))
-    place = F.struct("start", "n")
+    # Reading the texts again is cheaper than storing the paths between their two uses.
+    paths = docs.mapInPandas(_paths, "seed long, path long, doc_id long, version int, start int, n int")
+    shared = (paths.groupBy("seed").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"),
+                                        (F.min("path") != F.max("path")).alias("branches"))
+              .where("first_doc <> last_doc").drop("last_doc"))
+    met = cut_lineage(paths.join(shared, "seed"))
+    branching = met.where("branches").drop("first_doc", "branches")
+    # A path that an earlier document holds as a whole repeats it as a whole.
+    owners = branching.groupBy("seed", "path").agg(F.min("doc_id").alias("first_doc"))
+    owned = cut_lineage(branching.join(owners, ["seed", "path"]).select("doc_id", "version", "first_doc", "start", "n"))
 
-    open_places = met.where("branches").groupBy("doc_id", "version").agg(F.collect_list(place).alias("ranges"))
-    edges = stored(docs.join(sized(open_places, F.size("ranges")), ["doc_id", "version"])
-                   .mapInPandas(_read_edges, "seed long, edge long, doc_id long, version int, start int"), "edges")
+    place = F.struct("start", "n")
+    open_places = owned.where("doc_id = first_doc").groupBy("doc_id", "version").agg(F.collect_list(place).alias("ranges"))
+    edges = docs.join(open_places, ["doc_id", "version"]).mapInPandas(
+        _read_edges, "seed long, edge long, doc_id long, version int, start int")
     first = (edges.groupBy("seed", "edge").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
              .where("first_doc <> last_doc").drop("last_doc"))
     single = edges.join(first, ["seed", "edge"]).select("doc_id", "version", "first_doc", "start", F.lit(1).alias("n"))
     whole = met.where("not branches").select("doc_id", "version", "first_doc", "start", "n")
-    return (whole.union(single).where("doc_id > first_doc")
+    return (whole.union(owned).union(single).where("doc_id > first_doc")
             .groupBy("doc_id", "version").agg(F.collect_list(place).alias("ranges")))
 
 
@@ -141,7 +147,7 @@ def remove_repeated_spans(docs: DataFrame, n_words: str | None = None, n_removed
     known = docs.where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("version"), "text")
     found = cut_lineage(repeated_ranges(known)).toDF(key, version, ranges)
-    joined = docs.join(sized(found, F.size(ranges)), (F.col("doc_id") == F.col(key)) & (F.hash("text") == F.col(version)), "left")
+    joined = docs.join(found, (F.col("doc_id") == F.col(key)) & (F.hash("text") == F.col(version)), "left")
     remove = F.pandas_udf(_cut, "text string, n_words long, n_removed long")
     result = joined.withColumn(cut, remove("text", ranges))
     columns = [F.col(f"{cut}.text").alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns]
