@@ -10,7 +10,7 @@ falls below ``MISS``; the links of the rest are confirmed on the full sets.
 A bucket of many near copies has far more pairs than documents.  So each
 document is first compared with the most central document of its buckets, which
 joins most groups; then only pairs that are still in different groups are
-compared, in blocks of bounded size, and only likely links leave a block.
+compared, in blocks of bounded size, and only confirmed links leave a block.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from orderlog.llm.wordhash import hashed_words, mix, run_hashes
 SHINGLE, SIMILARITY = 5, 0.75
 VALUES, BANDS, BAND_ROWS = 512, 24, 4  # a pair at the threshold shares no band once in 9,000 times
 BATCH, MISS = 32, 2e-4
-BLOCK = 1024
+BLOCK, BLOCK_SHINGLES = 1024, 2_000_000  # documents and shingles compared by one task at a time
 _FACTORS = (np.random.default_rng(7).integers(0, 1 << 31, VALUES) * 2 + 1).astype(np.uint32)
 
 
@@ -121,18 +121,31 @@ def _keep_possible(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield batch.iloc[possible_links(_matrix(batch.signature_a), _matrix(batch.signature_b))][["a", "b"]]
 
 
+def _linked(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two sorted sets of distinct hashes are similar enough."""
+    small, large = (a, b) if len(a) < len(b) else (b, a)
+    if len(small) < SIMILARITY * len(large):
+        return False
+    at = np.searchsorted(large, small)
+    common = int((large[np.minimum(at, len(large) - 1)] == small).sum())
+    return common >= SIMILARITY * (len(a) + len(b) - common)
+
+
 def _compare_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Likely links between different groups in rows sorted by block."""
+    """Links that join different groups, in rows sorted by block."""
     def compare(block: pd.DataFrame) -> pd.DataFrame:
-        signature, group, ids, side = _matrix(block.signature), block.group.to_numpy(), block.doc_id.to_numpy(), block.side.to_numpy()
+        signature, group, ids, side = _matrix(block.signature), block.group.to_numpy().copy(), block.doc_id.to_numpy(), block.side.to_numpy()
+        sets = block.shingles.to_list()
         found = []
         for i in range(len(block) - 1):
-            # Two blocks of one bucket meet: pairs inside a block belong to that block's own task.
+            # Where two blocks meet, pairs inside one of them belong to that block's own task.
             other = np.flatnonzero((group[i + 1:] != group[i]) & ((side[i + 1:] != side[i]) | (side[i] == 0))) + i + 1
             if len(other):
-                near = other[possible_links(np.broadcast_to(signature[i], (len(other), VALUES)), signature[other])]
-                found += [(min(ids[i], ids[j]), max(ids[i], ids[j])) for j in near]
-        return pd.DataFrame(found, columns=["a", "b"]).astype("int64").drop_duplicates()
+                for j in other[possible_links(np.broadcast_to(signature[i], (len(other), VALUES)), signature[other])]:
+                    if group[j] != group[i] and _linked(sets[i], sets[j]):
+                        found.append((ids[i], ids[j]))
+                        group[group == group[j]] = group[i]
+        return pd.DataFrame(found, columns=["a", "b"]).astype("int64")
 
     keys = ["bucket", "low", "high"]
     rest: pd.DataFrame | None = None
@@ -153,7 +166,7 @@ def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for at in range(0, len(batch), 1000):
             part = batch.iloc[at:at + 1000]
-            yield pd.DataFrame({"doc_id": part.doc_id.to_numpy(), "shingles": [s.view(np.int64) for s in shingle_sets(part.text)]})
+            yield pd.DataFrame({"doc_id": part.doc_id.to_numpy(), "shingles": [np.sort(s.view(np.int64)) for s in shingle_sets(part.text)]})
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -175,17 +188,20 @@ def _buckets(sketches: DataFrame) -> DataFrame:
     return cut_lineage(first.join(shared, "bucket"))
 
 
-def _blocks(members: DataFrame) -> DataFrame:
-    """Rows of every pair of blocks of a bucket that holds several groups."""
-    open_buckets = members.groupBy("bucket").agg(F.min("group").alias("g"), F.max("group").alias("h"), F.count("*").alias("n")).where("g < h")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+def _blocks(members: DataFrame, signatures: DataFrame, docs: DataFrame) -> DataFrame:
+    """Rows of every pair of blocks of a bucket that holds several groups, with signatures and full sets."""
+    sized_members = members.join(signatures.select("doc_id", "n_shingles"), "doc_id")
+    needed = F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)
+    open_buckets = (sized_members.groupBy("bucket").agg(F.min("group").alias("g"), F.max("group").alias("h"), F.ceil(needed).cast("int").alias("blocks"))
+                    .where("g < h").select("bucket", "blocks"))
+    placed = cut_lineage(members.join(open_buckets, "bucket"))
+    sets = rows_with_ids(docs, placed.select("doc_id").distinct()).mapInPandas(_sets, "doc_id long, shingles array<long>")
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    placed = members.join(open_buckets.select("bucket", blocks.alias("blocks")), "bucket").withColumn("own", own)
-    paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    paired = placed.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     # Side 0 marks a block met by itself; else sides 1 and 2 tell the two blocks apart.
     side: Column = F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2)
-    return paired.select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                         "doc_id", "group", side.alias("side"), "signature")
+    return (paired.select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "doc_id", "group", side.alias("side"))
+            .join(signatures.select("doc_id", "signature"), "doc_id").join(sets, "doc_id"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -202,22 +218,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sketches = stored(known.mapInPandas(_sketch, schema), "sketches")
     members = _buckets(sketches.drop("signature"))
     met = members.select("doc_id").distinct()
-    signatures = cut_lineage(rows_with_ids(sketches.select("doc_id", "signature"), met))
+    signatures = cut_lineage(rows_with_ids(sketches.select("doc_id", "n_shingles", "signature"), met))
+    values = signatures.select("doc_id", "signature")
 
     # The most central document of a bucket has met the most documents in all its buckets.
     weight = members.groupBy("doc_id").agg(F.sum("n").alias("weight"))
     centre = members.join(weight, "doc_id").groupBy("bucket").agg(F.max(F.struct("weight", "doc_id")).alias("c"))
     spokes = (members.join(centre, "bucket").select(F.col("doc_id").alias("a"), F.col("c.doc_id").alias("b"))
               .where("a <> b").distinct()
-              .join(signatures.toDF("a", "signature_a"), "a").join(signatures.toDF("b", "signature_b"), "b"))
+              .join(values.toDF("a", "signature_a"), "a").join(values.toDF("b", "signature_b"), "b"))
     links = _confirmed(spokes.mapInPandas(_keep_possible, "a long, b long"), known)
 
     groups = components(links).toDF("doc_id", "group")
     grouped = members.select("bucket", "doc_id").join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
-    blocks = _blocks(grouped.join(signatures, "doc_id"))
+    blocks = _blocks(grouped, signatures, known)
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sorted_blocks = blocks.repartition(parts, "bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
-    more = _confirmed(sorted_blocks.mapInPandas(_compare_blocks, "a long, b long").distinct(), known)
+    more = sorted_blocks.mapInPandas(_compare_blocks, "a long, b long").distinct()
 
     # Documents of one class are linked through the smallest id among them.
     key = ["n_shingles", "set1", "set2"]
