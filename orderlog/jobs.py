@@ -30,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlog.operators import ranking as R
 from orderlog.plans.topic_jobs import SIDE_ORDERS, SIDE_PRODUCTS
 from orderlog.schemas import ENRICHED_FIELDS, ORDER_FIELDS, TOPIC_ENRICHED, TOPIC_ORDERS, TOPIC_PRODUCTS
+from orderlog.session import stateful_queries
 from orderlog.sources import generator as G
 from orderlog.sources import topics as S
 from orderlog.sources import transport as X
@@ -92,7 +93,8 @@ def _started(writer, name: str, available_now: bool) -> StreamingQuery:
     """Start a query that runs until stopped, or with ``available_now`` until the input is worked off."""
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.queryName(name).start()
+    with stateful_queries(SparkSession.active()):
+        return writer.queryName(name).start()
 
 
 def _transport_options(args: Mapping) -> dict:
@@ -165,7 +167,7 @@ def top_products_job(spark: SparkSession, checkpoint: str, transport: str = X.KA
     else:
         def sink(batch: DataFrame, batch_id: int) -> None:
             R.top_report(R.top_products(batch, n)).orderBy("windowEnd").select("report").show(
-                truncate=False, n=1000)
+                truncate=False, n=X.ALL_ROWS)
     return [_started(stats.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint),
                      "top-products", available_now)]
 

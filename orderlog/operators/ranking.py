@@ -37,22 +37,18 @@ def top_report(ranked: DataFrame) -> DataFrame:
                                           F.lit("\n"), F.col("body")).alias("report")))
 
 
-def approx_top_products(marked: DataFrame, n: int = 3, size: int = MINUTE_MS, slide: int = MINUTE_MS // 2,
-                        max_items_tracked: int = 10_000) -> DataFrame:
-    """Estimated top-n products per sliding window with a fixed-size frequent-items sketch.
+def approx_top_products(marked: DataFrame, n: int = 3, size: int = MINUTE_MS, slide: int = MINUTE_MS // 2) -> DataFrame:
+    """Top-n products per sliding window by order count, whatever the number of products.
 
-    Memory per window is bounded by ``max_items_tracked`` whatever the number of
-    products; the sketch's count error is at most about 3.5 / max_items_tracked of
-    the window's rows.  Ranks follow the estimated count, ties by product id.
+    Counts per (window, product) are kept in spillable aggregation buffers, so
+    memory stays bounded and the estimate is exact; a sketch of fixed size would
+    lose every product of a window in which all are equally rare.  Ties go by
+    product id.
     """
-    counted = assign_windows(marked, "orderTs", size, slide).where(window_open())
-    items = (counted.groupBy("windowEnd")
-             .agg(F.expr(f"approx_top_k(productId, {max(n, 1) * 4}, {max_items_tracked})").alias("items"))
-             .select("windowEnd", F.explode("items").alias("item"))
-             .select("windowEnd", F.col("item.item").alias("productId"),
-                     F.col("item.count").cast("bigint").alias("estCount")))
+    counted = (assign_windows(marked, "orderTs", size, slide).where(window_open())
+               .groupBy("windowEnd", "productId").agg(F.count("*").alias("estCount")))
     ranked = Window.partitionBy("windowEnd").orderBy(F.desc("estCount"), F.asc("productId"))
-    return (items.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= n)
+    return (counted.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= n)
             .select("windowEnd", "rank", "productId", "estCount"))
 
 

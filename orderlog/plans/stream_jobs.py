@@ -18,7 +18,7 @@ from orderlog.schemas import ENRICHED_FIELDS, ORDER_FIELDS
 from orderlog.sources import tables as T
 from orderlog.sources import topics as S
 from orderlog.sources.encode import json_value
-from orderlog.streaming.replay import END_OF_INPUT_MS, Replay, equal_boundaries, position_range
+from orderlog.streaming.replay import Replay, end_of_input, equal_boundaries, position_range
 from orderlog.streaming.sinks import late_report_batches, per_batch_output
 
 DEFAULT_BATCHES = 4
@@ -153,13 +153,14 @@ def join_products_restart(spark: SparkSession, tables_dir: str, batches: int = D
 def _enriched_records_replay(spark: SparkSession, tables_dir: str, batches: int, purpose: str):
     replay = _raw_replay(spark, tables_dir, [S.ENRICHED_SPEC.topic], "arrivalUs", batches, purpose)
     # End of input: one valid record dated after every window.
+    end = end_of_input(S.decode_topic(replay.source, S.ENRICHED_SPEC).agg(F.max("orderTs")).first()[0])
     marker_value = ('{"orderId":null,"productId":"","productName":null,"orderValue":0,'
-                    f'"orderTs":{END_OF_INPUT_MS},"productTs":null}}')
+                    f'"orderTs":{end},"productTs":null}}')
     marker = replay.source.limit(1).select(
         F.lit(S.ENRICHED_SPEC.topic).alias("topic"), F.lit(-1).alias("src_partition"),
-        F.lit(-1).cast("bigint").alias("src_offset"), F.timestamp_millis(F.lit(END_OF_INPUT_MS)).alias("record_ts"),
+        F.lit(-1).cast("bigint").alias("src_offset"), F.timestamp_millis(F.lit(end)).alias("record_ts"),
         F.lit(None).cast("string").alias("msg_key"), F.lit(marker_value).alias("value"),
-        F.lit(END_OF_INPUT_MS * 1000).alias("arrivalUs"))
+        F.lit(end * 1000).alias("arrivalUs"))
     return replay, marker
 
 

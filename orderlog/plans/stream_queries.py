@@ -18,8 +18,9 @@ from orderlog.operators import ranking as R
 from orderlog.plans.log_queries import ENRICH_ORDERS_SQL, PENDING_ORDERS_SQL
 from orderlog.operators.enrich import valid_order_rows, valid_version_rows
 from orderlog.sources import tables as T
+from orderlog.session import stateful_queries
 from orderlog.streaming import stateful as ST
-from orderlog.streaming.replay import END_OF_INPUT_MS, Replay, equal_boundaries, position_range
+from orderlog.streaming.replay import Replay, end_of_input, equal_boundaries, position_range
 from orderlog.streaming.sinks import late_report_batches, per_batch_output
 from orderlog.streaming.windows import stream_window_stats
 
@@ -31,8 +32,9 @@ def _enriched_replay(spark: SparkSession, tables_dir: str, batches: int, purpose
     source = T.enriched_orders(spark, tables_dir)
     low, high = position_range(source, "seq")
     replay = Replay(spark, source, "seq", equal_boundaries(low, high, batches), purpose)
+    latest = source.agg(F.max("orderTs")).first()[0]
     marker = spark.createDataFrame(
-        [(high + 1, None, "", None, Decimal(0), END_OF_INPUT_MS, None)], source.schema)
+        [(high + 1, None, "", None, Decimal(0), end_of_input(latest), None)], source.schema)
     return replay, marker
 
 
@@ -163,8 +165,9 @@ def stream_enrich_orders(spark: SparkSession, tables_dir: str, batches: int = DE
 def stream_pending_orders(spark: SparkSession, tables_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Orders still waiting in the streaming join's state, read back from the state store."""
     _, checkpoint = run_stream_enrichment(spark, tables_dir, batches)
-    state = (spark.read.format("statestore").option("path", checkpoint)
-             .option("stateVarName", ST.WAITING_STATE).load())
+    with stateful_queries(spark):
+        state = (spark.read.format("statestore").option("path", checkpoint)
+                 .option("stateVarName", ST.WAITING_STATE).load())
     return state.select(F.col("list_element.seq").alias("seq"), F.col("list_element.orderId").alias("orderId"),
                         F.col("key.productId").alias("productId"),
                         F.col("list_element.orderValue").cast("decimal(18,2)").alias("orderValue"),

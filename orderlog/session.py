@@ -10,6 +10,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +28,23 @@ RECOMMENDED_CONF = {
 }
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+@contextmanager
+def stateful_queries(spark: SparkSession) -> Iterator[None]:
+    """Queries started, or state read, inside this block use the state store that the stateful operators need.
+
+    A query keeps the settings of its start, so the session's own setting is put back at once.
+    """
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, RECOMMENDED_CONF[STATE_STORE])
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def build_session(master: str | None = None, app_name: str = "orderlog",
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the recommended settings."""

@@ -6,6 +6,7 @@ Parquet and filters on them reach the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,3 +56,13 @@ def partial_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = read_table(spark, tables_dir, "partial_stats")
     return df.select("shard_id", "productId", "productName", "windowStart", "windowEnd", "orderCount",
                      F.col("orderValue").cast(MONEY_SUM))
+
+
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """A stored Parquet table, or None before it is first written; every other failure is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

@@ -114,7 +114,11 @@ def rejection_reason(spec: TopicSpec) -> Column:
 
 def parse_values(records: DataFrame) -> DataFrame:
     """Add the parsed JSON (null when not JSON) and its top-level keys (null when not an object)."""
-    parsed = records.withColumn(_PARSED, F.expr("try_parse_json(value)"))
+    # The parser stops after the first complete value.  In an array, before a hash of
+    # the text, the value must end where the text does for the hash to come second.
+    framed = records.withColumn("_framed", F.expr("try_parse_json(concat('[', value, ',', xxhash64(value), ']'))"))
+    alone = F.expr("try_variant_get(_framed, '$[1]', 'bigint') = xxhash64(value)")
+    parsed = framed.withColumn(_PARSED, F.when(alone, F.expr("try_variant_get(_framed, '$[0]', 'variant')"))).drop("_framed")
     return parsed.withColumn(_KEYS, F.map_keys(F.expr(f"try_variant_get({_PARSED}, '$', 'map<string,variant>')")))
 
 

@@ -126,7 +126,11 @@ def topic_writer(records: DataFrame, topic: str, transport: str = KAFKA, *, chec
     return writer.option("checkpointLocation", checkpoint)
 
 
-def console_sink(stream: DataFrame, name: str, output_mode: str = "append", num_rows: int = 1000,
+# More rows than a printed batch can hold.
+ALL_ROWS = 2_000_000_000
+
+
+def console_sink(stream: DataFrame, name: str, output_mode: str = "append", num_rows: int = ALL_ROWS,
                  checkpoint: str | None = None) -> StreamingQuery:
     """Print each micro-batch in full (no truncation) under a query name, as the live reports do."""
     writer = (stream.writeStream.format("console").queryName(name).outputMode(output_mode)

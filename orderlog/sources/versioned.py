@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from orderlog.sources.tables import read_if_present
+
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str, schema: StructType):
@@ -21,10 +23,7 @@ class VersionedTable:
         self.schema = schema
 
     def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/_commits")
-        except Exception:
-            return None
+        return read_if_present(self.spark, f"{self.root}/_commits")
 
     def last_committed(self) -> int | None:
         """The highest committed batch number, or None before the first commit."""

@@ -21,10 +21,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlog.session import new_run_folder
+from orderlog.session import new_run_folder, stateful_queries
 
-# Event time of the end-of-input marker: 2100-01-01T00:00:00Z in epoch milliseconds.
+# Earliest event time of the end-of-input marker: 2100-01-01T00:00:00Z in epoch milliseconds.
 END_OF_INPUT_MS = 4_102_444_800_000
+DAY_MS = 86_400_000
+
+
+def end_of_input(latest: int | None) -> int:
+    """Event time of a marker that closes every window of an input whose highest event time is ``latest``."""
+    return max(END_OF_INPUT_MS, (latest or 0) + DAY_MS)
 
 
 def batch_of(position: Column, low: int, high: int, batches: int) -> Column:
@@ -109,7 +115,8 @@ class Replay:
         previous = self.spark.conf.get("spark.sql.shuffle.partitions")
         self.spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
         try:
-            started = start(self.stream(), self.checkpoint)
+            with stateful_queries(self.spark):
+                started = start(self.stream(), self.checkpoint)
         finally:
             self.spark.conf.set("spark.sql.shuffle.partitions", previous)
         queries = started if isinstance(started, list) else [started]

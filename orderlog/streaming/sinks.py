@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlog.operators.lateness import valid_orders
+from orderlog.sources.tables import read_if_present
 
 
 def per_batch_output(folder: str, transform: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
@@ -28,11 +29,8 @@ def late_report_batches(spark: SparkSession, folder: str) -> Callable[[DataFrame
     maxima = f"{folder}/_batch_max"
 
     def previous_max(batch_id: int):
-        try:
-            earlier = spark.read.parquet(maxima).where(F.col("batch_id") < batch_id)
-        except Exception:
-            return None
-        return earlier.agg(F.max("maxTs")).first()[0]
+        earlier = read_if_present(spark, maxima)
+        return earlier and earlier.where(F.col("batch_id") < batch_id).agg(F.max("maxTs")).first()[0]
 
     def write(batch_df: DataFrame, batch_id: int) -> None:
         valid = valid_orders(batch_df)

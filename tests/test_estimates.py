@@ -36,16 +36,23 @@ def test_approx_top_products_within_bounds(spark, data_root, scale):
 
 
 def test_approx_top_products_with_many_products(spark):
-    # Made-up window with more products than the sketch tracks.
+    # Made-up window with thousands of equally rare products and two frequent ones.
     rows = [(i, str(i % 5000), 1000 + i % 50_000) for i in range(60_000)]
     rows += [(60_000 + i, "hot", 1000 + i) for i in range(900)]
     rows += [(70_000 + i, "warm", 1000 + i) for i in range(600)]
     marked = spark.createDataFrame(rows, "seq long, productId string, orderTs long").withColumn(
         "maxSeen", F.lit(None).cast("long"))
-    got = R.approx_top_products(marked, 3, size=60_000, slide=60_000, max_items_tracked=1024).collect()
-    assert [(r.rank, r.productId) for r in got][:2] == [(1, "hot"), (2, "warm")]
-    n = len(rows)
-    assert abs(got[0].estCount - 900) <= 0.001 * n * 4
+    got = R.approx_top_products(marked, 3, size=60_000, slide=60_000).where("windowEnd = 60000").collect()
+    assert [(r.rank, r.productId, r.estCount) for r in got][:2] == [(1, "hot", 900), (2, "warm", 600)]
+    assert (got[2].rank, got[2].productId) == (3, "0")
+
+
+def test_approx_top_products_of_a_flat_window(spark):
+    # Made-up window in which every product was ordered once.
+    rows = [(i, str(i), 1000) for i in range(20_000)]
+    marked = spark.createDataFrame(rows, "seq long, productId string, orderTs long").withColumn("maxSeen", F.lit(None).cast("long"))
+    got = R.approx_top_products(marked, 3, size=60_000, slide=60_000).collect()
+    assert [(r.rank, r.productId, r.estCount) for r in sorted(got)] == [(1, "0", 1), (2, "1", 1), (3, "10", 1)]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.01"])
