@@ -133,6 +133,31 @@ def enrich_orders_ordered(orders: DataFrame, versions: DataFrame, width: int | N
                        emit.alias("emitSeq"))
 
 
+def released_orders(orders: DataFrame, versions: DataFrame) -> DataFrame:
+    """Orders that enrichment emits, with ``emitSeq`` and ``maxSeen``, without the version they take.
+
+    ``maxSeen`` is the highest ``orderTs`` emitted earlier, in the order
+    ``(emitSeq, seq)``.  All orders waiting for one product share an ``emitSeq``, so
+    they enter the scan of the whole log as one row with their highest event time,
+    and are scanned by ``seq`` among themselves.
+    """
+    firsts = valid_version_rows(versions).groupBy("productId").agg(F.min("seq").alias("_first_seq"))
+    emitted = valid_order_rows(orders).join(firsts, "productId").withColumn(
+        "emitSeq", F.greatest("seq", "_first_seq"))
+    waited = F.col("seq") < F.col("_first_seq")
+    on_arrival = emitted.where(~waited).drop("_first_seq")
+    waiting = emitted.where(waited).drop("_first_seq")
+
+    groups = waiting.groupBy("productId", "emitSeq").agg(F.max("orderTs").alias("orderTs"))
+    log = on_arrival.unionByName(groups, allowMissingColumns=True)
+    seen = max_before(log, F.col("orderTs"), ["emitSeq"], out="maxSeen")
+    before_group = seen.where(F.col("seq").isNull()).select("productId", F.col("maxSeen").alias("_before_group"))
+    inside = max_before(waiting, F.col("orderTs"), ["seq"], ["productId"], out="_inside",
+                        attach=lambda buckets: buckets.join(before_group, "productId"))
+    released = inside.withColumn("maxSeen", F.greatest("_before_group", "_inside"))
+    return seen.where(F.col("seq").isNotNull()).unionByName(released.drop("_before_group", "_inside"))
+
+
 def pending_orders(orders: DataFrame, versions: DataFrame, width: int | None = None) -> DataFrame:
     """Valid orders whose exact product id never gets a valid version.
 

@@ -30,12 +30,12 @@ def valid_orders(df: DataFrame) -> DataFrame:
 
 
 def with_watermark(df: DataFrame, order: Sequence[str] = ("seq",), ts: str = "orderTs",
-                   width: int | None = None, width_checked: bool = False) -> DataFrame:
+                   width: int | None = None) -> DataFrame:
     """Add ``maxSeen`` (highest ``ts`` of earlier rows) and ``watermark`` (maxSeen - 1).
 
     Both are null for the first row.  ``order`` is the arrival order, unique per row.
     """
-    marked = max_before(df, F.col(ts), order, (), width=width, out="maxSeen", width_checked=width_checked)
+    marked = max_before(df, F.col(ts), order, (), width=width, out="maxSeen")
     return marked.withColumn("watermark", F.col("maxSeen") - F.lit(1))
 
 
@@ -117,9 +117,9 @@ def late_rate_by_product(marked: DataFrame, size: int = MINUTE_MS) -> DataFrame:
 PERIODIC_INTERVAL_MS = 200
 
 
-def periodic_watermark(records: DataFrame, partitions: list[int], interval_ms: int = PERIODIC_INTERVAL_MS,
+def periodic_watermark(records: DataFrame, partitions: Sequence[int], interval_ms: int = PERIODIC_INTERVAL_MS,
                        arrival_us: str = "arrivalUs", partition: str = "src_partition",
-                       ts: str = "orderTs", width: int | None = None) -> DataFrame:
+                       ts: str = "orderTs") -> DataFrame:
     """Add the watermark in force at each record's arrival when it is emitted periodically.
 
     Every ``interval_ms`` of arrival time the watermark becomes the minimum, over the
@@ -130,14 +130,13 @@ def periodic_watermark(records: DataFrame, partitions: list[int], interval_ms: i
     """
     tick = F.floor(F.col(arrival_us) / F.lit(interval_ms * 1000)).cast("bigint")
     ticked = records.withColumn("_tick", tick)
-    per_tick = ticked.groupBy("_tick").agg(*[
-        F.max(F.when(F.col(partition) == p, F.col(ts))).alias(f"_m{i}") for i, p in enumerate(partitions)])
-    for i in range(len(partitions)):
-        per_tick = max_before(per_tick, F.col(f"_m{i}"), ["_tick"], (), width=width, out=f"_before{i}")
-    parts = [F.col(f"_before{i}") for i in range(len(partitions))]
-    all_seen = F.lit(True)
-    for c in parts:
-        all_seen = all_seen & c.isNotNull()
-    mark = F.when(all_seen, F.least(*parts) - F.lit(1)) if parts else F.lit(None).cast("bigint")
-    marks = per_tick.select("_tick", mark.alias("watermark"))
+    delivered = ticked.groupBy("_tick", F.col(partition).alias("_part")).agg(F.max(ts).alias("_max"))
+    # Every emission reads every partition, also those that delivered nothing since the last one.
+    read = delivered.select("_tick").distinct().select(
+        "_tick", F.explode(F.lit(list(partitions)).cast("array<int>")).alias("_part"),
+        F.lit(None).cast("bigint").alias("_max"))
+    states = delivered.unionByName(read).groupBy("_tick", "_part").agg(F.max("_max").alias("_max"))
+    before = max_before(states, F.col("_max"), ["_tick"], ["_part"], out="_before")
+    marks = before.groupBy("_tick").agg(
+        F.when(F.count("_before") == len(partitions), F.min("_before") - F.lit(1)).alias("watermark"))
     return ticked.join(marks, "_tick", "left").drop("_tick")

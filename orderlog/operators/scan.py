@@ -6,19 +6,22 @@ either across the whole log or within one key.  A window function ordered over
 the whole log would move every row into one task, and a window partitioned by
 a hot product key would move a third of the log into one task.
 
-Instead the arrival position is cut into buckets of consecutive positions:
+Instead the arrival position is cut into buckets of ``width`` positions, and
+the buckets into blocks of ``BUCKETS_PER_BLOCK``:
 
 1. per (key, bucket) the maximum is aggregated, with map-side partial
    aggregation, into a bucket table that is far smaller than the log;
-2. a running maximum over that bucket table gives, per (key, bucket), the
-   maximum of all earlier buckets;
-3. inside each (key, bucket) a window over at most ``width`` positions gives the
-   running maximum of earlier rows in the same bucket;
-4. the two are joined on (key, bucket) and combined with ``greatest``.
-
-Because positions are unique, a (key, bucket) group never holds more than
-``width`` rows, whatever the key skew.  Without keys the bucket table has at
-most ``max_buckets`` rows, a bound checked before it is broadcast.
+2. the maximum of all earlier buckets is the larger of a running maximum over
+   the buckets of the same block and one over whole earlier blocks;
+3. inside each (key, bucket) a window gives the running maximum of earlier rows
+   in the same bucket;
+4. the two are joined on (key, bucket), by which the rows are already
+   partitioned, and combined with ``greatest``.
+
+Where positions are unique, as ``seq`` is, a group never holds more than
+``width`` rows, whatever the key skew, the gaps between positions or the length
+of the log.  Positions that repeat, such as record times, take their width from
+``width_for_rate``.
 """
 
 from __future__ import annotations
@@ -28,70 +31,78 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ROWS_PER_BUCKET = 1 << 15
-DEFAULT_MAX_BUCKETS = 1 << 16
+ROWS_PER_BUCKET = 1 << 15
+BUCKETS_PER_BLOCK = 1 << 15
+# About one second of a microsecond position.
+RATE_SLOT = 1 << 20
 
 _BUCKET = "_scan_bucket"
+_BLOCK = "_scan_block"
 _VALUE = "_scan_value"
 _BUCKET_MAX = "_scan_bucket_max"
+_BLOCK_MAX = "_scan_block_max"
 _PREFIX = "_scan_prefix"
 _INNER = "_scan_inner"
 
 
-def bucket_width(df: DataFrame, position: str,
-                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                 max_buckets: int = DEFAULT_MAX_BUCKETS) -> int:
-    """Bucket width, in position units, giving about ``rows_per_bucket`` rows per bucket.
+def width_for_rate(positions: DataFrame, position: Column, rows_per_bucket: int = ROWS_PER_BUCKET,
+                   slot: int = RATE_SLOT) -> int:
+    """Bucket width for positions that repeat, from the busiest ``slot`` of the log.
 
-    Reads only the position column's minimum, maximum and count (three numbers
-    reach the driver).  The resulting bucket count never exceeds ``max_buckets``.
+    A bucket of several slots holds at most about ``rows_per_bucket`` rows, and one
+    narrower than a slot at most that slot's rows.  Stray positions far from the
+    others change nothing.  One number reaches the driver.
     """
-    low, high, count = df.agg(F.min(position), F.max(position), F.count(position)).first()
-    if not count:
-        return 1
-    span = int(high) - int(low) + 1
-    buckets = min(max_buckets, max(1, -(-int(count) // rows_per_bucket)))
-    return max(1, -(-span // buckets))
+    busiest = (positions.select(_floor_div(position, slot).alias(_BUCKET)).groupBy(_BUCKET).count()
+               .agg(F.max("count")).first()[0])
+    return max(1, slot * rows_per_bucket // (busiest or 1))
+
+
+def _floor_div(position: Column, width: int) -> Column:
+    """Exact floor division of a BIGINT column."""
+    size = F.lit(int(width)).cast("bigint")
+    return F.call_function("div", position - F.pmod(position, size), size)
 
 
 def bucket_of(position: str, width: int) -> Column:
-    """Exact floor division of a BIGINT position by the bucket width."""
-    return F.expr(f"(`{position}` - pmod(`{position}`, {int(width)}L)) div {int(width)}L")
+    """The bucket of ``width`` positions that holds a BIGINT position."""
+    return _floor_div(F.col(position), width)
+
+
+def _earlier_buckets(per_bucket: DataFrame, keys: list[str]) -> DataFrame:
+    """Per (key, bucket), the maximum over all earlier buckets of the key."""
+    def before(partition: list[str], order: str):
+        return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+    blocked = per_bucket.withColumn(_BLOCK, bucket_of(_BUCKET, BUCKETS_PER_BLOCK))
+    blocks = blocked.groupBy(*keys, _BLOCK).agg(F.max(_BUCKET_MAX).alias(_BLOCK_MAX))
+    blocks = blocks.select(*keys, _BLOCK, F.max(_BLOCK_MAX).over(before(keys, _BLOCK)).alias(_BLOCK_MAX))
+    inside = blocked.withColumn(_PREFIX, F.max(_BUCKET_MAX).over(before([*keys, _BLOCK], _BUCKET)))
+    return inside.join(blocks, [*keys, _BLOCK]).select(
+        *keys, _BUCKET, F.greatest(_PREFIX, _BLOCK_MAX).alias(_PREFIX))
 
 
 def max_before(df: DataFrame, value: Column, order: Sequence[str], keys: Sequence[str] = (),
                width: int | None = None, out: str = "maxBefore",
-               attach: Callable[[DataFrame], DataFrame] | None = None,
-               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-               max_buckets: int = DEFAULT_MAX_BUCKETS, width_checked: bool = False) -> DataFrame:
+               attach: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Add ``out``: the maximum of ``value`` over rows with the same ``keys`` that come
     earlier in ``order``.
 
     ``order`` lists BIGINT-compatible columns forming a total order within each key;
-    the first one is bucketed.  Rows whose ``value`` is null contribute nothing, so a
-    caller can mark which rows feed the maximum and which only read it.  ``out`` is
-    null when no earlier row contributes.  ``attach`` may add columns to the
-    per-(key, bucket) table before it is joined back (for example a per-key
-    attribute, which then reaches the rows without a join on the bare key).
-    A caller passing a ``width`` from ``bucket_width`` over a position range that
-    covers ``order[0]`` sets ``width_checked``: the bucket count is then bounded
-    as if the width had been computed here.
+    the first one is bucketed, ``width`` positions at a time.  Rows whose ``value`` is
+    null contribute nothing, so a caller can mark which rows feed the maximum and
+    which only read it.  ``out`` is null when no earlier row contributes.  Keys are
+    not null.  ``attach`` may add columns to the per-(key, bucket) table before it is
+    joined back (for example a per-key attribute, which then reaches the rows
+    without a join on the bare key).
     """
     order = list(order)
     keys = list(keys)
-    bounded = width is None or width_checked
-    if width is None:
-        width = bucket_width(df, order[0], rows_per_bucket, max_buckets)
-    rows = df.withColumn(_VALUE, value).withColumn(_BUCKET, bucket_of(order[0], width))
-
-    per_bucket = rows.groupBy(*keys, _BUCKET).agg(F.max(_VALUE).alias(_BUCKET_MAX))
-    spec = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    earlier_buckets = spec.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_bucket.select(*keys, _BUCKET, F.max(_BUCKET_MAX).over(earlier_buckets).alias(_PREFIX))
+    rows = df.withColumn(_VALUE, value).withColumn(_BUCKET, bucket_of(order[0], width or ROWS_PER_BUCKET))
+
+    prefix = _earlier_buckets(rows.groupBy(*keys, _BUCKET).agg(F.max(_VALUE).alias(_BUCKET_MAX)), keys)
     if attach is not None:
         prefix = attach(prefix)
-    if not keys and bounded:
-        prefix = F.broadcast(prefix)
 
     earlier_rows = (Window.partitionBy(*keys, _BUCKET).orderBy(*order)
                     .rowsBetween(Window.unboundedPreceding, -1))

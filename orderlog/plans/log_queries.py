@@ -15,7 +15,6 @@ from orderlog.operators import enrich as E
 from orderlog.operators import lateness as L
 from orderlog.operators import ranking as R
 from orderlog.operators import windows as W
-from orderlog.operators.scan import bucket_width
 from orderlog.sources import tables as T
 from orderlog.sources.encode import encode_enriched, encode_orders, record_texts
 
@@ -185,16 +184,9 @@ FROM ids i LEFT JOIN per_order p ON p.productId = i.productId LEFT JOIN firsts f
 
 
 def _emitted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Enriched orders marked with the watermark of the enriched stream, read in (emitSeq, seq) order.
-
-    A release position ``emitSeq`` is some order's or version's ``seq``, so one
-    bucket width taken from the two inputs' positions serves both scans, and the
-    enrichment is not run once more just to measure its output.
-    """
-    orders, versions = T.order_stream(spark, tables_dir), T.product_changes(spark, tables_dir)
-    width = bucket_width(orders.select("seq").unionByName(versions.select("seq")), "seq")
-    emitted = E.enrich_orders_ordered(orders, versions, width=width)
-    return L.with_watermark(emitted, order=("emitSeq", "seq"), width=width, width_checked=True)
+    """Enriched orders with the watermark of the enriched stream, read in (emitSeq, seq) order."""
+    released = E.released_orders(T.order_stream(spark, tables_dir), T.product_changes(spark, tables_dir))
+    return released.withColumn("watermark", F.col("maxSeen") - F.lit(1))
 
 
 def enrich_then_late_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -246,7 +238,9 @@ ENRICH_THEN_TOP_PRODUCTS_SQL = _EMITTED_SQL + _SLIDING_TOP_SQL
 
 def end_to_end_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running totals after enrichment, as the enrichment and aggregate jobs connect."""
-    stats = W.window_stats(_emitted(spark, tables_dir), L.MINUTE_MS, order=("emitSeq", "seq"))
+    scanned = E.scan_log(_emitted(spark, tables_dir), T.product_changes(spark, tables_dir),
+                         order_columns=("orderValue", "orderTs", "emitSeq", "maxSeen"))
+    stats = W.window_stats(E.enriched_rows(scanned), L.MINUTE_MS, order=("emitSeq", "seq"))
     return W.running_totals(stats)
 
 

@@ -15,6 +15,7 @@ from orderlog.operators import enrich as E
 from orderlog.operators import lateness as L
 from orderlog.operators import ranking as R
 from orderlog.operators import windows as W
+from orderlog.operators.scan import width_for_rate
 from orderlog.sources import tables as T
 from orderlog.sources import topics as S
 from orderlog.sources.encode import json_value
@@ -28,6 +29,11 @@ ARRIVAL = ["arrivalUs", "side", "src_partition", "src_offset"]
 SIDE_PRODUCTS, SIDE_ORDERS = 0, 1
 
 
+def arrival_width(raw: DataFrame) -> int:
+    """Scan-bucket width for record times, measured on the raw records so that nothing is decoded for it."""
+    return width_for_rate(raw, F.unix_micros("record_ts"))
+
+
 def with_arrival(records: DataFrame, side: int) -> DataFrame:
     return records.withColumn("arrivalUs", F.unix_micros("record_ts")).withColumn("side", F.lit(side))
 
@@ -72,11 +78,11 @@ def replay_product_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- enrichment job
 
-def enriched_records(raw: DataFrame, width: int | None = None) -> DataFrame:
+def enriched_records(raw: DataFrame) -> DataFrame:
     """Order records enriched with the product version held at their arrival."""
     orders = with_arrival(S.decode_topic(raw, S.ORDERS_SPEC), SIDE_ORDERS)
     products = with_arrival(S.decode_topic(raw, S.PRODUCTS_SPEC), SIDE_PRODUCTS)
-    scanned = E.scan_log(orders, products, ARRIVAL, width)
+    scanned = E.scan_log(orders, products, ARRIVAL, arrival_width(raw))
     return E.enriched_rows(scanned).select("src_partition", "src_offset", *ENRICHED_FIELDS)
 
 
@@ -88,10 +94,11 @@ def join_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- aggregate and top jobs
 
-def marked_enriched_records(raw: DataFrame, width: int | None = None) -> DataFrame:
+def marked_enriched_records(raw: DataFrame) -> DataFrame:
     """Valid enriched-order records with the watermark in force at their arrival."""
     records = S.decode_enriched(raw).withColumn("arrivalUs", F.unix_micros("record_ts"))
-    return L.with_watermark(records, order=("arrivalUs", "src_partition", "src_offset"), width=width)
+    return L.with_watermark(records, order=("arrivalUs", "src_partition", "src_offset"),
+                            width=arrival_width(raw))
 
 
 def aggregate_running_totals(marked: DataFrame) -> DataFrame:

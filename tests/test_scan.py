@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from orderlog.operators import enrich as E
-from orderlog.operators.scan import bucket_width, max_before
+from orderlog.operators.scan import ROWS_PER_BUCKET, bucket_of, max_before, width_for_rate
 
 
 def model_max_before(rows):
@@ -33,12 +33,40 @@ def test_max_before_matches_model(spark, items, width, keyed):
     assert {r.pos: r.m for r in got.collect()} == model_max_before(rows)
 
 
-def test_bucket_width_bounds(spark):
-    df = spark.range(0, 10_000).withColumn("pos", F.col("id") * 7)
-    width = bucket_width(df, "pos", rows_per_bucket=1000, max_buckets=4)
-    span = 9_999 * 7 + 1
-    assert width * 4 >= span and (width - 1) * 4 < span
-    assert bucket_width(df.where("id < 0"), "pos") == 1
+def test_distant_positions_are_scanned_across_blocks(spark):
+    positions = [-(1 << 50), -5, 0, 1, 1 << 16, 1 << 31, (1 << 31) + 1, 1 << 45, 1 << 60]
+    rows = [(p, "all", (7 * i) % 5) for i, p in enumerate(positions)]
+    df = spark.createDataFrame(rows, "pos bigint, key string, value bigint")
+    got = {r.pos: r.m for r in max_before(df, F.col("value"), ["pos"], out="m").collect()}
+    assert got == model_max_before(rows)
+
+
+def test_buckets_of_record_times_are_bounded_despite_a_stray_time(spark):
+    times = spark.range(0, 20_000).select((F.lit(1_700_000_000_000_000) + F.col("id") * 10_000).alias("us"))
+    stray = spark.createDataFrame([(0,)], "us bigint")
+    width = width_for_rate(times.union(stray), F.col("us"), rows_per_bucket=1000)
+    largest = times.union(stray).groupBy(bucket_of("us", width)).count().agg(F.max("count")).first()[0]
+    assert 500 <= largest <= 1100
+    assert width_for_rate(times.where("us < 0"), F.col("us")) > 0
+
+
+def test_one_version_releasing_most_of_the_log(spark):
+    """Order i of product "hot" waits for the version at position 3000; others leave on arrival."""
+    orders = spark.range(0, 4000).select(
+        F.col("id").alias("seq"), F.col("id").cast("string").alias("orderId"),
+        F.when(F.col("id") % 10 == 0, "cold").otherwise("hot").alias("productId"),
+        F.lit(Decimal("1.00")).cast("decimal(18,2)").alias("orderValue"),
+        ((F.col("id") * 7919) % 4001).alias("orderTs")).where("seq not in (3000, 5)")
+    versions = spark.createDataFrame([(-1, "cold", "c", 1), (3000, "hot", "h", 1)],
+                                     "seq bigint, productId string, productName string, productTs bigint")
+    expected, best = {}, None
+    rows = [(r.seq if r.productId == "cold" or r.seq > 3000 else 3000, r.seq, r.orderTs) for r in orders.collect()]
+    for emit, seq, ts in sorted(rows):
+        expected[seq] = (emit, best)
+        best = ts if best is None else max(best, ts)
+    got = {r.seq: (r.emitSeq, r.maxSeen) for r in E.released_orders(orders, versions).collect()}
+    assert got == expected
+    assert ROWS_PER_BUCKET <= 1 << 15
 
 
 def model_enrich(log):
