@@ -7,12 +7,16 @@
   result does not depend on where the batches are cut.
 
 Each batch reads the last committed version plus its own range of the log and
-commits a new version (see ``sources.versioned``); re-running a batch rewrites
-the same version, and a restart continues after the last committed batch.
+commits a new version (see ``sources.versioned``) together with the last ``seq``
+it applied; re-running a batch rewrites the same version.  A table that is
+opened again (``root``) continues after that ``seq``, so a log that has grown
+since is applied to its end.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T_
@@ -24,7 +28,7 @@ from orderlog.schemas import MONEY_SUM
 from orderlog.session import new_run_folder
 from orderlog.sources import tables as T
 from orderlog.sources.versioned import VersionedTable
-from orderlog.streaming.replay import equal_boundaries, position_range
+from orderlog.streaming.replay import Batches, range_starts
 
 DEFAULT_BATCHES = 4
 
@@ -39,11 +43,25 @@ TOTALS_SCHEMA = T_.StructType([
     T_.StructField("lastWindowEnd", T_.LongType())])
 
 
-def _range(df: DataFrame, bounds: list[int], index: int) -> DataFrame:
-    cond = F.lit(True) if index == 0 else F.col("seq") >= bounds[index]
-    if index + 1 < len(bounds):
-        cond = cond & (F.col("seq") < bounds[index + 1])
-    return df.where(cond)
+def _next_ranges(table: VersionedTable, log: DataFrame, batches: Batches) -> Iterator[tuple[int, dict, DataFrame, int]]:
+    """The batches still to apply: number, values of the previous commit, rows, and last ``seq``.
+
+    Only rows after the last applied ``seq`` are cut into ranges.
+    """
+    batch = table.last_committed()
+    applied = None if batch is None else table.commit_info(batch)["lastSeq"]
+    rest = log if applied is None else log.where(F.col("seq") > applied)
+    high = rest.agg(F.max("seq")).first()[0]
+    if high is None:
+        return
+    ends = [start - 1 for start in range_starts(rest, "seq", batches)[1:]]
+    batch = -1 if batch is None else batch
+    for end in [e for e in ends if e < high and (applied is None or e > applied)] + [high]:
+        rows = log.where(F.col("seq") <= end)
+        if applied is not None:
+            rows = rows.where(F.col("seq") > applied)
+        batch, applied = batch + 1, end
+        yield batch, (table.commit_info(batch - 1) if batch else {}), rows, end
 
 
 # ---------------------------------------------------------------- product dimension
@@ -59,22 +77,16 @@ def upsert_versions(current: DataFrame, versions: DataFrame) -> DataFrame:
                              .unionByName(E.valid_version_rows(versions)))
 
 
-def apply_dimension_batch(table: VersionedTable, versions: DataFrame, batch: int) -> None:
-    previous = (table.read(batch - 1) if batch > 0
-                else table.spark.createDataFrame([], DIMENSION_SCHEMA))
-    table.commit(batch, upsert_versions(previous, versions))
-
-
-def upsert_product_dimension(spark: SparkSession, tables_dir: str, batches: int = DEFAULT_BATCHES,
+def upsert_product_dimension(spark: SparkSession, tables_dir: str, batches: Batches = DEFAULT_BATCHES,
                              root: str | None = None) -> DataFrame:
-    """Apply the product changelog in ``batches`` consecutive ranges to a stored dimension table."""
-    changes = T.product_changes(spark, tables_dir)
-    low, high = position_range(changes, "seq")
-    bounds = equal_boundaries(low, high, batches)
+    """Apply the product changelog range by range to a stored dimension table.
+
+    ``batches`` is the number of equal-width ranges or the first ``seq`` of each.
+    """
     table = VersionedTable(spark, root or new_run_folder(spark, "product-dimension"), DIMENSION_SCHEMA)
-    done = table.last_committed()
-    for batch in range(0 if done is None else done + 1, batches):
-        apply_dimension_batch(table, _range(changes, bounds, batch), batch)
+    for batch, _, versions, last in _next_ranges(table, T.product_changes(spark, tables_dir), batches):
+        previous = table.read(batch - 1) if batch else spark.createDataFrame([], DIMENSION_SCHEMA)
+        table.commit(batch, upsert_versions(previous, versions), lastSeq=last)
     return table.read().select("productId", "seq", "productName", "productTs")
 
 
@@ -115,23 +127,19 @@ def merge_totals(current: DataFrame, delta: DataFrame) -> DataFrame:
              F.col("first.n").alias("productName"), "orderCount", "orderValue", "lastWindowEnd")
 
 
-def incremental_running_totals(spark: SparkSession, tables_dir: str, batches: int = DEFAULT_BATCHES,
+def incremental_running_totals(spark: SparkSession, tables_dir: str, batches: Batches = DEFAULT_BATCHES,
                                root: str | None = None) -> DataFrame:
-    """Per-product lifetime totals maintained in a stored table, one range of the log per batch."""
-    orders = L.valid_orders(T.enriched_orders(spark, tables_dir))
-    low, high = position_range(T.enriched_orders(spark, tables_dir), "seq")
-    bounds = equal_boundaries(low, high, batches)
+    """Per-product lifetime totals maintained in a stored table, one range of the log per batch.
+
+    ``batches`` is the number of equal-width ranges or the first ``seq`` of each.
+    """
     table = VersionedTable(spark, root or new_run_folder(spark, "running-totals"), TOTALS_SCHEMA)
-    done = table.last_committed()
-    for batch in range(0 if done is None else done + 1, batches):
-        carried = table.commit_info(batch - 1).get("maxTs") if batch > 0 else None
-        rows = _range(orders, bounds, batch)
-        current = table.read(batch - 1) if batch > 0 else spark.createDataFrame([], TOTALS_SCHEMA)
-        merged = merge_totals(current, totals_delta(rows, carried))
-        batch_max = rows.agg(F.max("orderTs")).first()[0]
-        known = [v for v in (carried, batch_max) if v is not None]
-        new_max = max(known) if known else None
-        table.commit(batch, merged, maxTs=new_max)
+    for batch, previous, rows, last in _next_ranges(table, T.enriched_orders(spark, tables_dir), batches):
+        orders, carried = L.valid_orders(rows), previous.get("maxTs")
+        current = table.read(batch - 1) if batch else spark.createDataFrame([], TOTALS_SCHEMA)
+        known = [ts for ts in (carried, orders.agg(F.max("orderTs")).first()[0]) if ts is not None]
+        table.commit(batch, merge_totals(current, totals_delta(orders, carried)), lastSeq=last,
+                     maxTs=max(known, default=None))
     return table.read().select("productId", "productName", "orderCount", "orderValue", "lastWindowEnd")
 
 

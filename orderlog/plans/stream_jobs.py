@@ -15,10 +15,11 @@ from orderlog.operators import ranking as R
 from orderlog.plans.topic_jobs import (DECODE_ORDERS_SQL, JOIN_PRODUCTS_JOB_SQL, QUARANTINE_BAD_MESSAGES_SQL,
                                        _checked_sql, _typed_sql)
 from orderlog.schemas import ENRICHED_FIELDS, ORDER_FIELDS
+from orderlog.session import new_run_folder
 from orderlog.sources import tables as T
 from orderlog.sources import topics as S
 from orderlog.sources.encode import json_value
-from orderlog.streaming.replay import Replay, end_of_input, equal_boundaries, position_range
+from orderlog.streaming.replay import Batches, Replay, end_of_input, range_starts
 from orderlog.streaming.sinks import late_report_batches, per_batch_output
 
 DEFAULT_BATCHES = 4
@@ -26,17 +27,19 @@ SLIDE_MS = 30_000
 
 
 def _raw_replay(spark: SparkSession, tables_dir: str, topics: list[str] | None, position: str,
-                batches: int, purpose: str) -> Replay:
+                batches: Batches, purpose: str) -> Replay:
     raw = T.topic_messages(spark, tables_dir)
     if topics is not None:
         raw = raw.where(F.col("topic").isin(*topics))
     if position == "storedPos":
         # Stored row order of the landed records.
-        raw = raw.withColumn("storedPos", F.monotonically_increasing_id())
+        # The generated positions are stored, since another scan could number the rows differently.
+        numbered = f"{new_run_folder(spark, purpose)}/numbered"
+        raw.withColumn("storedPos", F.monotonically_increasing_id()).write.parquet(numbered)
+        raw = spark.read.parquet(numbered)
     else:
         raw = raw.withColumn("arrivalUs", F.unix_micros("record_ts"))
-    low, high = position_range(raw, position)
-    return Replay(spark, raw, position, equal_boundaries(low, high, batches), purpose)
+    return Replay(spark, raw, position, range_starts(raw, position, batches), purpose)
 
 
 def _file_sink(df: DataFrame, path: str, checkpoint: str):
@@ -46,7 +49,7 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str):
 
 # ---------------------------------------------------------------- raw record streams
 
-def stream_dedup_redelivered(spark: SparkSession, tables_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def stream_dedup_redelivered(spark: SparkSession, tables_dir: str, batches: Batches = DEFAULT_BATCHES) -> DataFrame:
     """Raw records with later landings of an already-passed record dropped, across batches."""
     replay = _raw_replay(spark, tables_dir, None, "storedPos", batches, "stream-dedup")
     out = f"{replay.folder}/out"
@@ -58,7 +61,7 @@ def stream_dedup_redelivered(spark: SparkSession, tables_dir: str, batches: int
     return spark.read.parquet(out).select(*T.TOPIC_COLUMNS)
 
 
-def stream_decode_quarantine(spark: SparkSession, tables_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def stream_decode_quarantine(spark: SparkSession, tables_dir: str, batches: Batches = DEFAULT_BATCHES) -> DataFrame:
     """Raw topics decoded as a stream: typed rows per topic, invalid records to quarantine."""
     replay = _raw_replay(spark, tables_dir, list(S.SPECS), "storedPos", batches, "stream-decode")
     decoded_root, quarantine_root = f"{replay.folder}/decoded", f"{replay.folder}/quarantine"
@@ -82,7 +85,7 @@ def stream_decode_quarantine(spark: SparkSession, tables_dir: str, batches: int
     return spark.read.parquet(quarantine_root).select("topic", "src_partition", "src_offset", "value", "reason")
 
 
-def resume_order_scan(spark: SparkSession, tables_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def resume_order_scan(spark: SparkSession, tables_dir: str, batches: Batches = DEFAULT_BATCHES) -> DataFrame:
     """The orders topic scanned as a stream that resumes from its checkpoint after every stop."""
     replay = _raw_replay(spark, tables_dir, [S.ORDERS_SPEC.topic], "arrivalUs", batches, "resume-orders")
     out = f"{replay.folder}/out"
@@ -98,7 +101,7 @@ def resume_order_scan(spark: SparkSession, tables_dir: str, batches: int = DEFAU
 # ---------------------------------------------------------------- publishing
 
 def publish_enriched_exactly_once(spark: SparkSession, tables_dir: str,
-                                  batches: int = DEFAULT_BATCHES) -> DataFrame:
+                                  batches: Batches = DEFAULT_BATCHES) -> DataFrame:
     """Enriched orders written as JSON records through the file sink's commit log.
 
     The sink records each batch's files in its metadata log only after the batch
@@ -106,8 +109,7 @@ def publish_enriched_exactly_once(spark: SparkSession, tables_dir: str,
     batch, whatever the stops and restarts.
     """
     source = T.enriched_orders(spark, tables_dir)
-    low, high = position_range(source, "seq")
-    replay = Replay(spark, source, "seq", equal_boundaries(low, high, batches), "publish-enriched")
+    replay = Replay(spark, source, "seq", range_starts(source, "seq", batches), "publish-enriched")
     out = f"{replay.folder}/out"
 
     def start(stream_df: DataFrame, checkpoint: str):
@@ -118,11 +120,10 @@ def publish_enriched_exactly_once(spark: SparkSession, tables_dir: str,
 
 
 def publish_orders_at_least_once(spark: SparkSession, tables_dir: str,
-                                 batches: int = DEFAULT_BATCHES) -> DataFrame:
+                                 batches: Batches = DEFAULT_BATCHES) -> DataFrame:
     """Orders written as JSON records, appended batch by batch (a retried batch may repeat)."""
     source = T.order_stream(spark, tables_dir)
-    low, high = position_range(source, "seq")
-    replay = Replay(spark, source, "seq", equal_boundaries(low, high, batches), "publish-orders")
+    replay = Replay(spark, source, "seq", range_starts(source, "seq", batches), "publish-orders")
     out = f"{replay.folder}/out"
 
     def write(batch_df: DataFrame, batch_id: int) -> None:
@@ -137,7 +138,7 @@ def publish_orders_at_least_once(spark: SparkSession, tables_dir: str,
 
 # ---------------------------------------------------------------- restartable jobs
 
-def join_products_restart(spark: SparkSession, tables_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def join_products_restart(spark: SparkSession, tables_dir: str, batches: Batches = DEFAULT_BATCHES) -> DataFrame:
     """The enrichment job as a restartable stream: held versions and waiting orders survive restarts."""
     replay = _raw_replay(spark, tables_dir, [S.ORDERS_SPEC.topic, S.PRODUCTS_SPEC.topic], "arrivalUs", batches,
                          "join-restart")
@@ -150,7 +151,7 @@ def join_products_restart(spark: SparkSession, tables_dir: str, batches: int = D
     return spark.read.parquet(out)
 
 
-def _enriched_records_replay(spark: SparkSession, tables_dir: str, batches: int, purpose: str):
+def _enriched_records_replay(spark: SparkSession, tables_dir: str, batches: Batches, purpose: str):
     replay = _raw_replay(spark, tables_dir, [S.ENRICHED_SPEC.topic], "arrivalUs", batches, purpose)
     # End of input: one valid record dated after every window.
     end = end_of_input(S.decode_topic(replay.source, S.ENRICHED_SPEC).agg(F.max("orderTs")).first()[0])
@@ -164,7 +165,7 @@ def _enriched_records_replay(spark: SparkSession, tables_dir: str, batches: int,
     return replay, marker
 
 
-def aggregate_orders_restart(spark: SparkSession, tables_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def aggregate_orders_restart(spark: SparkSession, tables_dir: str, batches: Batches = DEFAULT_BATCHES) -> DataFrame:
     """The aggregate job as restartable streams: running totals and a late report from one source."""
     replay, marker = _enriched_records_replay(spark, tables_dir, batches, "aggregate-restart")
     totals_out, late_out = f"{replay.folder}/totals", f"{replay.folder}/late"
@@ -181,7 +182,7 @@ def aggregate_orders_restart(spark: SparkSession, tables_dir: str, batches: int
     return spark.read.parquet(totals_out).select("productId", "windowEnd", "productName", "orderCount", "orderValue")
 
 
-def top_products_restart(spark: SparkSession, tables_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def top_products_restart(spark: SparkSession, tables_dir: str, batches: Batches = DEFAULT_BATCHES) -> DataFrame:
     """The top-products job as a restartable stream: each window reported once, after it closes."""
     replay, marker = _enriched_records_replay(spark, tables_dir, batches, "top-restart")
     out = f"{replay.folder}/out"

@@ -1,7 +1,7 @@
 """Streaming queries replayed over the stored tables.
 
 Each query feeds its input table to a Structured Streaming query in micro-batches
-cut at equal-width ranges of ``seq`` (``DEFAULT_BATCHES`` of them unless given),
+cut at ranges of ``seq`` (``batches``: how many of equal width, or the first ``seq`` of each),
 stops and restarts the query from its checkpoint between batches, closes the
 last windows with an end-of-input marker, and returns what the query's sink
 committed, read back as a table.
@@ -20,7 +20,7 @@ from orderlog.operators.enrich import valid_order_rows, valid_version_rows
 from orderlog.sources import tables as T
 from orderlog.session import stateful_queries
 from orderlog.streaming import stateful as ST
-from orderlog.streaming.replay import Replay, end_of_input, equal_boundaries, position_range
+from orderlog.streaming.replay import Batches, Replay, end_of_input, range_starts
 from orderlog.streaming.sinks import late_report_batches, per_batch_output
 from orderlog.streaming.windows import stream_window_stats
 
@@ -28,11 +28,10 @@ DEFAULT_BATCHES = 4
 SLIDE_MS = 30_000
 
 
-def _enriched_replay(spark: SparkSession, tables_dir: str, batches: int, purpose: str) -> tuple[Replay, DataFrame]:
+def _enriched_replay(spark: SparkSession, tables_dir: str, batches: Batches, purpose: str) -> tuple[Replay, DataFrame]:
     source = T.enriched_orders(spark, tables_dir)
-    low, high = position_range(source, "seq")
-    replay = Replay(spark, source, "seq", equal_boundaries(low, high, batches), purpose)
-    latest = source.agg(F.max("orderTs")).first()[0]
+    replay = Replay(spark, source, "seq", range_starts(source, "seq", batches), purpose)
+    high, latest = source.agg(F.max("seq"), F.max("orderTs")).first()
     marker = spark.createDataFrame(
         [(high + 1, None, "", None, Decimal(0), end_of_input(latest), None)], source.schema)
     return replay, marker
@@ -45,7 +44,7 @@ def _append_to(path: str):
     return start
 
 
-def stream_tumbling_stats(spark: SparkSession, tables_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def stream_tumbling_stats(spark: SparkSession, tables_dir: str, batches: Batches = DEFAULT_BATCHES) -> DataFrame:
     """One-minute tumbling statistics of the enriched-order stream, each window emitted once when closed."""
     replay, marker = _enriched_replay(spark, tables_dir, batches, "stream-tumbling")
     out = f"{replay.folder}/out"
@@ -58,7 +57,7 @@ def stream_tumbling_stats(spark: SparkSession, tables_dir: str, batches: int = D
                                           "orderCount", "orderValue")
 
 
-def stream_sliding_stats(spark: SparkSession, tables_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def stream_sliding_stats(spark: SparkSession, tables_dir: str, batches: Batches = DEFAULT_BATCHES) -> DataFrame:
     """Sliding one-minute statistics (thirty-second slide) of the enriched-order stream."""
     replay, marker = _enriched_replay(spark, tables_dir, batches, "stream-sliding")
     out = f"{replay.folder}/out"
@@ -70,7 +69,7 @@ def stream_sliding_stats(spark: SparkSession, tables_dir: str, batches: int = DE
     return spark.read.parquet(out).select("productId", "windowStart", "windowEnd", "orderCount", "orderValue")
 
 
-def stream_running_totals(spark: SparkSession, tables_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def stream_running_totals(spark: SparkSession, tables_dir: str, batches: Batches = DEFAULT_BATCHES) -> DataFrame:
     """Lifetime totals per product emitted as each of its one-minute windows closes in the stream."""
     replay, marker = _enriched_replay(spark, tables_dir, batches, "stream-running-totals")
     out = f"{replay.folder}/out"
@@ -84,7 +83,7 @@ def stream_running_totals(spark: SparkSession, tables_dir: str, batches: int = D
     return spark.read.parquet(out).select("productId", "windowEnd", "productName", "orderCount", "orderValue")
 
 
-def stream_late_orders(spark: SparkSession, tables_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def stream_late_orders(spark: SparkSession, tables_dir: str, batches: Batches = DEFAULT_BATCHES) -> DataFrame:
     """Late rows of the enriched-order stream, judged against the watermark of earlier batches."""
     replay, _ = _enriched_replay(spark, tables_dir, batches, "stream-late")
     out = f"{replay.folder}/late"
@@ -98,7 +97,7 @@ def stream_late_orders(spark: SparkSession, tables_dir: str, batches: int = DEFA
                                           "productTs", "watermark")
 
 
-def _stream_top(spark: SparkSession, tables_dir: str, batches: int, n: int, report: bool) -> DataFrame:
+def _stream_top(spark: SparkSession, tables_dir: str, batches: Batches, n: int, report: bool) -> DataFrame:
     replay, marker = _enriched_replay(spark, tables_dir, batches, "stream-top")
     out = f"{replay.folder}/out"
 
@@ -116,14 +115,14 @@ def _stream_top(spark: SparkSession, tables_dir: str, batches: int, n: int, repo
     return spark.read.parquet(out)
 
 
-def stream_top_products(spark: SparkSession, tables_dir: str, batches: int = DEFAULT_BATCHES,
+def stream_top_products(spark: SparkSession, tables_dir: str, batches: Batches = DEFAULT_BATCHES,
                         n: int = 3) -> DataFrame:
     """Top-n products of each closed sliding window of the stream, each window ranked once."""
     return _stream_top(spark, tables_dir, batches, n, report=False).select(
         "windowEnd", "rank", "productId", "orderCount", "orderValue")
 
 
-def stream_top_report(spark: SparkSession, tables_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def stream_top_report(spark: SparkSession, tables_dir: str, batches: Batches = DEFAULT_BATCHES) -> DataFrame:
     """Text report of each closed sliding window's top three products."""
     return _stream_top(spark, tables_dir, batches, 3, report=True).select("windowEnd", "report")
 
@@ -138,11 +137,10 @@ def _order_log(spark: SparkSession, tables_dir: str) -> DataFrame:
         "kind", "seq", "productId", "orderId", "orderValue", "orderTs", "productName", "productTs")
 
 
-def run_stream_enrichment(spark: SparkSession, tables_dir: str, batches: int = DEFAULT_BATCHES) -> tuple[str, str]:
+def run_stream_enrichment(spark: SparkSession, tables_dir: str, batches: Batches = DEFAULT_BATCHES) -> tuple[str, str]:
     """Run the stateful enrichment over the replayed log; returns (output folder, checkpoint folder)."""
     log = _order_log(spark, tables_dir)
-    low, high = position_range(log, "seq")
-    replay = Replay(spark, log, "seq", equal_boundaries(low, high, batches), "stream-enrich")
+    replay = Replay(spark, log, "seq", range_starts(log, "seq", batches), "stream-enrich")
     out = f"{replay.folder}/out"
 
     def start(stream_df: DataFrame, checkpoint: str):
@@ -155,14 +153,14 @@ def run_stream_enrichment(spark: SparkSession, tables_dir: str, batches: int = D
     return out, replay.checkpoint
 
 
-def stream_enrich_orders(spark: SparkSession, tables_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def stream_enrich_orders(spark: SparkSession, tables_dir: str, batches: Batches = DEFAULT_BATCHES) -> DataFrame:
     """Orders enriched by the stateful streaming join, each emitted once when released."""
     out, _ = run_stream_enrichment(spark, tables_dir, batches)
     return spark.read.parquet(out).select("seq", "orderId", "productId", "productName", "orderValue", "orderTs",
                                           "productTs")
 
 
-def stream_pending_orders(spark: SparkSession, tables_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def stream_pending_orders(spark: SparkSession, tables_dir: str, batches: Batches = DEFAULT_BATCHES) -> DataFrame:
     """Orders still waiting in the streaming join's state, read back from the state store."""
     _, checkpoint = run_stream_enrichment(spark, tables_dir, batches)
     with stateful_queries(spark):

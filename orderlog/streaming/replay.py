@@ -27,6 +27,9 @@ from orderlog.session import new_run_folder, stateful_queries
 END_OF_INPUT_MS = 4_102_444_800_000
 DAY_MS = 86_400_000
 
+# Micro-batches of a replay: how many of equal width, or the first position of each.
+Batches = int | Sequence[int]
+
 
 def end_of_input(latest: int | None) -> int:
     """Event time of a marker that closes every window of an input whose highest event time is ``latest``."""
@@ -51,6 +54,13 @@ def equal_boundaries(low: int, high: int, batches: int) -> list[int]:
     return [low + -(-i * span // batches) for i in range(batches)]
 
 
+def range_starts(df: DataFrame, position: str, batches: Batches) -> list[int]:
+    """First positions of the micro-batches: ``batches`` equal-width ranges, or the positions given."""
+    if isinstance(batches, int):
+        return equal_boundaries(*position_range(df, position), batches)
+    return sorted(set(batches))
+
+
 @dataclass
 class Replay:
     """Feeds ranges ``[boundaries[i], boundaries[i + 1])`` of ``source`` to a streaming query."""

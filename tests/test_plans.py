@@ -1,6 +1,7 @@
 """Plan shape: no Python in table queries, no cartesian products, scans prune columns."""
 
 import os
+import re
 
 import pytest
 
@@ -27,12 +28,10 @@ def test_scan_reads_only_needed_columns(spark, small_tables):
 
 
 def test_facts_window_is_partitioned(spark, small_tables):
-    """Only the small bucket table is windowed without a partition key; the facts are windowed per bucket."""
+    """Only the small table of blocks is windowed without a partition key; the facts are windowed per bucket."""
     plan = plan_text(log_queries.late_orders(spark, small_tables))
     windows = [line for line in plan.splitlines() if line.strip(" :+-").startswith("Window ")]
     assert windows
     for line in windows:
-        if ", [], [" in line:
-            assert "_scan_bucket_max" in line, line
-        else:
-            assert "_scan_bucket" in line, line
+        if "max(_scan_block_max#" not in line:
+            assert re.search(r"windowspecdefinition\(_scan_(bucket|block)#\d+L, ", line), line
