@@ -122,6 +122,13 @@ def top_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.top_report(R.top_products(stats, 3))
 
 
+def periodic_marked_records(raw: DataFrame, interval_ms: int = L.PERIODIC_INTERVAL_MS) -> DataFrame:
+    """Valid enriched-order records with the periodically emitted watermark in force at their arrival."""
+    records = S.decode_enriched(raw).withColumn("arrivalUs", F.unix_micros("record_ts"))
+    partitions = sorted(r[0] for r in records.select("src_partition").distinct().collect())
+    return L.periodic_watermark(records, partitions, interval_ms)
+
+
 def periodic_watermark_late_report(spark: SparkSession, tables_dir: str,
                                    interval_ms: int = L.PERIODIC_INTERVAL_MS) -> DataFrame:
     """The live late report as a periodically emitted watermark would produce it.
@@ -132,10 +139,7 @@ def periodic_watermark_late_report(spark: SparkSession, tables_dir: str,
     arrival.  Unlike the strict form (``late_orders``), results depend on how
     records spread over partitions and on their arrival times.
     """
-    records = S.decode_enriched(T.topic_messages(spark, tables_dir)).withColumn(
-        "arrivalUs", F.unix_micros("record_ts"))
-    partitions = sorted(r[0] for r in records.select("src_partition").distinct().collect())
-    marked = L.periodic_watermark(records, partitions, interval_ms)
+    marked = periodic_marked_records(T.topic_messages(spark, tables_dir), interval_ms)
     return (marked.where(F.col("orderTs") < F.col("watermark"))
             .select("src_partition", "src_offset", "record_ts", *ENRICHED_FIELDS, "watermark"))
 
@@ -223,13 +227,15 @@ SELECT productId, arg_min_null(productName, (-productTs, t, src_partition, src_o
 FROM v GROUP BY productId
 """
 
-JOIN_PRODUCTS_JOB_SQL = ("WITH " + _checked_sql(S.ORDERS_SPEC).replace("\nd AS", "\nod AS").replace(
+ORDERS_AND_VERSIONS_SQL = ("WITH " + _checked_sql(S.ORDERS_SPEC).replace("\nd AS", "\nod AS").replace(
     "FROM d)", "FROM od)").replace("\np AS", "\nop AS").replace("FROM p)", "FROM op)").replace("\nc AS", "\noc AS")
     + "," + _checked_sql(S.PRODUCTS_SPEC) + """,
 o AS (SELECT src_partition, src_offset, epoch_us(record_ts) AS t, 1 AS side, """ + _typed_sql(S.ORDERS_SPEC) + """
       FROM oc WHERE reason IS NULL),
 v AS (SELECT src_partition, src_offset, epoch_us(record_ts) AS t, 0 AS side, """ + _typed_sql(S.PRODUCTS_SPEC) + """
-      FROM c WHERE reason IS NULL),
+      FROM c WHERE reason IS NULL)""")
+
+JOIN_PRODUCTS_JOB_SQL = ORDERS_AND_VERSIONS_SQL + """,
 log AS (
   SELECT productId, t, side, src_partition, src_offset, NULL::BIGINT AS productTs FROM o
   UNION ALL SELECT productId, t, side, src_partition, src_offset, productTs FROM v),
@@ -249,7 +255,7 @@ SELECT t.src_partition, t.src_offset,
        json_object('orderId', t.orderId, 'productId', t.productId, 'productName', v.productName,
                    'orderValue', t.orderValue, 'orderTs', t.orderTs, 'productTs', v.productTs)::VARCHAR AS value
 FROM taken t JOIN v ON v.src_partition = t.tp AND v.src_offset = t.tof
-""")
+"""
 
 _MARKED_RECORDS_SQL = "WITH " + _checked_sql(S.ENRICHED_SPEC) + """,
 e AS (SELECT src_partition, src_offset, record_ts, epoch_us(record_ts) AS t, """ + _typed_sql(S.ENRICHED_SPEC) + """
@@ -289,7 +295,7 @@ SELECT windowEnd,
 FROM top GROUP BY windowEnd
 """
 
-PERIODIC_WATERMARK_LATE_REPORT_SQL = "WITH " + _checked_sql(S.ENRICHED_SPEC) + """,
+PERIODIC_WATERMARKS_SQL = "WITH " + _checked_sql(S.ENRICHED_SPEC) + """,
 e AS (SELECT src_partition, src_offset, record_ts, floor(epoch_us(record_ts) / 200000)::BIGINT AS tick, """ + \
     _typed_sql(S.ENRICHED_SPEC) + """ FROM c WHERE reason IS NULL),
 pt AS (SELECT src_partition AS p, tick, max(orderTs) AS m FROM e GROUP BY ALL),
@@ -297,7 +303,9 @@ parts AS (SELECT DISTINCT src_partition AS p FROM e),
 ticks AS (SELECT DISTINCT tick FROM e),
 grid AS (SELECT parts.p, ticks.tick FROM parts CROSS JOIN ticks),
 mp AS (SELECT g.p, g.tick, (SELECT max(m) FROM pt WHERE pt.p = g.p AND pt.tick < g.tick) AS m FROM grid g),
-w AS (SELECT tick, CASE WHEN count(m) = count(*) THEN min(m) - 1 END AS watermark FROM mp GROUP BY tick)
+w AS (SELECT tick, CASE WHEN count(m) = count(*) THEN min(m) - 1 END AS watermark FROM mp GROUP BY tick)"""
+
+PERIODIC_WATERMARK_LATE_REPORT_SQL = PERIODIC_WATERMARKS_SQL + """
 SELECT src_partition, src_offset, record_ts, orderId, productId, productName, orderValue, orderTs, productTs,
        watermark
 FROM e JOIN w USING (tick) WHERE orderTs < watermark

@@ -177,12 +177,16 @@ def decode_enriched(raw: DataFrame, strict: bool = False) -> DataFrame:
         "src_partition", "src_offset", "record_ts", *ENRICHED_FIELDS)
 
 
-def quarantine(raw: DataFrame, deduplicate: bool = True) -> DataFrame:
-    """Every distinct invalid record of the known topics, with the reason it was rejected."""
-    records = distinct_records(raw) if deduplicate else raw
+def record_reasons(records: DataFrame) -> DataFrame:
+    """Records of the known topics with the ``reason`` they are rejected for, null for valid ones."""
     parsed = parse_values(records.where(F.col("topic").isin(*SPECS)))
     reason = F.lit(None).cast("string")
     for topic, spec in SPECS.items():
         reason = F.when(F.col("topic") == topic, rejection_reason(spec)).otherwise(reason)
-    checked = _once(parsed, ["topic", "src_partition", "src_offset", "value"], [reason.alias("reason")])
-    return checked.where(F.col("reason").isNotNull())
+    return _once(parsed, records.columns, [reason.alias("reason")])
+
+
+def quarantine(raw: DataFrame, deduplicate: bool = True) -> DataFrame:
+    """Every distinct invalid record of the known topics, with the reason it was rejected."""
+    records = distinct_records(raw) if deduplicate else raw
+    return record_reasons(records.select(*IDENTITY, "value")).where(F.col("reason").isNotNull())
