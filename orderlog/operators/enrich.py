@@ -133,32 +133,42 @@ def enrich_orders_ordered(orders: DataFrame, versions: DataFrame, width: int | N
                        emit.alias("emitSeq"))
 
 
-def released_orders(orders: DataFrame, versions: DataFrame) -> DataFrame:
-    """Orders that enrichment emits, with ``emitSeq`` and ``maxSeen``, without the version they take.
+def emitted_as(order: Sequence[str]) -> list[str]:
+    """Names of the columns that hold an emission position: ``emitSeq`` for ``seq``."""
+    return [f"emit{c[0].upper()}{c[1:]}" for c in order]
 
-    ``maxSeen`` is the highest ``orderTs`` emitted earlier, in the order
-    ``(emitSeq, seq)``.  All orders waiting for one product share an ``emitSeq``, so
-    they enter the scan of the whole log as one row with their highest event time,
-    and are scanned by ``seq`` among themselves.
+
+def released_orders(orders: DataFrame, versions: DataFrame, order: Sequence[str] = ("seq",),
+                    width: int | None = None) -> DataFrame:
+    """Orders that enrichment emits, with their emission position and ``maxSeen``, without the version they take.
+
+    An order is emitted at its own position or, if it had to wait, at that of its
+    product's first version.  ``maxSeen`` is the highest ``orderTs`` emitted earlier;
+    orders emitted together leave in arrival order.  All orders waiting for one
+    product share a position, so they enter the scan of the whole log as one row
+    with their highest event time, and are scanned by arrival among themselves.
     """
-    firsts = valid_version_rows(versions).groupBy("productId").agg(F.min("seq").alias("_first_seq"))
-    emitted = valid_order_rows(orders).join(firsts, "productId").withColumn(
-        "emitSeq", F.greatest("seq", "_first_seq"))
-    waited = F.col("seq") < F.col("_first_seq")
-    on_arrival = emitted.where(~waited).drop("_first_seq")
-    waiting = emitted.where(waited).drop("_first_seq")
-
-    groups = waiting.groupBy("productId", "emitSeq").agg(F.max("orderTs").alias("orderTs"))
+    order, emit = list(order), emitted_as(order)
+    own = F.struct(*order)
+    firsts = valid_version_rows(versions).groupBy("productId").agg(F.min(own).alias("_first"))
+    emitted = valid_order_rows(orders).join(firsts, "productId").withColumn("_emit", F.greatest(own, "_first"))
+    emitted = emitted.select("*", *[F.col("_emit")[c].alias(e) for c, e in zip(order, emit)])
+    waited = own < F.col("_first")
+    on_arrival = emitted.where(~waited).drop("_first", "_emit")
+    waiting = emitted.where(waited).drop("_first", "_emit")
+
+    groups = waiting.groupBy("productId", *emit).agg(F.max("orderTs").alias("orderTs"))
     log = on_arrival.unionByName(groups, allowMissingColumns=True)
-    seen = max_before(log, F.col("orderTs"), ["emitSeq"], out="maxSeen")
-    before_group = seen.where(F.col("seq").isNull()).select("productId", F.col("maxSeen").alias("_before_group"))
-    inside = max_before(waiting, F.col("orderTs"), ["seq"], ["productId"], out="_inside",
+    seen = max_before(log, F.col("orderTs"), emit, width=width, out="maxSeen")
+    is_group = F.col(order[0]).isNull()
+    before_group = seen.where(is_group).select("productId", F.col("maxSeen").alias("_before_group"))
+    inside = max_before(waiting, F.col("orderTs"), order, ["productId"], width=width, out="_inside",
                         attach=lambda buckets: buckets.join(before_group, "productId"))
     released = inside.withColumn("maxSeen", F.greatest("_before_group", "_inside"))
-    return seen.where(F.col("seq").isNotNull()).unionByName(released.drop("_before_group", "_inside"))
+    return seen.where(~is_group).unionByName(released.drop("_before_group", "_inside"))
 
 
-def pending_orders(orders: DataFrame, versions: DataFrame, width: int | None = None) -> DataFrame:
+def pending_orders(orders: DataFrame, versions: DataFrame, keys: Sequence[str] = ("seq",)) -> DataFrame:
     """Valid orders whose exact product id never gets a valid version.
 
     Any arriving version would have released them, so this is an anti join on the
@@ -166,7 +176,7 @@ def pending_orders(orders: DataFrame, versions: DataFrame, width: int | None = N
     """
     ids = valid_version_rows(versions).select("productId").distinct()
     return (valid_order_rows(orders).join(ids, "productId", "left_anti")
-            .select("seq", "orderId", "productId", "orderValue", "orderTs"))
+            .select(*keys, "orderId", "productId", "orderValue", "orderTs"))
 
 
 def waited_orders(orders: DataFrame, versions: DataFrame, width: int | None = None) -> DataFrame:

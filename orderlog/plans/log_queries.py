@@ -236,14 +236,6 @@ SELECT windowEnd, rank::INTEGER AS rank, productId, orderCount, orderValue FROM
 ENRICH_THEN_TOP_PRODUCTS_SQL = _EMITTED_SQL + _SLIDING_TOP_SQL
 
 
-def end_to_end_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running totals after enrichment, as the enrichment and aggregate jobs connect."""
-    scanned = E.scan_log(_emitted(spark, tables_dir), T.product_changes(spark, tables_dir),
-                         order_columns=("orderValue", "orderTs", "emitSeq", "maxSeen"))
-    stats = W.window_stats(E.enriched_rows(scanned), L.MINUTE_MS, order=("emitSeq", "seq"))
-    return W.running_totals(stats)
-
-
 _TUMBLING_TOTALS_SQL = """,
 counted AS (
   SELECT *, orderTs - ((orderTs % 60000) + 60000) % 60000 + 60000 AS windowEnd FROM marked),
@@ -259,9 +251,6 @@ SELECT productId, windowEnd,
 FROM stats
 """
 
-END_TO_END_ORDERS_SQL = _EMITTED_SQL + _TUMBLING_TOTALS_SQL.replace("{ORDER}", "(emitSeq, seq)")
-
-
 # ---------------------------------------------------------------- lateness
 
 def _marked(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -516,7 +505,6 @@ ORACLE_SQL = {
     "enrichment_reconciliation": ENRICHMENT_RECONCILIATION_SQL,
     "enrich_then_late_orders": ENRICH_THEN_LATE_ORDERS_SQL,
     "enrich_then_top_products": ENRICH_THEN_TOP_PRODUCTS_SQL,
-    "end_to_end_orders": END_TO_END_ORDERS_SQL,
     "watermark_trace": WATERMARK_TRACE_SQL,
     "late_orders": LATE_ORDERS_SQL,
     "on_time_orders": ON_TIME_ORDERS_SQL,

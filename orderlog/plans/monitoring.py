@@ -20,7 +20,7 @@ from orderlog.plans.log_queries import _HELD_SQL, _MARKED_SQL, _VERSION_HELD_SQL
 from orderlog.plans.topic_jobs import (ORDERS_AND_VERSIONS_SQL, PERIODIC_WATERMARKS_SQL, QUARANTINE_BAD_MESSAGES_SQL,
                                        periodic_marked_records)
 from orderlog.schemas import MONEY_SUM
-from orderlog.session import new_run_folder
+from orderlog.session import checkpoint_root, new_run_folder
 from orderlog.sources import tables as T
 from orderlog.sources import topics as S
 from orderlog.sources.versioned import VersionedTable
@@ -93,10 +93,10 @@ STATS_SCHEMA = StructType([
     StructField("orderValue", MONEY_SUM)])
 
 
-def restate_window_stats(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def restate_window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Corrections of the one-minute statistics for orders that arrived after their window had closed.
 
-    The stored table under ``root`` gets two versions: the statistics as they were
+    The stored table of this run gets two versions: the statistics as they were
     emitted live, and those with every order counted.  Returned are the
     statistics that differ.
     """
@@ -107,8 +107,8 @@ def restate_window_stats(spark: SparkSession, tables_dir: str, root: str | None
         _count_if(is_open).alias("liveCount"),
         F.coalesce(F.sum(F.when(is_open, F.col("orderValue"))), F.lit(0)).cast(MONEY_SUM).alias("liveValue"),
         F.count("*").alias("restatedCount"), F.sum("orderValue").cast(MONEY_SUM).alias("restatedValue"))
-    folder = root or new_run_folder(spark, "restated-windows")
-    windows.write.mode("overwrite").parquet(f"{folder}/windows")
+    folder = new_run_folder(spark, "restated-windows")
+    windows.write.parquet(f"{folder}/windows")
     windows = spark.read.parquet(f"{folder}/windows")
     stats = VersionedTable(spark, f"{folder}/stats", STATS_SCHEMA)
     window = ["productId", "windowStart", "windowEnd"]
@@ -131,9 +131,10 @@ FROM w GROUP BY productId, windowStart, windowEnd HAVING bool_or(dropped)
 
 def late_lag_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic partition, the records late under the periodic watermark and how far behind it they were."""
+    checkpoint_root(spark)
     marked = periodic_marked_records(T.topic_messages(spark, tables_dir)).select(
         "src_partition", F.when(F.col("orderTs") < F.col("watermark"),
-                                F.col("watermark") - F.col("orderTs")).alias("lag"))
+                                F.col("watermark") - F.col("orderTs")).alias("lag")).checkpoint()
     totals = marked.groupBy("src_partition").agg(
         F.count("*").alias("records"), F.count("lag").alias("lateRecords"), F.max("lag").alias("maxLagMs"))
     lags = percentiles(marked.where(F.col("lag").isNotNull()), "src_partition", "lag",

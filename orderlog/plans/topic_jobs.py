@@ -20,6 +20,7 @@ from orderlog.sources import tables as T
 from orderlog.sources import topics as S
 from orderlog.sources.encode import json_value
 from orderlog.schemas import ENRICHED_FIELDS
+from orderlog.session import new_run_folder
 
 SLIDE_MS = 30_000
 
@@ -86,19 +87,34 @@ def enriched_records(raw: DataFrame) -> DataFrame:
     return E.enriched_rows(scanned).select("src_partition", "src_offset", *ENRICHED_FIELDS)
 
 
-def join_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The enrichment job: enriched order records as JSON for the orders-with-products topic."""
-    enriched = enriched_records(T.topic_messages(spark, tables_dir))
+def published(enriched: DataFrame) -> DataFrame:
+    """Enriched order records as JSON for the orders-with-products topic."""
     return enriched.select("src_partition", "src_offset", json_value(ENRICHED_FIELDS).alias("value"))
 
 
+def join_products_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The enrichment job: writes the enriched orders as JSON and the quarantine, and returns the former.
+
+    Outputs go to new folders under ``out_dir``, by default a folder of this run.
+    """
+    raw = T.topic_messages(spark, tables_dir)
+    folder = out_dir or new_run_folder(spark, "join-products")
+    inputs = raw.where(F.col("topic").isin(S.ORDERS_SPEC.topic, S.PRODUCTS_SPEC.topic))
+    S.quarantine(inputs).write.parquet(f"{folder}/quarantine")
+    published(enriched_records(raw)).write.parquet(f"{folder}/{S.ENRICHED_SPEC.topic}")
+    return spark.read.parquet(f"{folder}/{S.ENRICHED_SPEC.topic}")
+
+
 # ---------------------------------------------------------------- aggregate and top jobs
 
 def marked_enriched_records(raw: DataFrame) -> DataFrame:
     """Valid enriched-order records with the watermark in force at their arrival."""
-    records = S.decode_enriched(raw).withColumn("arrivalUs", F.unix_micros("record_ts"))
-    return L.with_watermark(records, order=("arrivalUs", "src_partition", "src_offset"),
-                            width=arrival_width(raw))
+    return _marked(S.decode_enriched(raw), arrival_width(raw))
+
+
+def _marked(records: DataFrame, width: int) -> DataFrame:
+    return L.with_watermark(records.withColumn("arrivalUs", F.unix_micros("record_ts")),
+                            order=("arrivalUs", "src_partition", "src_offset"), width=width)
 
 
 def aggregate_running_totals(marked: DataFrame) -> DataFrame:
@@ -110,16 +126,36 @@ def aggregate_late_report(marked: DataFrame) -> DataFrame:
     return L.late_orders(marked).select("src_partition", "src_offset", "record_ts", *ENRICHED_FIELDS, "watermark")
 
 
-def aggregate_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The aggregate job's running totals per product after each one-minute window."""
-    return aggregate_running_totals(marked_enriched_records(T.topic_messages(spark, tables_dir)))
+def aggregate_orders_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The aggregate job: writes late report, quarantine and running totals, and returns the totals.
 
+    All three come from one read: the checked records are checkpointed, so nothing
+    is decoded again.  Outputs go to new folders under ``out_dir``, by default a
+    folder of this run.
+    """
+    folder = out_dir or new_run_folder(spark, "aggregate-orders")
+    raw = T.topic_messages(spark, tables_dir)
+    checked = S.check_topic(S.distinct_records(raw), S.ENRICHED_SPEC).checkpoint()
+    rejected = F.col("reason").isNotNull()
+    checked.where(rejected).select(*S.IDENTITY, "value", "reason").write.parquet(f"{folder}/quarantine")
+    marked = _marked(checked.where(~rejected), arrival_width(checked))
+    aggregate_late_report(marked).write.parquet(f"{folder}/late_orders")
+    aggregate_running_totals(marked).write.parquet(f"{folder}/running_totals")
+    return spark.read.parquet(f"{folder}/running_totals")
 
-def top_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The top-products job: a text report of the top three products per sliding window."""
-    marked = marked_enriched_records(T.topic_messages(spark, tables_dir))
-    stats = W.window_stats(marked, L.MINUTE_MS, SLIDE_MS, with_name=False)
-    return R.top_report(R.top_products(stats, 3))
+
+def top_products_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The top-products job: writes a text report of the top three products per sliding window, and returns it.
+
+    The text goes to a new folder under ``out_dir``, by default a folder of this run.
+    """
+    folder = out_dir or new_run_folder(spark, "top-products")
+    stats = W.window_stats(marked_enriched_records(T.topic_messages(spark, tables_dir)), L.MINUTE_MS, SLIDE_MS,
+                           with_name=False)
+    R.top_report(R.top_products(stats, 3)).write.parquet(f"{folder}/top_report")
+    reports = spark.read.parquet(f"{folder}/top_report")
+    reports.select("report").write.text(f"{folder}/text")
+    return reports
 
 
 def periodic_marked_records(raw: DataFrame, interval_ms: int = L.PERIODIC_INTERVAL_MS) -> DataFrame:
@@ -144,25 +180,6 @@ def periodic_watermark_late_report(spark: SparkSession, tables_dir: str,
             .select("src_partition", "src_offset", "record_ts", *ENRICHED_FIELDS, "watermark"))
 
 
-def run_aggregate_job(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write the late report and the running totals from one read of the input.
-
-    The watermarked records are checkpointed to the session's checkpoint folder,
-    which cuts the lineage and lets both outputs reuse one decoded input.
-    """
-    from orderlog.session import checkpoint_root
-
-    checkpoint_root(spark)
-    marked = marked_enriched_records(raw).checkpoint(eager=True)
-    paths = {"late_orders": f"{out_dir}/late_orders", "running_totals": f"{out_dir}/running_totals",
-             "quarantine": f"{out_dir}/quarantine"}
-    aggregate_late_report(marked).write.mode("overwrite").parquet(paths["late_orders"])
-    aggregate_running_totals(marked).write.mode("overwrite").parquet(paths["running_totals"])
-    S.quarantine(raw.where(F.col("topic") == S.ENRICHED_SPEC.topic)).write.mode("overwrite").parquet(
-        paths["quarantine"])
-    return paths
-
-
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 def _checked_sql(spec: S.TopicSpec) -> str:

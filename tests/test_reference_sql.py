@@ -4,11 +4,11 @@ import os
 
 import pytest
 
-from orderlog.plans import log_queries, topic_jobs
+from orderlog.plans import log_queries, monitoring, report_jobs, topic_jobs
 from orderlog.plans.compare import diff
 
-CASES = [(name, log_queries, sql) for name, sql in log_queries.ORACLE_SQL.items()]
-CASES += [(name, topic_jobs, sql) for name, sql in topic_jobs.ORACLE_SQL.items()]
+CASES = [(name, module, sql) for module in (log_queries, topic_jobs, monitoring, report_jobs)
+         for name, sql in module.ORACLE_SQL.items()]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
