@@ -89,6 +89,14 @@ def sliding_stats_stream(enriched: DataFrame) -> DataFrame:
     return stream_window_stats(enriched, slide=SLIDE_MS, with_name=False)
 
 
+def quarantine_query(raw: DataFrame, folder: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Write the invalid records that the jobs leave out, with their reasons, to ``folder``."""
+    rejected = S.quarantine(raw, deduplicate=False)
+    return _started(rejected.writeStream.format("parquet").option("path", folder)
+                    .option("checkpointLocation", f"{checkpoint}/quarantine").outputMode("append"),
+                    "quarantine", available_now)
+
+
 def _started(writer, name: str, available_now: bool) -> StreamingQuery:
     """Start a query that runs until stopped, or with ``available_now`` until the input is worked off."""
     if available_now:
@@ -114,17 +122,20 @@ def orders_generator_job(spark: SparkSession, checkpoint: str, transport: str =
 
 def join_products_job(spark: SparkSession, checkpoint: str, transport: str = X.KAFKA, *,
                       source: str | None = None, target: str | None = None, bootstrap_servers: str | None = None,
-                      max_per_trigger: int | None = None, available_now: bool = False) -> list[StreamingQuery]:
+                      max_per_trigger: int | None = None, available_now: bool = False,
+                      quarantine: str | None = None) -> list[StreamingQuery]:
     """Enrich the orders topic with the products topic and publish to orders-with-products.
 
     Over folders the output is written exactly once; over Kafka at least once.
+    Invalid records of both topics go to the ``quarantine`` folder, if one is given.
     """
     raw = X.read_topic_stream(spark, [TOPIC_ORDERS, TOPIC_PRODUCTS], transport, folder=source,
                               bootstrap_servers=bootstrap_servers, max_per_trigger=max_per_trigger)
     enriched = enrichment_stream(raw)
     writer = X.topic_writer(enriched, TOPIC_ENRICHED, transport, checkpoint=checkpoint, folder=target,
                             bootstrap_servers=bootstrap_servers, position="src_offset", partition="src_partition")
-    return [_started(writer, "join-products", available_now)]
+    queries = [_started(writer, "join-products", available_now)]
+    return queries + ([quarantine_query(raw, quarantine, checkpoint, available_now)] if quarantine else [])
 
 
 def aggregate_orders_job(spark: SparkSession, checkpoint: str, transport: str = X.KAFKA, *,
@@ -190,14 +201,21 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--bootstrap-servers", dest="bootstrap_servers")
     parser.add_argument("--input", help="landing folder read with --transport files")
     parser.add_argument("--output", help="landing or report folder written with --transport files")
+    parser.add_argument("--quarantine", help="folder for the invalid records that the join job leaves out")
+    parser.add_argument("--max-per-trigger", dest="max_per_trigger", type=int,
+                        help="records (Kafka) or files (folder) of one micro-batch")
     parser.add_argument("--rows-per-second", dest="rows_per_second", type=int, default=G.ORDERS_PER_SECOND)
     args = vars(parser.parse_args(argv))
     spark = build_session(app_name=f"orderlog-{args['job']}")
+    if args["quarantine"] and args["job"] != "join":
+        parser.error("--quarantine belongs to the join job")
     kwargs = {"transport": args["transport"], "target": args["output"], **_transport_options(args)}
     if args["job"] == "generate":
         kwargs["rows_per_second"] = args["rows_per_second"]
     else:
-        kwargs["source"] = args["input"]
+        kwargs |= {"source": args["input"], "max_per_trigger": args["max_per_trigger"]}
+    if args["quarantine"]:
+        kwargs["quarantine"] = args["quarantine"]
     JOBS[args["job"]](spark, args["checkpoint"], **kwargs)
     spark.streams.awaitAnyTermination()
 

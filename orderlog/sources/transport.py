@@ -22,6 +22,9 @@ from orderlog.schemas import RAW_RECORD
 
 KAFKA, FILES = "kafka", "files"
 
+# Records (Kafka) or files (folder) of one micro-batch, unless a job names its own bound.
+MAX_PER_TRIGGER = {KAFKA: 1_000_000, FILES: 100}
+
 
 def kafka_records(df: DataFrame) -> DataFrame:
     """Rename the Kafka source's columns to the raw record layout."""
@@ -35,6 +38,19 @@ def kafka_records(df: DataFrame) -> DataFrame:
     )
 
 
+def published_columns(records: DataFrame, position: str, partition: str | None = None) -> DataFrame:
+    """The Kafka sink's columns: ``value``, the ``key`` if there is one, and the record's source in the headers.
+
+    A record written twice carries the same ``position`` (and ``partition``) header
+    both times, by which consumers drop the repeat.
+    """
+    source = {"position": position} | ({"partition": partition} if partition else {})
+    headers = F.array(*[F.struct(F.lit(name).alias("key"), F.col(column).cast("string").cast("binary").alias("value"))
+                        for name, column in source.items()])
+    key = [F.col("key").cast("string").alias("key")] if "key" in records.columns else []
+    return records.select(*key, F.col("value").cast("string").alias("value"), headers.alias("headers"))
+
+
 def _kafka_reader(reader, topics: Sequence[str], bootstrap_servers: str, options: Mapping[str, str] | None):
     reader = (reader.format(KAFKA).option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", ",".join(topics)).option("startingOffsets", "earliest")
@@ -63,18 +79,17 @@ def read_topic_stream(spark: SparkSession, topics: Sequence[str], transport: str
                       options: Mapping[str, str] | None = None) -> DataFrame:
     """The topics as a live stream, resuming from the query's checkpoint or else the earliest record.
 
-    ``max_per_trigger`` bounds a micro-batch (offsets for Kafka, files for a
-    folder), so a backlog is worked off in batches of a size the executors hold.
+    ``max_per_trigger`` bounds a micro-batch (offsets for Kafka, files for a folder;
+    ``MAX_PER_TRIGGER`` unless given), so a backlog is worked off in batches of a
+    size the executors hold.
     """
+    max_per_trigger = max_per_trigger or MAX_PER_TRIGGER.get(transport)
     if transport == KAFKA:
         reader = _kafka_reader(spark.readStream, topics, _required(bootstrap_servers, "bootstrap_servers"), options)
-        if max_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
+        reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
         return kafka_records(reader.load())
     if transport == FILES:
-        reader = spark.readStream.schema(RAW_RECORD)
-        if max_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
+        reader = spark.readStream.schema(RAW_RECORD).option("maxFilesPerTrigger", str(max_per_trigger))
         return _landed(reader, _required(folder, "folder"), options).where(F.col("topic").isin(*topics))
     raise ValueError(f"unknown transport {transport!r}; use {KAFKA!r} or {FILES!r}")
 
@@ -92,7 +107,8 @@ def topic_writer(records: DataFrame, topic: str, transport: str = KAFKA, *, chec
     """A stream writer publishing ``records`` (a ``value`` column, optionally ``key``) to a topic.
 
     Kafka delivery is at least once: a batch replayed after a failure may be
-    written again, and Kafka assigns partitions and offsets.  A folder is
+    written again, and Kafka assigns partitions and offsets (see
+    ``published_columns`` for dropping repeats).  A folder is
     written exactly once: the file sink lists each committed batch in its own
     log, so a replayed batch replaces rather than repeats, and readers of the
     folder see only committed batches.  Landed records take their offset from
@@ -102,10 +118,7 @@ def topic_writer(records: DataFrame, topic: str, transport: str = KAFKA, *, chec
     if transport == KAFKA:
         if exactly_once:
             raise ValueError("Spark's Kafka sink delivers at least once; publish exactly once to a folder")
-        columns = [F.col("value").cast("string").alias("value")]
-        if "key" in records.columns:
-            columns.insert(0, F.col("key").cast("string").alias("key"))
-        writer = (records.select(*columns).writeStream.format(KAFKA)
+        writer = (published_columns(records, position, partition).writeStream.format(KAFKA)
                   .option("kafka.bootstrap.servers", _required(bootstrap_servers, "bootstrap_servers"))
                   .option("topic", topic))
     elif transport == FILES:

@@ -21,6 +21,15 @@ def test_no_python_or_cartesian(spark, small_tables, name, module):
         assert forbidden not in plan, forbidden
 
 
+def test_topic_job_plans_stay_native(spark, small_tables):
+    raw = topic_jobs.T.topic_messages(spark, small_tables)
+    marked = topic_jobs.marked_enriched_records(raw)
+    for df in (topic_jobs.enriched_records(raw), topic_jobs.aggregate_running_totals(marked)):
+        plan = plan_text(df)
+        for forbidden in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+            assert forbidden not in plan, forbidden
+
+
 def test_scan_reads_only_needed_columns(spark, small_tables):
     df = log_queries.late_rate_by_product(spark, small_tables)
     plan = df._jdf.queryExecution().executedPlan().toString()
