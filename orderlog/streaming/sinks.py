@@ -22,23 +22,24 @@ def per_batch_output(folder: str, transform: Callable[[DataFrame], DataFrame]) -
 def late_report_batches(spark: SparkSession, folder: str) -> Callable[[DataFrame, int], None]:
     """Late report with a watermark that advances between micro-batches.
 
-    M for batch k is the highest valid event time of batches before k, kept as one
-    row per batch under ``folder/_batch_max``; rows of batch k with
-    ``orderTs < M - 1`` go to ``folder/batch_id=<k>``.
+    M for batch k is the highest valid event time of all batches before k.  Each batch
+    stores it, its own rows included, under ``folder/_batch_max``, so the next batch
+    reads one row; rows of batch k with ``orderTs < M - 1`` go to ``folder/batch_id=<k>``.
     """
     maxima = f"{folder}/_batch_max"
 
-    def previous_max(batch_id: int):
-        earlier = read_if_present(spark, maxima)
-        return earlier and earlier.where(F.col("batch_id") < batch_id).agg(F.max("maxTs")).first()[0]
-
     def write(batch_df: DataFrame, batch_id: int) -> None:
-        valid = valid_orders(batch_df)
-        seen = previous_max(batch_id)
-        if seen is not None:
-            late = valid.where(F.col("orderTs") < F.lit(seen - 1)).withColumn("watermark", F.lit(seen - 1))
-        else:
-            late = valid.limit(0).withColumn("watermark", F.lit(None).cast("bigint"))
-        late.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
-        valid.agg(F.max("orderTs").alias("maxTs")).write.mode("overwrite").parquet(f"{maxima}/batch_id={batch_id}")
+        before = read_if_present(spark, f"{maxima}/batch_id={batch_id - 1}")
+        if before is None and batch_id > 0:
+            raise RuntimeError(f"no event-time maximum stored for batch {batch_id - 1} under {maxima}")
+        seen = before.first()["maxTs"] if before is not None else None
+        valid = valid_orders(batch_df).persist()
+        try:
+            watermark = F.lit(None if seen is None else seen - 1).cast("bigint")
+            late = valid.where(F.col("orderTs") < watermark).withColumn("watermark", watermark)
+            late.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+            highest = F.greatest(F.max("orderTs"), F.lit(seen).cast("bigint"))
+            valid.agg(highest.alias("maxTs")).write.mode("overwrite").parquet(f"{maxima}/batch_id={batch_id}")
+        finally:
+            valid.unpersist()
     return write

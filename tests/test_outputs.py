@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from orderlog.operators import quantiles
 from orderlog.plans import log_queries, report_jobs, topic_jobs
 from orderlog.sources import transport as X
+from orderlog.streaming.sinks import late_report_batches
 
 
 def same_rows(a, b):
@@ -68,3 +69,20 @@ def test_kafka_records_name_their_source(spark):
     records = spark.createDataFrame([(7, "{}")], "seq bigint, value string")
     row = X.published_columns(records, "seq").first()
     assert row.value == "{}" and [(h.key, bytes(h.value)) for h in row.headers] == [("position", b"7")]
+
+
+def test_late_report_needs_the_previous_maximum(spark):
+    """Invented orders: batch 1 judges by batch 0, and a lost maximum is an error, not an empty report."""
+    folder = tempfile.mkdtemp(prefix="orderlog-late-")
+    write = late_report_batches(spark, folder)
+
+    def orders(*times):
+        return spark.createDataFrame([("p", 1, t) for t in times], "productId string, orderValue int, orderTs bigint")
+
+    write(orders(100, 50), 0)
+    write(orders(98, 99, 70), 1)
+    write(orders(98, 99), 2)
+    late = spark.read.parquet(folder)
+    assert sorted((r.batch_id, r.orderTs, r.watermark) for r in late.collect()) == [(1, 70, 99), (1, 98, 99), (2, 98, 99)]
+    with pytest.raises(RuntimeError):
+        write(orders(1), 4)
