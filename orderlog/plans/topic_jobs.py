@@ -20,7 +20,7 @@ from orderlog.sources import tables as T
 from orderlog.sources import topics as S
 from orderlog.sources.encode import json_value
 from orderlog.schemas import ENRICHED_FIELDS
-from orderlog.session import new_run_folder
+from orderlog.session import checkpoint_root, new_run_folder
 
 SLIDE_MS = 30_000
 
@@ -61,6 +61,21 @@ def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.quarantine(T.topic_messages(spark, tables_dir))
 
 
+def recover_quarantined_messages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Repair records whose only faults are unknown keys or quoted numbers; write them for replay and return them.
+
+    Records that stay invalid are written as the quarantine that remains.  Outputs
+    go to new folders under ``out_dir``, by default a folder of this run.
+    """
+    folder = out_dir or new_run_folder(spark, "recovered-messages")
+    checkpoint_root(spark)
+    rejected = S.quarantine(T.topic_messages(spark, tables_dir)).checkpoint()
+    S.recovered(rejected).write.parquet(f"{folder}/recovered")
+    recovered = spark.read.parquet(f"{folder}/recovered")
+    rejected.join(recovered, S.IDENTITY, "left_anti").write.parquet(f"{folder}/quarantine")
+    return recovered
+
+
 def dedup_redelivered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records landed more than once collapsed to one row each, with their landing count."""
     return S.redelivery_counts(T.topic_messages(spark, tables_dir))
@@ -229,6 +244,28 @@ QUARANTINE_BAD_MESSAGES_SQL = "\nUNION ALL\n".join(
     "SELECT topic, src_partition, src_offset, value, reason FROM (WITH " + _checked_sql(spec)
     + "\nSELECT * FROM c WHERE reason IS NOT NULL)" for spec in (S.ORDERS_SPEC, S.PRODUCTS_SPEC, S.ENRICHED_SPEC))
 
+
+def _recovered_sql(spec: S.TopicSpec) -> str:
+    """DuckDB statement giving the invalid records of one topic that a repair makes valid."""
+    rules = [f"json_type(value, '$.{n}') <> 'NULL'" for n in spec.required]
+    for n, kind in spec.fields:
+        found, text = f"json_type(value, '$.{n}')", f"json_extract_string(value, '$.{n}')"
+        if kind == S.TEXT:
+            rule = f"{found} = 'VARCHAR'"
+        else:
+            types, sql_type, number = (("'UBIGINT', 'BIGINT'", "BIGINT", S.INTEGER_TEXT) if kind == S.INTEGER else
+                                       ("'UBIGINT', 'BIGINT', 'DOUBLE'", "DECIMAL(18,2)", S.NUMBER_TEXT))
+            rule = (f"({found} IN ({types}) OR {found} = 'VARCHAR' AND regexp_full_match({text}, '{number}')) "
+                    f"AND TRY_CAST({text} AS {sql_type}) IS NOT NULL")
+        rules.append(f"coalesce({found} = 'NULL' OR {rule}, TRUE)")
+    names = ", ".join(f"'{n}', {n}" for n in spec.names)
+    return ("SELECT topic, src_partition, src_offset, reason, json_object(" + names + ")::VARCHAR AS value FROM (WITH "
+            + _checked_sql(spec) + "\nSELECT topic, src_partition, src_offset, reason, " + _typed_sql(spec)
+            + " FROM (SELECT * FROM c WHERE reason IS NOT NULL AND ks IS NOT NULL AND " + " AND ".join(rules) + "))")
+
+
+RECOVER_QUARANTINED_MESSAGES_SQL = "\nUNION ALL\n".join(map(_recovered_sql, S.SPECS.values()))
+
 DEDUP_REDELIVERED_MESSAGES_SQL = """
 SELECT topic, src_partition, src_offset, record_ts, msg_key, value, count(*) AS copies
 FROM topic_messages GROUP BY ALL
@@ -334,6 +371,7 @@ ORACLE_SQL = {
     "decode_products": DECODE_PRODUCTS_SQL,
     "decode_enriched_orders": DECODE_ENRICHED_ORDERS_SQL,
     "quarantine_bad_messages": QUARANTINE_BAD_MESSAGES_SQL,
+    "recover_quarantined_messages": RECOVER_QUARANTINED_MESSAGES_SQL,
     "dedup_redelivered_messages": DEDUP_REDELIVERED_MESSAGES_SQL,
     "replay_product_dimension": REPLAY_PRODUCT_DIMENSION_SQL,
     "join_products_job": JOIN_PRODUCTS_JOB_SQL,

@@ -16,12 +16,14 @@ partition and offset) are collapsed first.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlog.schemas import (ENRICHED_FIELDS, ORDER_FIELDS, PRODUCT_FIELDS, TOPIC_ENRICHED, TOPIC_ORDERS,
                               TOPIC_PRODUCTS)
+from orderlog.sources.encode import json_value
 
 IDENTITY = ["topic", "src_partition", "src_offset"]
 
@@ -29,6 +31,10 @@ TEXT, INTEGER, AMOUNT = "text", "integer", "amount"
 _SPARK_TYPE = {TEXT: "string", INTEGER: "bigint", AMOUNT: "decimal(18,2)"}
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
+# Texts that are JSON numbers as a whole.
+INTEGER_TEXT = "-?(0|[1-9][0-9]*)"
+NUMBER_TEXT = INTEGER_TEXT + "([.][0-9]+)?([eE][+-]?[0-9]+)?"
+
 
 @dataclass(frozen=True)
 class TopicSpec:
@@ -190,3 +196,29 @@ def quarantine(raw: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Every distinct invalid record of the known topics, with the reason it was rejected."""
     records = distinct_records(raw) if deduplicate else raw
     return record_reasons(records.select(*IDENTITY, "value")).where(F.col("reason").isNotNull())
+
+
+def _repaired_field(name: str, kind: str) -> Column:
+    """A field as JSON text, a quoted number without its quotes; null when the field is absent."""
+    value = F.to_json(_field(name))
+    if kind != TEXT:
+        quoted = F.when(F.schema_of_variant(_field(name)) == "STRING", F.expr(f"try_variant_get({_PARSED}, '$.{name}', 'string')"))
+        number = INTEGER_TEXT if kind == INTEGER else NUMBER_TEXT
+        value = F.when(quoted.rlike(rf"\A{number}\z"), quoted).otherwise(value)
+    return F.concat(F.lit(f'"{name}":'), value)
+
+
+def recovered(quarantined: DataFrame) -> DataFrame:
+    """The rows of ``quarantine`` that are valid without unknown keys and without quotes around numbers.
+
+    ``value`` is the repaired record, with all keys of its topic; ``reason`` still
+    tells why it was quarantined.
+    """
+    parts = []
+    for spec in SPECS.values():
+        own = parse_values(quarantined.where(F.col("topic") == spec.topic)).where(F.col(_KEYS).isNotNull())
+        fields = F.concat_ws(",", *[_repaired_field(name, kind) for name, kind in spec.fields])
+        repaired = own.select(*IDENTITY, F.col("reason").alias("_was"), F.concat(F.lit("{"), fields, F.lit("}")).alias("value"))
+        valid = check_topic(repaired, spec).where(F.col("reason").isNull())
+        parts.append(valid.select(*IDENTITY, F.col("_was").alias("reason"), json_value(spec.names).alias("value")))
+    return reduce(DataFrame.unionByName, parts)

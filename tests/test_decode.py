@@ -47,6 +47,22 @@ def test_order_reasons(spark):
     assert decoded[2].productId == "café" and decoded[2].orderValue == Decimal("55.00")
 
 
+def test_repairable_records_are_recovered(spark):
+    # Record values are made up for the test.
+    order = '{"orderId":%s,"productId":"100","orderValue":%s,"orderTs":%s%s}'
+    values = [order % case for case in [
+        ('"1"', '"5.505"', "1000", ""), ("null", "5", '"1000"', ',"x":{"y":[1]}'), ('"a\\"茶"', '"1e2"', "7", ',"OrderTs":8'),
+        ('"1"', '" 5"', "1000", ""), ('"1"', "5", '"1000.0"', ""), ('"1"', "5", '"1000\\n"', ""), ("1", '"5"', "1000", ""),
+        ('"1"', '"05"', "1000", ""), ('"1"', "null", "1000", ',"x":1')]]
+    values += ['{"orderValue":5,"productId":"100","orderTs":"-3"}', '{"productId":"100","orderValue":5,"x":1}', "{bad", None]
+    rejected = S.quarantine(raw_records(spark, "orders", values))
+    assert rejected.count() == len(values)
+    found = {r.src_offset: (r.reason, r.value) for r in S.recovered(rejected).collect()}
+    assert found == {
+        0: ("bad_type", order % ('"1"', "5.51", "1000", "")), 1: ("unknown_field", order % ("null", "5.00", "1000", "")),
+        2: ("unknown_field", order % ('"a\\"茶"', "100.00", "7", "")), 9: ("bad_type", order % ("null", "5.00", "-3", ""))}
+
+
 def test_strict_mode_fails(spark):
     raw = raw_records(spark, "orders", [ORDER_CASES[0][0], "{bad"])
     with pytest.raises(Exception, match="invalid orders record"):

@@ -53,6 +53,16 @@ def test_late_report_and_text_report_are_written(spark, small_tables):
     assert text.where(F.col("value").startswith("WindowEnd: ")).count() == reports.count()
 
 
+def test_recovered_and_remaining_records_are_the_quarantine(spark, small_tables):
+    out = tempfile.mkdtemp(prefix="orderlog-recovered-")
+    recovered = topic_jobs.recover_quarantined_messages(spark, small_tables, out)
+    position = ["topic", "src_partition", "src_offset", "reason"]
+    remaining = spark.read.parquet(f"{out}/quarantine")
+    rejected = topic_jobs.quarantine_bad_messages(spark, small_tables)
+    assert same_rows(recovered.select(*position).union(remaining.select(*position)), rejected.select(*position))
+    assert topic_jobs.S.quarantine(recovered).isEmpty()
+
+
 @pytest.mark.parametrize("bin_size", [1, 7, 1 << 20])
 def test_percentiles_are_exact(spark, monkeypatch, bin_size):
     monkeypatch.setattr(quantiles, "BIN", bin_size)
