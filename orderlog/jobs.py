@@ -177,8 +177,7 @@ def top_products_job(spark: SparkSession, checkpoint: str, transport: str = X.KA
         sink = per_batch_output(f"{target}/top_report", lambda batch: R.top_report(R.top_products(batch, n)))
     else:
         def sink(batch: DataFrame, batch_id: int) -> None:
-            R.top_report(R.top_products(batch, n)).orderBy("windowEnd").select("report").show(
-                truncate=False, n=X.ALL_ROWS)
+            X.print_lines(R.top_report(R.top_products(batch, n)).orderBy("windowEnd"), "report")
     return [_started(stats.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint),
                      "top-products", available_now)]
 

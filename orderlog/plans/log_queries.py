@@ -482,7 +482,7 @@ def encode_enriched_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def record_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every order as its one-line console record text."""
+    """Every order as its one-line console record text; ``transport.print_lines`` prints it."""
     return record_texts(T.order_stream(spark, tables_dir), "Orders")
 
 

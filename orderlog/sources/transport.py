@@ -153,6 +153,12 @@ def console_sink(stream: DataFrame, name: str, output_mode: str = "append", num_
     return writer.start()
 
 
+def print_lines(texts: DataFrame, column: str) -> None:
+    """Print a text column whole, row by row; the driver holds one partition at a time."""
+    for row in texts.select(column).toLocalIterator():
+        print(row[0])
+
+
 def _required(value: str | None, name: str) -> str:
     if not value:
         raise ValueError(f"{name} is required for this transport")

@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from orderlog import jobs
 from orderlog.operators import quantiles
 from orderlog.plans import log_queries, report_jobs, topic_jobs
 from orderlog.sources import transport as X
@@ -75,6 +76,27 @@ def test_percentiles_are_exact(spark, monkeypatch, bin_size):
             assert got[key][name] == sorted(vs)[-(-len(vs) * p // 100) - 1], (key, name)
 
 
+def test_lines_are_printed_whole(spark, capsys):
+    # Invented lines: more than Spark's own printing shows by default, one of them long.
+    texts = ["x" * 5000, *(f"line {i}" for i in range(3000))]
+    X.print_lines(spark.createDataFrame([(t,) for t in texts], "text string"), "text")
+    assert capsys.readouterr().out.splitlines() == texts
+
+
+def test_top_job_prints_its_reports(spark, small_tables, capsys):
+    folder = tempfile.mkdtemp(prefix="orderlog-console-")
+    messages = topic_jobs.T.topic_messages(spark, small_tables)
+    messages.where("topic = 'orders-with-products'").write.parquet(f"{folder}/landing")
+    for query in jobs.top_products_job(spark, f"{folder}/checkpoint", X.FILES, source=f"{folder}/landing", available_now=True):
+        query.awaitTermination()
+    written = jobs.top_products_job(spark, f"{folder}/checkpoint2", X.FILES, source=f"{folder}/landing",
+                                    target=f"{folder}/reports", available_now=True)
+    for query in written:
+        query.awaitTermination()
+    reports = spark.read.parquet(f"{folder}/reports/top_report")
+    assert capsys.readouterr().out.count("WindowEnd: ") == reports.count() > 0
+
+
 def test_kafka_records_name_their_source(spark):
     records = spark.createDataFrame([(7, "{}")], "seq bigint, value string")
     row = X.published_columns(records, "seq").first()
