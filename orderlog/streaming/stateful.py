@@ -13,12 +13,11 @@ Spark does not keep row order through the shuffle.
 
 from __future__ import annotations
 
-import itertools
+import pickle
 import sys
 from collections.abc import Sequence
 from decimal import Decimal
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
@@ -86,81 +85,84 @@ class BufferedEnrichment(StatefulProcessor):
         self.held = handle.getValueState(HELD_STATE, "productTs bigint, productName string, emitAt bigint")
         self.waiting = handle.getListState(
             WAITING_STATE, f"{carried}, orderId string, orderValue string, orderTs bigint")
+        self.parked = handle.getMapState("parked", "n int", "orders binary")
 
     def handleInputRows(self, key, rows, timerValues):
-        log = pd.concat(list(rows), ignore_index=True).sort_values(self.order, kind="stable")
-        log = log.reset_index(drop=True)
-        is_version = (log["kind"] == "version").to_numpy()
-        versions, orders = log[is_version], log[~is_version]
-        emit_at = (log[self.order[0]].astype("int64").to_numpy() if self.emit_column
-                   else np.zeros(len(log), dtype="int64"))
+        versions, orders, size, parked = [], [], 0, 0
+        for frame in rows:
+            is_version = frame["kind"] == "version"
+            versions.append(frame[is_version])
+            orders.append(frame[~is_version])
+            size += len(orders[-1])
+            if size >= PARK_ROWS:
+                # Which version an order takes is known only once all rows are read.
+                self.parked.updateValue((parked,), (pickle.dumps(pd.concat(orders, ignore_index=True)),))
+                orders, size, parked = [], 0, parked + 1
+
+        log = pd.concat(versions, ignore_index=True).sort_values(self.order, kind="stable", ignore_index=True)
         held = self.held.get() if self.held.exists() else None
-
-        # Row positions (within this sorted batch) at which the held version changes;
-        # a version held from earlier batches counts as held before the first row.
-        change_pos, change_ts, change_name = [], [], []
-        if held is not None:
-            change_pos.append(-1)
-            change_ts.append(int(held[0]))
-            change_name.append(held[1])
-        first_arrival = None
-        for pos, ts, name in zip(versions.index.tolist(), versions["productTs"].astype("int64").tolist(),
-                                 versions["productName"].tolist()):
+        # The versions that orders of this batch can take: the one held before, if any, and each change.
+        taken, changes, first = [held], [], None
+        emit_at = log[self.order[0]].astype("int64").tolist() if self.emit_column else [0] * len(log)
+        for at, ts, name, emit in zip(range(len(log)), log["productTs"].astype("int64").tolist(),
+                                      log["productName"].tolist(), emit_at):
             if held is None or ts > held[0]:
                 if held is None:
-                    first_arrival = (ts, name, int(emit_at[pos]))
-                held = (ts, name, int(emit_at[pos]))
-                change_pos.append(pos)
-                change_ts.append(ts)
-                change_name.append(name)
-        if held is not None:
+                    first = (ts, name, emit)
+                held = (ts, name, emit)
+                changes.append(at)
+                taken.append(held)
+        if changes:
             self.held.update(held)
-
-        out = []
-        idx = np.searchsorted(np.asarray(change_pos, dtype="int64"), orders.index.to_numpy(), side="left") - 1
-        taken = idx >= 0
-        if taken.any():
-            pick = idx[taken]
-            part = orders[taken]
-            frame = {c: part[c].astype("int64").to_numpy() for c in self.carry}
-            frame.update({"orderId": part["orderId"].to_numpy(), "productId": key[0],
-                          "productName": np.asarray(change_name, dtype=object)[pick],
-                          "orderValue": part["orderValue"].to_numpy(),
-                          "orderTs": part["orderTs"].astype("int64").to_numpy(),
-                          "productTs": np.asarray(change_ts, dtype="int64")[pick]})
-            if self.emit_column:
-                frame[self.emit_column] = emit_at[part.index.to_numpy()]
-            out.append(pd.DataFrame(frame))
-
-        columns = [*self.carry, "orderId", "productId", "productName", "orderValue", "orderTs", "productTs"]
-        if self.emit_column:
-            columns.append(self.emit_column)
-        if out:
-            yield pd.concat(out, ignore_index=True)[columns]
-
-        early = orders[~taken]
-        early_rows = list(zip(*[early[c].astype("int64").tolist() for c in self.carry],
-                              early["orderId"].tolist(), early["orderValue"].tolist(),
-                              early["orderTs"].astype("int64").tolist()))
-        if first_arrival is not None:
+        if first and self.waiting.exists():
             # Release the backlog chunk by chunk, so a long wait list is never held in memory whole.
-            ts0, name0, emit0 = first_arrival
-            stored = self.waiting.get() if self.waiting.exists() else iter(())
-            released = itertools.chain((tuple(r[:-2]) + (Decimal(r[-2]), r[-1]) for r in stored), early_rows)
-            for chunk in _chunks(released, RELEASE_CHUNK_ROWS):
-                rel = pd.DataFrame(chunk, columns=[*self.carry, "orderId", "orderValue", "orderTs"])
-                rel = rel.assign(productId=key[0], productName=name0, productTs=ts0)
-                if self.emit_column:
-                    rel[self.emit_column] = emit0
-                yield rel[columns]
+            for chunk in _chunks(self.waiting.get(), RELEASE_CHUNK_ROWS):
+                frame = pd.DataFrame(chunk, columns=[*self.carry, "orderId", "orderValue", "orderTs"])
+                frame["orderValue"] = frame["orderValue"].map(Decimal)
+                yield self._enriched(key, frame, [first] * len(frame), first[2])
             self.waiting.clear()
-        elif early_rows:
-            self.waiting.appendList([tuple(r[:-2]) + (str(r[-2]), r[-1]) for r in early_rows])
+        marks = log.iloc[changes][self.order].assign(change=1)
+        for n in range(parked):
+            yield from self._join(key, pickle.loads(self.parked.getValue((n,))[0]), marks, taken, first)
+            self.parked.removeKey((n,))
+        if size:
+            yield from self._join(key, pd.concat(orders, ignore_index=True), marks, taken, first)
+
+    def _join(self, key, orders: pd.DataFrame, marks: pd.DataFrame, taken: list, first):
+        """Orders with the version held at their arrival; those before any version leave with the first or wait."""
+        log = pd.concat([marks, orders.assign(change=0)], ignore_index=True) if len(marks) else orders.assign(change=0)
+        log = log.sort_values(self.order, kind="stable")
+        n_changes = log["change"].cumsum()[log["change"] == 0].to_numpy()
+        orders = log[log["change"] == 0]
+        early = (n_changes == 0) & (taken[0] is None)
+        if not early.all():
+            own = orders[~early]
+            emit = own[self.order[0]].astype("int64").to_numpy() if self.emit_column else 0
+            yield self._enriched(key, own, [taken[n] for n in n_changes[~early]], emit)
+        if early.any():
+            rest = orders[early]
+            if first:
+                yield self._enriched(key, rest, [first] * len(rest), first[2])
+            else:
+                self.waiting.appendList(list(zip(*[rest[c].astype("int64").tolist() for c in self.carry], rest["orderId"].tolist(),
+                                                 rest["orderValue"].map(str).tolist(), rest["orderTs"].astype("int64").tolist())))
+
+    def _enriched(self, key, orders: pd.DataFrame, versions: list, emit_at) -> pd.DataFrame:
+        frame = {c: orders[c].astype("int64").to_numpy() for c in self.carry}
+        frame |= {"orderId": orders["orderId"].to_numpy(), "productId": key[0], "productName": [v[1] for v in versions],
+                  "orderValue": orders["orderValue"].to_numpy(), "orderTs": orders["orderTs"].astype("int64").to_numpy(),
+                  "productTs": [v[0] for v in versions]}
+        if self.emit_column:
+            frame[self.emit_column] = emit_at
+        return pd.DataFrame(frame)
 
     def close(self) -> None:
         pass
 
 
+# Orders of one product that are joined together; more in one micro-batch are parked in state meanwhile.
+PARK_ROWS = 50_000
+
 # Rows per output frame when waiting orders are released.
 RELEASE_CHUNK_ROWS = 10_000
 
