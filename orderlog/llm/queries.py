@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlog.llm import bpe, langid, linededup, neardedup, packing, quality, sharding, spans, topk
+from orderlog.llm import bpe, groupjoin, langid, linededup, neardedup, packing, quality, sharding, spans, topk
 from orderlog.llm.columns import words
 
 
@@ -72,3 +72,8 @@ def dedup_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     cut = spans.remove_repeated_spans(docs, "n_words", "n_removed")
     kept = F.sha2(F.array_join(words(F.col("text")), " "), 256)
     return cut.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
+
+
+def link_close_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group documents that share nine tenths of their three-word shingles, exactly."""
+    return groupjoin.link_similar(_read(spark, sf_dir, "documents"), 90, 3)
