@@ -8,7 +8,7 @@ document that looks for partners multiplies its own shingles with that matrix.
 The sum bounds its overlap with any member, and only groups whose bound leaves a
 link possible are opened and compared on full sets.
 
-Telling shingles are a document's rarest ones.  Any linked pair shares several of
+Telling shingles are a document's rarest ones.  Any linked pair shares two of
 them (see ``_telling``), while a passage that half the corpus quotes is not among
 them.  Rarity comes from a table of counts of fixed size, which only orders the
 shingles: a blurred count costs time, never a link.
@@ -29,6 +29,7 @@ from orderlog.llm.components import components
 from orderlog.llm.wordhash import hashed_words, mix, run_hashes
 
 CELLS = 1 << 20  # counters that tell rare shingles from common ones
+SHARED = 2  # telling shingles that any linked pair has in common
 KEYS = 3  # minimum hashes by which a document finds a group
 BLOCK, BLOCK_SHINGLES, PROBES = 1024, 2_000_000, 4096  # members, their shingles, and probes that one task compares at a time
 
@@ -49,19 +50,27 @@ def _least_overlap(n, percent: int):
     return (n * percent + 99) // 100
 
 
-def _shared(n):
-    """Telling shingles that a linked pair has in common when the smaller set has ``n`` shingles."""
-    return n * 3 // 100 + 1
-
-
 def _telling(n: int, percent: int) -> int:
     """Number of rarest shingles that stand for a set of ``n``.
 
-    Of the shingles a linked pair shares, at least ``_least_overlap`` many, take the
-    rarest ``_shared``.  All others come later in both sets, so these lie within the
-    first ``n - _least_overlap + _shared`` of each.
+    Of all shingles that a linked pair shares, take the ``SHARED`` rarest.  The others, of
+    which there are at least ``_least_overlap - SHARED``, come later in both sets, so the
+    ones taken lie within this many first shingles of each.
+    """
+    return min(n, n - _least_overlap(n, percent) + SHARED)
+
+
+def _needed(n: Column, percent: int) -> Column:
+    """Telling shingles that a set of ``n`` shares with any partner: ``SHARED``, or all that they have in common if fewer."""
+    return F.least(F.floor((n * percent + 99) / 100), F.lit(SHARED))
+
+
+def _early(percent: int) -> Column:
+    """Whether the shingle at position ``i`` of a set's telling ones is needed to find partners of its own size or more.
+
+    The overlap with a partner that is no smaller is higher, so fewer shingles do.
     """
-    return n - _least_overlap(n, percent) + _shared(n)
+    return F.expr(f"i < n_shingles - ({2 * percent} * n_shingles + {99 + percent}) div {100 + percent} + {SHARED}")
 
 
 def _count_cells(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
@@ -93,7 +102,7 @@ def _sketch(batches: Iterator[pd.DataFrame], length: int, percent: int, levels:
                 mixed = mix(s)
                 if len(s):
                     k = _telling(len(s), percent)
-                    telling = np.partition(tokens, k - 1)[:k] if k < len(s) else tokens
+                    telling = np.sort(np.partition(tokens, k - 1)[:k])
                     keys = [x.min() for x in (s, mixed, mix(mixed + np.uint64(1)))[:KEYS]]
                 else:
                     telling, keys = tokens, []
@@ -187,7 +196,8 @@ def _near_leader(firsts: DataFrame, percent: int) -> DataFrame:
     sides = firsts.select("doc_id", "n_shingles", "telling")
     both = pairs.join(sides, "doc_id").join(sides.toDF("group", "n_leader", "telling_leader"), "group")
     smaller, larger = F.least("n_shingles", "n_leader"), F.greatest("n_shingles", "n_leader")
-    return both.where((100 * smaller >= percent * larger) & (F.size(F.array_intersect("telling", "telling_leader")) >= F.floor(smaller * 3 / 100) + 1)).select("doc_id", "group")
+    common = F.size(F.array_intersect("telling", "telling_leader"))
+    return both.where((100 * smaller >= percent * larger) & (common >= _needed(smaller, percent))).select("doc_id", "group")
 
 
 def _qualifying(grouped: DataFrame, percent: int) -> DataFrame:
@@ -196,16 +206,20 @@ def _qualifying(grouped: DataFrame, percent: int) -> DataFrame:
     Of two groups, the documents of the one with fewer members look into the other.
     """
     members = grouped.groupBy("group").agg(F.count("*").alias("members"))
-    tokens = grouped.join(members, "group").select("doc_id", "n_shingles", "group", "members", F.explode("telling").alias("token"))
+    tokens = grouped.join(members, "group").select("doc_id", "n_shingles", "group", "members", F.posexplode("telling").alias("i", "token"))
+    tokens = tokens.select("doc_id", "n_shingles", "group", "members", "token", _early(percent).alias("early"))
     met = tokens.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("token")
     tokens = cut_lineage(tokens.join(met, "token"))
-    matrix = (tokens.groupBy("token", "group", "members").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
-              .select("token", F.col("group").alias("other"), F.col("members").alias("others"), "least", "most"))
+    early_size = F.when(F.col("early"), F.col("n_shingles"))
+    matrix = (tokens.groupBy("token", "group", "members").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"), F.min(early_size).alias("least_early"), F.max(early_size).alias("most_early"))
+              .select("token", F.col("group").alias("other"), F.col("members").alias("others"), "least", "most", "least_early", "most_early"))
     n = F.col("n_shingles")
-    look = (F.struct("members", "group") < F.struct("others", "other")) & (100 * F.col("most") >= percent * n) & (100 * n >= percent * F.col("least"))
-    needed = F.floor(F.floor((n * percent + 99) / 100) * 3 / 100) + 1
+    # A partner of at least n shingles needs the token early here, a smaller one early there.
+    larger = F.col("early") & (F.col("most") >= n) & (100 * n >= percent * F.col("least"))
+    smaller = (F.col("least_early") <= n) & (100 * F.col("most_early") >= percent * n)
+    look = (F.struct("members", "group") < F.struct("others", "other")) & (larger | smaller)
     return (tokens.join(matrix, "token").where(look).groupBy("doc_id", "n_shingles", "other").agg(F.count("*").alias("shared"))
-            .where(F.col("shared") >= needed).select("doc_id", F.col("other").alias("group")))
+            .where(F.col("shared") >= _needed(n, percent)).select("doc_id", F.col("other").alias("group")))
 
 
 def link_similar(docs: DataFrame, percent: int = 90, length: int = 3) -> DataFrame:

@@ -91,20 +91,20 @@ def test_manifest_root_and_proofs(spark, fanout):
     subroots = {s: tree([leaves[r] for r in sorted((r for r in rows if r[1] == s), key=lambda r: r[0])], fanout) for s in sources}
     root = tree(list(subroots.values()), fanout)
 
-    proofs = merkle.manifest(docs, fanout=fanout)
-    got = proofs.collect()
-    assert Counter((r.doc_id, r.source, r.leaf, r.subroot, r.root) for r in got) == Counter((r[0], r[1], leaves[r], subroots[r[1]], root) for r in rows)
+    manifest = merkle.build(docs, fanout=fanout)
+    got = merkle.proofs(manifest).collect()
+    assert Counter((r.key, r.leaf, r.subroot, r.root) for r in got) == Counter((r[0], leaves[r], subroots[r[1]], root) for r in rows)
 
     # One changed text and one missing row are found; nothing else is suspected.
     changed = docs.where("doc_id <> 5000").withColumn("text", F.when(F.col("doc_id") == rows[1][0], "changed").otherwise(F.col("text")))
-    checked = merkle.verify(changed, proofs).collect()
-    assert len(checked) == len(rows) and {r.doc_id for r in checked if not r.verified} == {5000, rows[1][0]}
-    assert all((r.folded_root is None) == (r.doc_id == 5000) for r in checked)
+    checked = merkle.verify(changed, manifest).collect()
+    assert len(checked) == len(rows) and {r.key for r in checked if not r.verified} == {5000, rows[1][0]}
+    assert all((r.folded_root is None) == (r.key == 5000) for r in checked)
 
 
 def test_manifest_of_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, source string, lang string, n_chars long, text string")
-    assert merkle.verify(docs, merkle.manifest(docs)).count() == 0
+    assert merkle.verify(docs, merkle.build(docs)).count() == 0
 
 
 def test_spelling_variants(spark):
