@@ -19,6 +19,7 @@ from orderlog.llm.columns import stored
 
 _DIGITS = 2  # each pass splits an open range into 16 ** _DIGITS parts
 _AFTER = "~"  # sorts behind every hexadecimal digit
+_TEXT_DIGITS = 16  # leading digits that equal texts share
 _GROUP_ROWS = 100_000  # rows numbered together by one task
 
 
@@ -26,8 +27,9 @@ def find_splitters(sizes: DataFrame, shards: int, tolerance: float = 0.005) -> l
     """Keys that cut ``sizes`` (key, size) into ``shards`` parts of nearly equal total size.
 
     A boundary is taken when it is within ``tolerance`` of a shard's size from
-    its ideal place, else the nearest boundary between two rows is taken.  The
-    driver holds at most 16 ** 2 counts for each boundary still searched.
+    its ideal place, else the nearest boundary between two rows is taken.  Rows whose
+    keys begin with the same ``_TEXT_DIGITS`` digits stay together unless they alone
+    exceed a shard.  The driver holds at most 16 ** 2 counts for each boundary still searched.
     """
     total, longest = sizes.agg(F.coalesce(F.sum("size"), F.lit(0)), F.coalesce(F.max(F.length("key")), F.lit(0))).first()
     targets = {j: total * j / shards for j in range(1, shards)}
@@ -45,9 +47,10 @@ def find_splitters(sizes: DataFrame, shards: int, tolerance: float = 0.005) -> l
             own = cells[prefix]
             starts = [below, *(below + s for s in accumulate(size for _, size, _ in own))]
             k = min(bisect_right(starts, targets[j]) - 1, len(own) - 1)
-            cell, _, rows = own[k]
+            cell, size, rows = own[k]
+            whole = depth >= _TEXT_DIGITS and size * shards <= total
             nearest = k if targets[j] - starts[k] <= starts[k + 1] - targets[j] else k + 1
-            done = abs(starts[nearest] - targets[j]) <= tolerance * total / shards or rows == 1 or depth >= longest
+            done = abs(starts[nearest] - targets[j]) <= tolerance * total / shards or rows == 1 or whole or depth >= longest
             if done:
                 splitters[j] = cell if nearest == k else cell + _AFTER
                 del open_ranges[j]
@@ -62,8 +65,8 @@ def shard_documents(docs: DataFrame, shards: int, carry: tuple[str, ...] = ()) -
     A row's size is its text's UTF-8 bytes plus 16; a null text has none.
     Returns doc_id, size, text_crc32, shard and slot (0, 1, ... within the
     shard), and the columns named in ``carry``, such as the text when shards are
-    written to files.  Equal texts share a shard unless the balance demands a
-    boundary between them.  Repeated rows are placed one by one.
+    written to files.  Equal texts share a shard unless they alone exceed the
+    size of one.  Repeated rows are placed one by one.
     """
     text = F.coalesce("text", F.lit(""))
     digits = [F.lpad(F.hex(x), 16, "0") for x in (F.xxhash64(text), F.xxhash64("doc_id"), F.monotonically_increasing_id())]

@@ -116,6 +116,20 @@ def test_shards_hold_nearly_equal_bytes(spark, docs, empty):
     assert sharding.shard_documents(empty, 3).count() == 0
 
 
+def test_equal_texts_share_a_shard(spark):
+    # Every text occurs five times, so most boundaries would fall inside a group; one text alone is larger than a shard.
+    texts = [f"text {k}" for k in range(60) for _ in range(5)] + ["x" * 40] * 100
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    shards, sizes = {}, Counter()
+    for r in sharding.shard_documents(docs, 12).collect():
+        shards.setdefault(texts[r.doc_id], set()).add(r.shard)
+        sizes[r.shard] += r["size"]
+    large = shards.pop("x" * 40)
+    assert all(len(s) == 1 for s in shards.values()) and len(large) > 1
+    mean = sum(sizes.values()) / 12
+    assert len(sizes) == 12 and max(abs(s - mean) for s in sizes.values()) <= 5 * 24
+
+
 def test_text_statistics(docs, rows):
     got = {r.doc_id: r for r in quality.with_statistics(docs).collect()}
     for i, text, *_ in rows:
