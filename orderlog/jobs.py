@@ -34,12 +34,15 @@ from orderlog.session import stateful_queries
 from orderlog.sources import generator as G
 from orderlog.sources import topics as S
 from orderlog.sources import transport as X
-from orderlog.sources.encode import json_value
+from orderlog.sources.encode import json_value, record_texts
 from orderlog.streaming import stateful as ST
+from orderlog.streaming.join import buffered_join
 from orderlog.streaming.sinks import late_report_batches, per_batch_output
 from orderlog.streaming.windows import stream_window_stats
 
 ARRIVAL = ("arrivalUs", "src_partition", "src_offset")
+JOIN_COLUMNS = ("kind", "arrivalUs", "side", "src_partition", "src_offset", "productId", "orderId", "orderValue",
+                "orderTs", "productName", "productTs")
 SLIDE_MS = 30_000
 
 
@@ -49,25 +52,24 @@ def _arrived(records: DataFrame) -> DataFrame:
     return records.withColumn("arrivalUs", F.unix_micros("record_ts"))
 
 
-def enrichment_stream(raw: DataFrame) -> DataFrame:
+def enrichment_stream(raw: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Raw orders and products records to enriched-order records (``src_partition``, ``src_offset``, ``value``).
 
     Records are decoded (invalid ones dropped), put in one arrival log keyed by
     product, and run through the buffered enrichment: the held version lives in
     value state, orders waiting for their product's first version in list state.
+    A new join can start from the ``stored`` versions and waiting orders of an earlier
+    run (columns ``JOIN_COLUMNS``) instead of a full replay.
     """
     records = S.distinct_records(_arrived(raw))
     orders = (S.decode_topic(records, S.ORDERS_SPEC, deduplicate=False)
               .withColumn("kind", F.lit("order")).withColumn("side", F.lit(SIDE_ORDERS)))
     versions = (S.decode_topic(records, S.PRODUCTS_SPEC, deduplicate=False)
                 .withColumn("kind", F.lit("version")).withColumn("side", F.lit(SIDE_PRODUCTS)))
-    log = orders.unionByName(versions, allowMissingColumns=True).select(
-        "kind", "arrivalUs", "side", "src_partition", "src_offset", "productId", "orderId", "orderValue",
-        "orderTs", "productName", "productTs")
+    log = orders.unionByName(versions, allowMissingColumns=True).select(*JOIN_COLUMNS)
     processor = ST.BufferedEnrichment(order=("arrivalUs", "side", "src_partition", "src_offset"),
                                       carry=("src_partition", "src_offset"), emit_column=None)
-    enriched = log.groupBy("productId").transformWithStateInPandas(
-        processor, outputStructType=processor.output_schema(), outputMode="Append", timeMode="None")
+    enriched = buffered_join(log, processor, stored=stored)
     return enriched.select("src_partition", "src_offset", json_value(ENRICHED_FIELDS).alias("value"))
 
 
@@ -160,9 +162,18 @@ def aggregate_orders_job(spark: SparkSession, checkpoint: str, transport: str =
                                 "running-totals", available_now)
         return [late, totals_query]
     late_folder = f"{checkpoint}/late_orders"
-    late = _started(enriched.writeStream.foreachBatch(late_report_batches(spark, late_folder))
-                    .option("checkpointLocation", f"{checkpoint}/late"), "late-orders", available_now)
-    return [late, X.console_sink(totals, "running-totals", checkpoint=f"{checkpoint}/totals")]
+    report = late_report_batches(spark, late_folder)
+
+    def print_late(batch: DataFrame, batch_id: int) -> None:
+        report(batch, batch_id)
+        late_rows = spark.read.parquet(f"{late_folder}/batch_id={batch_id}")
+        X.print_lines(record_texts(late_rows, "OrdersWithProducts", ()), "text")
+
+    print_totals = X.console_batches(lambda batch: record_texts(batch, "OrdersStatistics", ()))
+    return [_started(enriched.writeStream.foreachBatch(print_late).option("checkpointLocation", f"{checkpoint}/late"),
+                     "late-orders", available_now),
+            _started(totals.writeStream.foreachBatch(print_totals).option("checkpointLocation", f"{checkpoint}/totals"),
+                     "running-totals", available_now)]
 
 
 def top_products_job(spark: SparkSession, checkpoint: str, transport: str = X.KAFKA, *,
@@ -176,8 +187,7 @@ def top_products_job(spark: SparkSession, checkpoint: str, transport: str = X.KA
     if target:
         sink = per_batch_output(f"{target}/top_report", lambda batch: R.top_report(R.top_products(batch, n)))
     else:
-        def sink(batch: DataFrame, batch_id: int) -> None:
-            X.print_lines(R.top_report(R.top_products(batch, n)).orderBy("windowEnd"), "report")
+        sink = X.console_batches(lambda batch: R.top_report(R.top_products(batch, n)).orderBy("windowEnd").select("report"))
     return [_started(stats.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint),
                      "top-products", available_now)]
 

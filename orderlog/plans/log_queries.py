@@ -17,6 +17,7 @@ from orderlog.operators import ranking as R
 from orderlog.operators import windows as W
 from orderlog.sources import tables as T
 from orderlog.sources.encode import encode_enriched, encode_orders, record_texts
+from orderlog.sources.transport import print_lines
 
 SLIDE_MS = 30_000
 
@@ -482,8 +483,10 @@ def encode_enriched_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def record_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every order as its one-line console record text; ``transport.print_lines`` prints it."""
-    return record_texts(T.order_stream(spark, tables_dir), "Orders")
+    """Every order as its one-line record text, printed to the console whole and returned."""
+    texts = record_texts(T.order_stream(spark, tables_dir), "Orders")
+    print_lines(texts, "text")
+    return texts
 
 
 RECORD_TEXT_SQL = """

@@ -14,11 +14,12 @@ from orderlog.jobs import decoded_enriched, enrichment_stream, running_totals_st
 from orderlog.operators import ranking as R
 from orderlog.plans.topic_jobs import (DECODE_ORDERS_SQL, JOIN_PRODUCTS_JOB_SQL, QUARANTINE_BAD_MESSAGES_SQL,
                                        _checked_sql, _typed_sql)
-from orderlog.schemas import ENRICHED_FIELDS, ORDER_FIELDS
+from orderlog.schemas import ENRICHED_FIELDS, ORDER, ORDER_FIELDS
 from orderlog.session import new_run_folder
 from orderlog.sources import tables as T
 from orderlog.sources import topics as S
 from orderlog.sources.encode import json_value
+from orderlog.streaming.once import first_deliveries
 from orderlog.streaming.replay import Batches, Replay, end_of_input, range_starts
 from orderlog.streaming.sinks import late_report_batches, per_batch_output
 
@@ -136,6 +137,12 @@ def publish_orders_at_least_once(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(out).select("seq", "value")
 
 
+def read_published_orders(records: DataFrame) -> DataFrame:
+    """Typed orders from a stream of published records (seq, value) in which records may be repeated; each counts once."""
+    order = F.from_json("value", ORDER)
+    return first_deliveries(records.select("seq", "value")).select("seq", order.alias("order")).select("seq", "order.*")
+
+
 # ---------------------------------------------------------------- restartable jobs
 
 def join_products_restart(spark: SparkSession, tables_dir: str, batches: Batches = DEFAULT_BATCHES) -> DataFrame:

@@ -18,8 +18,10 @@ from orderlog.operators import ranking as R
 from orderlog.plans.log_queries import ENRICH_ORDERS_SQL, PENDING_ORDERS_SQL
 from orderlog.operators.enrich import valid_order_rows, valid_version_rows
 from orderlog.sources import tables as T
+from orderlog.sources.transport import print_lines
 from orderlog.session import stateful_queries
 from orderlog.streaming import stateful as ST
+from orderlog.streaming.join import buffered_join
 from orderlog.streaming.replay import Batches, Replay, end_of_input, range_starts
 from orderlog.streaming.sinks import late_report_batches, per_batch_output
 from orderlog.streaming.windows import stream_window_stats
@@ -105,7 +107,12 @@ def _stream_top(spark: SparkSession, tables_dir: str, batches: Batches, n: int,
         ranked = R.top_products(batch_df, n)
         return R.top_report(ranked) if report else ranked
 
-    sink = per_batch_output(out, rank)
+    stored = per_batch_output(out, rank)
+
+    def sink(batch_df: DataFrame, batch_id: int) -> None:
+        stored(batch_df, batch_id)
+        if report:
+            print_lines(spark.read.parquet(f"{out}/batch_id={batch_id}").orderBy("windowEnd"), "report")
 
     def start(stream_df: DataFrame, checkpoint: str):
         stats = stream_window_stats(stream_df, slide=SLIDE_MS, with_name=False)
@@ -123,7 +130,7 @@ def stream_top_products(spark: SparkSession, tables_dir: str, batches: Batches =
 
 
 def stream_top_report(spark: SparkSession, tables_dir: str, batches: Batches = DEFAULT_BATCHES) -> DataFrame:
-    """Text report of each closed sliding window's top three products."""
+    """Text report of each closed sliding window's top three products, printed whole as windows close."""
     return _stream_top(spark, tables_dir, batches, 3, report=True).select("windowEnd", "report")
 
 
@@ -144,10 +151,7 @@ def run_stream_enrichment(spark: SparkSession, tables_dir: str, batches: Batches
     out = f"{replay.folder}/out"
 
     def start(stream_df: DataFrame, checkpoint: str):
-        processor = ST.BufferedEnrichment()
-        enriched = stream_df.groupBy("productId").transformWithStateInPandas(
-            processor, outputStructType=processor.output_schema(), outputMode="Append", timeMode="None")
-        return _append_to(out)(enriched, checkpoint)
+        return _append_to(out)(buffered_join(stream_df, ST.BufferedEnrichment()), checkpoint)
 
     replay.run(start)
     return out, replay.checkpoint

@@ -56,9 +56,14 @@ def decode_enriched_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.decode_enriched(T.topic_messages(spark, tables_dir))
 
 
-def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every distinct invalid record of the three topics with its rejection reason."""
-    return S.quarantine(T.topic_messages(spark, tables_dir))
+def quarantine_bad_messages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every distinct invalid record of the three topics with its rejection reason, written to a folder of its own.
+
+    The folder is a new one under ``out_dir``, by default a folder of this run.
+    """
+    folder = out_dir or new_run_folder(spark, "bad-messages")
+    S.quarantine(T.topic_messages(spark, tables_dir)).write.parquet(f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/quarantine")
 
 
 def recover_quarantined_messages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -289,7 +294,7 @@ o AS (SELECT src_partition, src_offset, epoch_us(record_ts) AS t, 1 AS side, """
 v AS (SELECT src_partition, src_offset, epoch_us(record_ts) AS t, 0 AS side, """ + _typed_sql(S.PRODUCTS_SPEC) + """
       FROM c WHERE reason IS NULL)""")
 
-JOIN_PRODUCTS_JOB_SQL = ORDERS_AND_VERSIONS_SQL + """,
+TAKEN_VERSIONS_SQL = ORDERS_AND_VERSIONS_SQL + """,
 log AS (
   SELECT productId, t, side, src_partition, src_offset, NULL::BIGINT AS productTs FROM o
   UNION ALL SELECT productId, t, side, src_partition, src_offset, productTs FROM v),
@@ -305,6 +310,9 @@ taken AS (
               CASE WHEN h.h IS NOT NULL THEN -h.h.o ELSE f.fo END AS tof
   FROM o JOIN held h ON h.side = 1 AND h.src_partition = o.src_partition AND h.src_offset = o.src_offset
   JOIN firsts f ON f.productId = o.productId)
+"""
+
+JOIN_PRODUCTS_JOB_SQL = TAKEN_VERSIONS_SQL + """
 SELECT t.src_partition, t.src_offset,
        json_object('orderId', t.orderId, 'productId', t.productId, 'productName', v.productName,
                    'orderValue', t.orderValue, 'orderTs', t.orderTs, 'productTs', v.productTs)::VARCHAR AS value

@@ -12,11 +12,11 @@ changelog is replayed in full on every fresh start.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from orderlog.schemas import RAW_RECORD
 
@@ -139,18 +139,12 @@ def topic_writer(records: DataFrame, topic: str, transport: str = KAFKA, *, chec
     return writer.option("checkpointLocation", checkpoint)
 
 
-# More rows than a printed batch can hold.
-ALL_ROWS = 2_000_000_000
-
-
-def console_sink(stream: DataFrame, name: str, output_mode: str = "append", num_rows: int = ALL_ROWS,
-                 checkpoint: str | None = None) -> StreamingQuery:
-    """Print each micro-batch in full (no truncation) under a query name, as the live reports do."""
-    writer = (stream.writeStream.format("console").queryName(name).outputMode(output_mode)
-              .option("truncate", "false").option("numRows", str(num_rows)))
-    if checkpoint:
-        writer = writer.option("checkpointLocation", checkpoint)
-    return writer.start()
+def console_batches(lines: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` sink that prints the first column of ``lines(batch)`` whole, row by row."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        texts = lines(batch)
+        print_lines(texts, texts.columns[0])
+    return write
 
 
 def print_lines(texts: DataFrame, column: str) -> None:

@@ -6,7 +6,10 @@
   held version lives in value state and orders that arrived before the
   product's first version wait in list state until it arrives.
 
-Both run on the executors, one product key at a time, with Arrow batches in
+* ``FirstDeliveries``: passes each record of an at-least-once topic on once,
+  remembering the positions seen as intervals.
+
+All run on the executors, one key at a time, with Arrow batches in
 and out; rows of a key are put in arrival order before they are applied, since
 Spark does not keep row order through the shuffle.
 """
@@ -18,6 +21,7 @@ import sys
 from collections.abc import Sequence
 from decimal import Decimal
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
@@ -87,6 +91,14 @@ class BufferedEnrichment(StatefulProcessor):
             WAITING_STATE, f"{carried}, orderId string, orderValue string, orderTs bigint")
         self.parked = handle.getMapState("parked", "n int", "orders binary")
 
+    def handleInitialState(self, key, initialState, timerValues):
+        """Take over the version held and the orders waiting when another run stopped."""
+        is_version = initialState["kind"] == "version"
+        for _, version in initialState[is_version].iterrows():
+            self.held.update((int(version["productTs"]), version["productName"], 0))
+        if not is_version.all():
+            self._wait(initialState[~is_version])
+
     def handleInputRows(self, key, rows, timerValues):
         versions, orders, size, parked = [], [], 0, 0
         for frame in rows:
@@ -144,8 +156,11 @@ class BufferedEnrichment(StatefulProcessor):
             if first:
                 yield self._enriched(key, rest, [first] * len(rest), first[2])
             else:
-                self.waiting.appendList(list(zip(*[rest[c].astype("int64").tolist() for c in self.carry], rest["orderId"].tolist(),
-                                                 rest["orderValue"].map(str).tolist(), rest["orderTs"].astype("int64").tolist())))
+                self._wait(rest)
+
+    def _wait(self, orders: pd.DataFrame) -> None:
+        self.waiting.appendList(list(zip(*[orders[c].astype("int64").tolist() for c in self.carry], orders["orderId"].tolist(),
+                                         orders["orderValue"].map(str).tolist(), orders["orderTs"].astype("int64").tolist())))
 
     def _enriched(self, key, orders: pd.DataFrame, versions: list, emit_at) -> pd.DataFrame:
         frame = {c: orders[c].astype("int64").to_numpy() for c in self.carry}
@@ -160,6 +175,39 @@ class BufferedEnrichment(StatefulProcessor):
         pass
 
 
+class FirstDeliveries(StatefulProcessor):
+    """Passes on each position once.
+
+    Positions (``place``) seen without a gap are one interval, so the state grows with
+    the gaps between positions and not with their number.
+    """
+
+    def __init__(self, columns: Sequence[str]):
+        self.columns = list(columns)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getValueState("seen", "starts binary, ends binary")
+
+    def handleInputRows(self, key, rows, timerValues):
+        starts, ends = (np.frombuffer(b, "int64") for b in (self.seen.get() if self.seen.exists() else (b"", b"")))
+        for frame in rows:
+            frame = frame.drop_duplicates("place")
+            places = frame["place"].to_numpy()
+            at = np.searchsorted(starts, places, side="right")
+            new = places >= np.append(ends, np.iinfo("int64").min)[at - 1]
+            if new.any():
+                first = np.concatenate([starts, places[new]])
+                order = np.argsort(first)
+                first, last = first[order], np.concatenate([ends, places[new] + 1])[order]
+                apart = first[1:] != last[:-1]
+                starts, ends = first[np.append(True, apart)], last[np.append(apart, True)]
+                yield frame.loc[new, self.columns]
+        self.seen.update((starts.tobytes(), ends.tobytes()))
+
+    def close(self) -> None:
+        pass
+
+
 # Orders of one product that are joined together; more in one micro-batch are parked in state meanwhile.
 PARK_ROWS = 50_000
 

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from orderlog import jobs
 from orderlog.plans import topic_jobs
+from orderlog.session import STATE_STORE
 from orderlog.sources import tables as T
 from orderlog.sources import transport as X
+from orderlog.sources.encode import record_texts
 
 
 def _finish(queries):
@@ -16,6 +18,23 @@ def _finish(queries):
         q.awaitTermination()
 
 
+def test_aggregate_job_prints_every_row(spark, small_tables, capsys):
+    folder = tempfile.mkdtemp(prefix="orderlog-console-")
+    T.topic_messages(spark, small_tables).where("topic = 'orders-with-products'").write.parquet(f"{folder}/in")
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.unset(STATE_STORE)  # a session that was not built for stateful queries
+    try:
+        _finish(jobs.aggregate_orders_job(spark, f"{folder}/printed", X.FILES, source=f"{folder}/in", max_per_trigger=1, available_now=True))
+    finally:
+        spark.conf.set(STATE_STORE, before)
+    printed = capsys.readouterr().out.splitlines()
+    _finish(jobs.aggregate_orders_job(spark, f"{folder}/stored", X.FILES, source=f"{folder}/in", target=f"{folder}/out", max_per_trigger=1, available_now=True))
+    totals = record_texts(spark.read.parquet(f"{folder}/out/running_totals"), "OrdersStatistics", ())
+    late = record_texts(spark.read.parquet(f"{folder}/out/late_orders"), "OrdersWithProducts", ())
+    assert sorted(printed) == sorted(r.text for r in totals.union(late).collect())
+    assert any(line.startswith("OrdersStatistics{") for line in printed)
+
+
 def test_jobs_over_landing_folders(spark, small_tables):
     folder = tempfile.mkdtemp(prefix="orderlog-jobs-")
     landing, enriched_dir, reports = (os.path.join(folder, n) for n in ("landing", "enriched", "reports"))

@@ -1,9 +1,13 @@
 """The streaming join when a product has far more rows in a micro-batch than are joined together."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from orderlog.operators import enrich
 from orderlog.plans import log_queries, stream_queries
+from orderlog.session import stateful_queries
 from orderlog.streaming import stateful
+from orderlog.streaming.join import SPREAD, buffered_join
 
 FRAME_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
@@ -20,3 +24,21 @@ def test_parked_orders_join_as_in_the_table_form(spark, small_tables, monkeypatc
     expected = log_queries.enrich_orders(spark, small_tables)
     assert max(r["count"] for r in expected.groupBy("productId").count().collect()) > 3 * 20
     assert sorted(map(str, got)) == sorted(map(str, expected.select(*got[0].__fields__).collect()))
+
+
+def test_a_hot_product_uses_many_state_keys(spark, small_tables, tmp_path):
+    log = stream_queries._order_log(spark, small_tables)
+    # Made up: nine tenths of the orders belong to one product.
+    hot = F.when((F.col("kind") == "order") & (F.col("seq") % 10 > 0), F.lit("100")).otherwise(F.col("productId"))
+    log = log.withColumn("productId", hot)
+    log.write.parquet(f"{tmp_path}/log")
+    with stateful_queries(spark):
+        query = (buffered_join(spark.readStream.schema(log.schema).parquet(f"{tmp_path}/log"), stateful.BufferedEnrichment())
+                 .writeStream.format("parquet").option("path", f"{tmp_path}/out").option("checkpointLocation", f"{tmp_path}/ck").trigger(availableNow=True).start())
+        query.awaitTermination()
+        state = spark.read.format("statestore").option("path", f"{tmp_path}/ck").option("stateVarName", stateful.HELD_STATE).load()
+        assert state.where("key.productId = '100'").count() == SPREAD
+    sides = [log.where(F.col("kind") == kind) for kind in ("order", "version")]
+    got = spark.read.parquet(f"{tmp_path}/out")
+    expected = enrich.enrich_orders(*sides)
+    assert sorted(map(str, got.select(*expected.columns).collect())) == sorted(map(str, expected.collect()))
