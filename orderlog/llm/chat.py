@@ -46,12 +46,15 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     ``messages`` has tree_id, message_id (unique in its tree), parent_id, role,
     text and score; other columns are ignored.  A path scores the sum of its
     messages' scores (null counts as 0); the smaller leaf id wins ties.  A parent
-    that is null, missing or the message itself makes a root.  Messages that
+    that is null, missing or the message itself makes a root.  A message that is
+    stored several times counts once, with the first of its rows in column order.  Messages that
     answer each other in a circle have no root and so no path.
 
     Returns tree_id, branch (1 is the best), score and turns, an array of
     (depth, role, text) in reading order with null roles and texts as empty.
     """
+    rows = F.min(F.struct("parent_id", "role", "text", "score")).alias("row")
+    messages = messages.groupBy("tree_id", "message_id").agg(rows).select("tree_id", "message_id", "row.*")
     # A struct key compares equal when its fields do, nulls included.
     node = F.struct("tree_id", "message_id")
     parent = F.when(F.col("parent_id").isNotNull() & ~F.col("parent_id").eqNullSafe(F.col("message_id")),

@@ -101,7 +101,9 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     groups = spark.createDataFrame([(k, -(-n // _GROUP_ROWS)) for k, n in counts.items()], "length long, groups long")
 
     # Both tables follow the capacity, not the corpus: at most one row per length and gap.
-    split = pieces.join(F.broadcast(groups), "length").withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.col("groups"))).drop("groups")
+    # The caller's columns travel in a struct, apart from the ones added here.
+    whole = pieces.select("doc_id", "piece", "length", F.struct("*").alias("row"))
+    split = whole.join(F.broadcast(groups), "length").withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.col("groups"))).drop("groups")
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     ahead = (split.groupBy("length", "part").count()
              .select("length", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("ahead")))
@@ -111,5 +113,5 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     found = ranked.join(F.broadcast(places.withColumnRenamed("length", "of")),
                         (F.col("length") == F.col("of")) & (F.col("rank") >= F.col("low")) & (F.col("rank") < F.col("high")))
     nth = F.col("rank") - F.col("low")
-    return found.select(*pieces.columns, (F.col("first") + F.floor(nth / F.col("each"))).cast("long").alias("sequence_id"),
+    return found.select("row.*", (F.col("first") + F.floor(nth / F.col("each"))).cast("long").alias("sequence_id"),
                         (F.col("base") + nth % F.col("each") * F.col("length")).cast("long").alias("offset"))

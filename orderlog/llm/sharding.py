@@ -72,7 +72,7 @@ def shard_documents(docs: DataFrame, shards: int, carry: tuple[str, ...] = ()) -
     digits = [F.lpad(F.hex(x), 16, "0") for x in (F.xxhash64(text), F.xxhash64("doc_id"), F.monotonically_increasing_id())]
     rows = stored(docs.select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"),
                               F.crc32(text.cast("binary")).alias("text_crc32"), F.concat(*digits).alias("key"),
-                              *(F.col(c) for c in carry)), "shards")
+                              *([F.struct(*carry).alias("carried")] if carry else [])), "shards")
     splitters = find_splitters(rows.select("key", "size"), shards)
     groups = max(8, rows.count() // (shards * _GROUP_ROWS) + 1)
     bounds = F.array(*map(F.lit, splitters)) if splitters else F.array().cast("array<string>")
@@ -83,4 +83,5 @@ def shard_documents(docs: DataFrame, shards: int, carry: tuple[str, ...] = ()) -
                .select("shard", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset")))
     order = Window.partitionBy("shard", "part").orderBy("key")
     return (placed.withColumn("place", F.row_number().over(order)).join(offsets, ["shard", "part"])
-            .select("doc_id", "size", "text_crc32", "shard", (F.col("offset") + F.col("place") - 1).alias("slot"), *carry))
+            .select("doc_id", "size", "text_crc32", "shard", (F.col("offset") + F.col("place") - 1).alias("slot"),
+                    *(["carried.*"] if carry else [])))

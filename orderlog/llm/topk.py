@@ -80,13 +80,12 @@ def _search(k: int):
     return run
 
 
-def top_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """The ``k`` vectors with the highest inner product for each query, its own id left out.
+def _run(pairs: DataFrame, k: int) -> DataFrame:
+    return pairs.select("queries", "block").mapInPandas(_search(k), "query_id long, vec_id long, score long")
 
-    Both tables have vec_id and v (integer components).  Fewer vectors than
-    ``k`` give fewer rows; smaller ids win ties.  Returns query_id, rank, vec_id
-    and score.
-    """
+
+def plan_search(vectors: DataFrame, queries: DataFrame, k: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Which blocks of vectors (class, part) meet which blocks of queries (q), then both kinds of blocks."""
     length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double")))
     # Lengths within five per cent of each other share a class; large classes are split.
     sized = cut_lineage(vectors.select("vec_id", "v", length.alias("length"), F.floor(F.log(length + 1) * 20).alias("class")))
@@ -97,23 +96,34 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     n_blocks = max(1, -(-queries.count() // QUERY_BLOCK))
     asked = queries.select("vec_id", "v", length.alias("length"), F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).alias("q"))
 
-    def run(pairs: DataFrame) -> DataFrame:
-        return pairs.select("queries", "block").mapInPandas(_search(k), "query_id long, vec_id long, score long")
-
     def grouped(needed: DataFrame) -> DataFrame:
         ratio = F.when(F.col("length") > 0, F.col("needed") / F.col("length")).otherwise(float("-inf"))
         return needed.groupBy("q").agg(F.min(ratio).alias("reach"), F.collect_list(F.struct("vec_id", "v", "needed")).alias("queries"))
 
     # Every block meets every block of queries whose least demanding query it can serve.
     all_q = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("q")
-    longest = blocks.orderBy(F.desc("longest"), "class", "part").limit(1)
+    # The longest vectors give each query a first score to beat, whatever their classes.
+    longest = (sized.orderBy(F.desc("length"), "vec_id").limit(max(BLOCK, k + 1))
+               .agg(F.collect_list(F.struct("vec_id", "v")).alias("block")).where(F.size("block") > 0))
     first = grouped(asked.withColumn("needed", F.lit(float("-inf")))).join(longest.select("block", all_q), "q")
-    seen = run(first).groupBy("query_id").agg(F.min("score").alias("low"), F.count("*").alias("n")).where(F.col("n") >= k)
+    seen = _run(first, k).groupBy("query_id").agg(F.min("score").alias("low"), F.count("*").alias("n")).where(F.col("n") >= k)
     needed = asked.join(seen.select(F.col("query_id").alias("vec_id"), "low"), "vec_id", "left").withColumn(
         "needed", F.coalesce(F.col("low").cast("double"), F.lit(float("-inf"))))
     asked_blocks = cut_lineage(grouped(needed))
-    headers = (blocks.select("class", "part", "longest", all_q).join(asked_blocks.select("q", "reach"), "q")
-               .where(F.col("longest") * (1 + 1e-9) >= F.col("reach")).select("class", "part", "q"))
-    found = run(headers.join(blocks, ["class", "part"]).join(asked_blocks, "q"))
+    meetings = (blocks.select("class", "part", "longest", all_q).join(asked_blocks.select("q", "reach"), "q")
+                .where(F.col("longest") * (1 + 1e-9) >= F.col("reach")).select("class", "part", "q"))
+    return meetings, blocks, asked_blocks
+
+
+def top_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """The ``k`` vectors with the highest inner product for each query, its own id left out.
+
+    Both tables have vec_id and v (integer components).  Fewer vectors than
+    ``k`` give fewer rows; smaller ids win ties.  Rows that share an id are one
+    vector, the last of them in array order.  Returns query_id, rank, vec_id and score.
+    """
+    vectors, queries = (t.groupBy("vec_id").agg(F.max("v").alias("v")) for t in (vectors, queries))
+    meetings, blocks, asked = plan_search(vectors, queries, k)
+    found = _run(meetings.join(blocks, ["class", "part"]).join(asked, "q"), k)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

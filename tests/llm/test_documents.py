@@ -104,15 +104,18 @@ def test_documents_without_an_id(spark):
 
 
 def test_shards_hold_nearly_equal_bytes(spark, docs, empty):
-    same = spark.range(2000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, F.repeat(F.lit("é "), F.col("id") % 50)).otherwise("copy").alias("text"))
-    got = sharding.shard_documents(same, 7).collect()
+    # All texts differ; copies, which stay together, have a test of their own.
+    text = F.concat(F.col("id").cast("string"), F.when(F.col("id") % 3 > 0, F.repeat(F.lit("é "), F.col("id") % 50)).otherwise("short"))
+    got = sharding.shard_documents(spark.range(2000).select(F.col("id").alias("doc_id"), text.alias("text")), 7).collect()
     sizes, slots = Counter(), {}
     for r in got:
         sizes[r.shard] += r["size"]
         slots.setdefault(r.shard, []).append(r.slot)
     assert len(got) == 2000 and max(sizes.values()) - min(sizes.values()) <= 2 * (50 * 3 + 16)
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
-    assert sharding.shard_documents(docs, 3).count() == docs.count()
+    clashing = docs.withColumns({"part": F.lit("p"), "place": F.lit("q"), "key": F.lit("k")})
+    carried = sharding.shard_documents(clashing, 3, ("part", "place", "key"))
+    assert carried.count() == carried.where("part = 'p' and place = 'q' and key = 'k'").count() == docs.count()
     assert sharding.shard_documents(empty, 3).count() == 0
 
 

@@ -15,7 +15,8 @@ def test_best_branch_of_a_reply_tree(spark):
     # Made-up thread: two replies to the first message, the second one scored higher.
     rows = [(1, 1, None, "user", "hi", 0.0), (1, 2, 1, "assistant", "low", 1.0), (1, 3, 1, "assistant", "high", 2.0),
             (1, 4, 3, "user", None, None), (2, 1, 9, "user", "parent is missing", 0.0), (3, 1, 2, "user", "circle", 0.0), (3, 2, 1, "user", "circle", 0.0)]
-    tree = spark.createDataFrame(rows, "tree_id long, message_id long, parent_id long, role string, text string, score double")
+    # The first message is stored three times.
+    tree = spark.createDataFrame(rows + rows[:1] * 2, "tree_id long, message_id long, parent_id long, role string, text string, score double")
     got = {(r.tree_id, r.branch): [t.text for t in r.turns] for r in chat.best_branches(tree, 2).collect()}
     assert got == {(1, 1): ["hi", "high", ""], (1, 2): ["hi", "low"], (2, 1): ["parent is missing"]}
 
@@ -69,6 +70,12 @@ def test_packing_fills_sequences(spark):
     assert packing.pack(pieces.limit(0), 100).count() == 0
 
 
+def test_packing_keeps_every_column(spark):
+    row = (5, 0, 30, "a", 1, 2.0, 7)
+    pieces = spark.createDataFrame([row], "doc_id long, piece int, length long, part string, first int, rank double, `each` int")
+    assert [tuple(r) for r in packing.pack(pieces, 100).drop("sequence_id", "offset").collect()] == [row]
+
+
 def test_long_documents_are_cut_from_the_front(spark):
     coded = spark.createDataFrame([(1, np.arange(1, 10, dtype="<u4").tobytes()), (2, b"")], "doc_id long, ids binary")
     rows = packing.cut_to_capacity(coded, 4).orderBy("doc_id", "piece").collect()
@@ -102,3 +109,17 @@ def test_exact_search(spark):
         expected |= {(ids[q], k + 1): (ids[j], score[j]) for k, j in enumerate(best)}
     assert got == expected
     assert topk.top_products(whole.limit(0), whole.limit(0), 5).count() == 0
+
+
+def test_search_skips_blocks_beside_one_very_long_vector(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    v = rng.integers(-99, 99, (600, 8)) * np.repeat([1, 10, 1000], 200)[:, None]
+    v[0] *= 10**5
+    monkeypatch.setattr(topk, "BLOCK", 20)
+    vectors = spark.createDataFrame([(i, x) for i, x in enumerate(v.tolist())] + [(3, v[3].tolist())], "vec_id long, v array<long>")
+    queries = vectors.where("vec_id between 590 and 599")
+    meetings, blocks, _ = topk.plan_search(vectors, queries, 3)
+    assert 0 < meetings.count() < blocks.count() / 2
+    got = topk.top_products(vectors, queries, 3)
+    expected = {(q, int(j)) for q in range(590, 600) for j in [j for j in np.lexsort((np.arange(600), -(v @ v[q]))) if j != q][:3]}
+    assert {(r.query_id, r.vec_id) for r in got.collect()} == expected
