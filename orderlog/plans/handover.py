@@ -82,3 +82,5 @@ SELECT t.src_partition, t.src_offset,
                    'orderValue', t.orderValue, 'orderTs', t.orderTs, 'productTs', v.productTs)::VARCHAR AS value
 FROM taken t JOIN v ON v.src_partition = t.tp AND v.src_offset = t.tof JOIN arrived a ON a.productId = t.productId
 """
+
+ORACLE_SQL = {"backfill_then_live_job": BACKFILL_THEN_LIVE_JOB_SQL}

@@ -4,10 +4,10 @@ import os
 
 import pytest
 
-from orderlog.plans import log_queries, monitoring, report_jobs, topic_jobs
+from orderlog.plans import corrections, handover, log_queries, monitoring, report_jobs, topic_jobs
 from orderlog.plans.compare import diff
 
-CASES = [(name, module, sql) for module in (log_queries, topic_jobs, monitoring, report_jobs)
+CASES = [(name, module, sql) for module in (log_queries, topic_jobs, monitoring, report_jobs, corrections, handover)
          for name, sql in module.ORACLE_SQL.items()]
 
 
