@@ -4,11 +4,12 @@ import os
 
 import pytest
 
-from orderlog.plans import corrections, handover, hourly_sales, log_queries, monitoring, report_jobs, topic_jobs
+from orderlog.plans import (corrections, handover, hourly_sales, log_queries, monitoring, report_jobs, republish,
+                            topic_jobs)
 from orderlog.plans.compare import diff
 
 CASES = [(name, module, sql) for module in (log_queries, topic_jobs, monitoring, report_jobs, corrections, handover,
-                                           hourly_sales)
+                                           hourly_sales, republish)
          for name, sql in module.ORACLE_SQL.items()]
 
 
