@@ -37,6 +37,7 @@ from orderlog.sources import transport as X
 from orderlog.sources.encode import json_value, record_texts
 from orderlog.streaming import stateful as ST
 from orderlog.streaming.join import buffered_join
+from orderlog.streaming.once import first_deliveries
 from orderlog.streaming.sinks import late_report_batches, per_batch_output
 from orderlog.streaming.windows import stream_window_stats
 
@@ -52,6 +53,22 @@ def _arrived(records: DataFrame) -> DataFrame:
     return records.withColumn("arrivalUs", F.unix_micros("record_ts"))
 
 
+def new_records(raw: DataFrame) -> DataFrame:
+    """Raw records of a stream without those that were delivered before.
+
+    Offsets already delivered are remembered as intervals, so a job that runs for
+    years keeps a few numbers for each partition, not every record's identity.
+    """
+    # Times pass through the operator as numbers, which no time zone can shift.
+    once = first_deliveries(_arrived(raw).drop("record_ts"), "src_offset", ("topic", "src_partition"))
+    return once.withColumn("record_ts", F.timestamp_micros("arrivalUs"))
+
+
+def _new_rows(raw: DataFrame, spec: S.TopicSpec) -> DataFrame:
+    """Valid records of one topic, each delivery after the first left out."""
+    return S.decode_topic(new_records(raw.where(F.col("topic") == spec.topic)), spec, deduplicate=False)
+
+
 def enrichment_stream(raw: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Raw orders and products records to enriched-order records (``src_partition``, ``src_offset``, ``value``).
 
@@ -61,10 +78,8 @@ def enrichment_stream(raw: DataFrame, stored: DataFrame | None = None) -> DataFr
     A new join can start from the ``stored`` versions and waiting orders of an earlier
     run (columns ``JOIN_COLUMNS``) instead of a full replay.
     """
-    records = S.distinct_records(_arrived(raw))
-    orders = (S.decode_topic(records, S.ORDERS_SPEC, deduplicate=False)
-              .withColumn("kind", F.lit("order")).withColumn("side", F.lit(SIDE_ORDERS)))
-    versions = (S.decode_topic(records, S.PRODUCTS_SPEC, deduplicate=False)
+    orders = _new_rows(raw, S.ORDERS_SPEC).withColumn("kind", F.lit("order")).withColumn("side", F.lit(SIDE_ORDERS))
+    versions = (_new_rows(raw, S.PRODUCTS_SPEC)
                 .withColumn("kind", F.lit("version")).withColumn("side", F.lit(SIDE_PRODUCTS)))
     log = orders.unionByName(versions, allowMissingColumns=True).select(*JOIN_COLUMNS)
     processor = ST.BufferedEnrichment(order=("arrivalUs", "side", "src_partition", "src_offset"),
@@ -75,8 +90,7 @@ def enrichment_stream(raw: DataFrame, stored: DataFrame | None = None) -> DataFr
 
 def decoded_enriched(raw: DataFrame) -> DataFrame:
     """Valid records of the orders-with-products topic as typed rows with their arrival."""
-    decoded = S.decode_topic(_arrived(raw), S.ENRICHED_SPEC)
-    return decoded.select("src_partition", "src_offset", "arrivalUs", "record_ts", *ENRICHED_FIELDS)
+    return _new_rows(raw, S.ENRICHED_SPEC).select("src_partition", "src_offset", "arrivalUs", "record_ts", *ENRICHED_FIELDS)
 
 
 def running_totals_stream(enriched: DataFrame) -> DataFrame:
@@ -93,7 +107,7 @@ def sliding_stats_stream(enriched: DataFrame) -> DataFrame:
 
 def quarantine_query(raw: DataFrame, folder: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     """Write the invalid records that the jobs leave out, with their reasons, to ``folder``."""
-    rejected = S.quarantine(raw, deduplicate=False)
+    rejected = S.quarantine(new_records(raw), deduplicate=False)
     return _started(rejected.writeStream.format("parquet").option("path", folder)
                     .option("checkpointLocation", f"{checkpoint}/quarantine").outputMode("append"),
                     "quarantine", available_now)

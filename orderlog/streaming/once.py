@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +13,11 @@ from orderlog.streaming.stateful import FirstDeliveries
 LANES = 16
 
 
-def first_deliveries(records: DataFrame, position: str = "seq", partition: str | None = None, lanes: int = LANES) -> DataFrame:
+def first_deliveries(records: DataFrame, position: str = "seq", partition: str | Sequence[str] = (),
+                     lanes: int = LANES) -> DataFrame:
     """The first delivery of every record of a stream, by the record's position in its source.
 
-    Positions are whole numbers, unique within ``partition`` (if named).  They are
+    Positions are whole numbers, unique within ``partition`` (one or more columns, if any).  They are
     remembered as intervals, so memory grows with gaps between them, not with records.
     Neighbouring positions go to different state keys, each of which sees every
     ``lanes``-th one, so no partition is held up by one task.
@@ -22,6 +25,6 @@ def first_deliveries(records: DataFrame, position: str = "seq", partition: str |
     at = F.col(position)
     lane = F.pmod(at, F.lit(lanes))
     placed = records.withColumn("lane", lane).withColumn("place", F.expr(f"(`{position}` - pmod(`{position}`, {lanes})) div {lanes}"))
-    keys = ([partition] if partition else []) + ["lane"]
+    keys = [*([partition] if isinstance(partition, str) else partition), "lane"]
     return placed.groupBy(*keys).transformWithStateInPandas(
         FirstDeliveries(records.columns), outputStructType=records.schema, outputMode="Append", timeMode="None")

@@ -44,7 +44,7 @@ def test_jobs_over_landing_folders(spark, small_tables):
     _finish(jobs.join_products_job(spark, os.path.join(folder, "ck-join"), X.FILES, source=landing,
                                    target=enriched_dir, available_now=True,
                                    quarantine=os.path.join(folder, "quarantine")))
-    rejected = spark.read.parquet(os.path.join(folder, "quarantine")).dropDuplicates(["topic", "src_partition", "src_offset"])
+    rejected = spark.read.parquet(os.path.join(folder, "quarantine"))
     left_out = topic_jobs.quarantine_bad_messages(spark, small_tables).where("topic <> 'orders-with-products'")
     assert sorted(map(str, rejected.collect())) == sorted(map(str, left_out.select(*rejected.columns).collect()))
     published = X.read_topics(spark, ["orders-with-products"], X.FILES, folder=enriched_dir).select(
