@@ -6,11 +6,11 @@
   range of the enriched-order log, carrying the watermark across batches so the
   result does not depend on where the batches are cut.
 
-Each batch reads the last committed version plus its own range of the log and
-commits a new version (see ``sources.versioned``) together with the last ``seq``
-it applied; re-running a batch rewrites the same version.  A table that is
-opened again (``root``) continues after that ``seq``, so a log that has grown
-since is applied to its end.
+Each batch reads its own range of the log and adds what follows from it to the
+table (see ``sources.versioned.MergedTable``) together with the last ``seq`` it
+applied, so its cost follows the range and not the table; re-running a batch
+replaces what it wrote.  A table that is opened again (``root``) continues after
+that ``seq``, so a log that has grown since is applied to its end.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from orderlog.plans.log_queries import _MARKED_SQL, _TUMBLING_TOTALS_SQL
 from orderlog.schemas import MONEY_SUM
 from orderlog.session import new_run_folder
 from orderlog.sources import tables as T
-from orderlog.sources.versioned import VersionedTable
+from orderlog.sources.versioned import MergedTable, VersionedTable
 from orderlog.streaming.replay import Batches, range_starts
 
 DEFAULT_BATCHES = 4
@@ -66,27 +66,16 @@ def _next_ranges(table: VersionedTable, log: DataFrame, batches: Batches) -> Ite
 
 # ---------------------------------------------------------------- product dimension
 
-def upsert_versions(current: DataFrame, versions: DataFrame) -> DataFrame:
-    """The dimension after applying ``versions`` (all later than ``current``'s rows).
-
-    A stored row keeps its original position, so on an equal version time it wins
-    over the batch, and a version inserts its product or replaces the row only
-    with a strictly greater time.
-    """
-    return E.latest_products(current.select("seq", "productId", "productName", "productTs")
-                             .unionByName(E.valid_version_rows(versions)))
-
-
 def upsert_product_dimension(spark: SparkSession, tables_dir: str, batches: Batches = DEFAULT_BATCHES,
                              root: str | None = None) -> DataFrame:
     """Apply the product changelog range by range to a stored dimension table.
 
     ``batches`` is the number of equal-width ranges or the first ``seq`` of each.
     """
-    table = VersionedTable(spark, root or new_run_folder(spark, "product-dimension"), DIMENSION_SCHEMA)
+    # A version keeps its position, so of equal version times the one that arrived first stays.
+    table = MergedTable(spark, root or new_run_folder(spark, "product-dimension"), DIMENSION_SCHEMA, E.latest_products)
     for batch, _, versions, last in _next_ranges(table, T.product_changes(spark, tables_dir), batches):
-        previous = table.read(batch - 1) if batch else spark.createDataFrame([], DIMENSION_SCHEMA)
-        table.commit(batch, upsert_versions(previous, versions), lastSeq=last)
+        table.commit(batch, E.latest_products(E.valid_version_rows(versions)), lastSeq=last)
     return table.read().select("productId", "seq", "productName", "productTs")
 
 
@@ -114,10 +103,9 @@ def totals_delta(rows: DataFrame, carried_max: int | None) -> DataFrame:
              F.col("first.n").alias("productName"), "orderCount", "orderValue", "lastWindowEnd")
 
 
-def merge_totals(current: DataFrame, delta: DataFrame) -> DataFrame:
-    """Lifetime totals after adding a range's totals; the first counted window keeps the name."""
-    both = current.unionByName(delta)
-    return both.groupBy("productId").agg(
+def merge_totals(totals: DataFrame) -> DataFrame:
+    """Lifetime totals from those of several ranges; the first counted window keeps the name."""
+    return totals.groupBy("productId").agg(
         F.min(F.struct(F.col("firstWindowEnd").alias("w"), F.col("firstSeq").alias("s"),
                        F.col("productName").alias("n"))).alias("first"),
         F.sum("orderCount").alias("orderCount"),
@@ -133,13 +121,11 @@ def incremental_running_totals(spark: SparkSession, tables_dir: str, batches: Ba
 
     ``batches`` is the number of equal-width ranges or the first ``seq`` of each.
     """
-    table = VersionedTable(spark, root or new_run_folder(spark, "running-totals"), TOTALS_SCHEMA)
+    table = MergedTable(spark, root or new_run_folder(spark, "running-totals"), TOTALS_SCHEMA, merge_totals)
     for batch, previous, rows, last in _next_ranges(table, T.enriched_orders(spark, tables_dir), batches):
         orders, carried = L.valid_orders(rows), previous.get("maxTs")
-        current = table.read(batch - 1) if batch else spark.createDataFrame([], TOTALS_SCHEMA)
         known = [ts for ts in (carried, orders.agg(F.max("orderTs")).first()[0]) if ts is not None]
-        table.commit(batch, merge_totals(current, totals_delta(orders, carried)), lastSeq=last,
-                     maxTs=max(known, default=None))
+        table.commit(batch, totals_delta(orders, carried), lastSeq=last, maxTs=max(known, default=None))
     return table.read().select("productId", "productName", "orderCount", "orderValue", "lastWindowEnd")
 
 

@@ -2,11 +2,14 @@
 
 import os
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from orderlog.plans import incremental, log_queries, stream_queries
+from orderlog.sources.versioned import MergedTable
 
 
 def same_rows(a, b):
@@ -46,6 +49,26 @@ def test_totals_follow_a_grown_log(spark, small_tables, half_log):
     assert same_rows(grown.select("productId", "lastWindowEnd", "orderCount"), last_totals(spark, small_tables))
 
 
+def test_merged_table_keeps_every_state_and_rewrites_little(spark):
+    folder = tempfile.mkdtemp(prefix="orderlog-merged-")
+    schema = StructType([StructField("k", StringType()), StructField("n", LongType())])
+    table = MergedTable(spark, folder, schema, lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")))
+    assert table.read().count() == 0
+    expected, states = Counter(), []
+    for batch in range(11):
+        added = {"every": 1, f"only {batch}": batch}
+        table.commit(batch, spark.createDataFrame(list(added.items()), schema))
+        if batch % 4 == 1:  # a batch that runs again replaces what it wrote
+            table.commit(batch, spark.createDataFrame(list(added.items()), schema))
+        expected.update(added)
+        states.append(dict(expected))
+        assert {r.k: r.n for r in table.read().collect()} == {"only 0": 0} | states[-1]
+    assert {r.k: r.n for r in table.read(5).collect()} == {"only 0": 0} | states[5]
+    # Of eleven batches' own rows, the ninth's are stored by the ninth and tenth commit alone.
+    assert spark.read.parquet(folder + "/rows=*").where("k = 'only 8'").count() == 2
+    assert spark.read.parquet(folder + "/rows=10").count() == 2
+
+
 def test_one_row_per_batch_equals_the_table_form(spark):
     """Invented orders; 61000 closes the first minute, so the order after it is dropped."""
     folder = tempfile.mkdtemp(prefix="orderlog-few-")
