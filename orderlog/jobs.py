@@ -158,7 +158,7 @@ def aggregate_orders_job(spark: SparkSession, checkpoint: str, transport: str =
                          source: str | None = None, target: str | None = None,
                          bootstrap_servers: str | None = None,
                          max_per_trigger: int | None = None, available_now: bool = False) -> list[StreamingQuery]:
-    """Late report and running totals from one read of the enriched-order topic.
+    """Late report and running totals of the enriched-order topic, each a query with its own read of it.
 
     Both outputs go under ``target`` (``late_orders`` written per micro-batch,
     replacing a retried batch; ``running_totals`` through the file sink), or to

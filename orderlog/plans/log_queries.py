@@ -432,7 +432,7 @@ TOP_REPORT_SQL = (TOP_PRODUCTS_SQL.replace("SELECT windowEnd, rank::INTEGER AS r
 
 
 def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated top three products per sliding window with a bounded-memory sketch."""
+    """Top three products per sliding window however many there are, from counts that can spill to disk."""
     return R.approx_top_products(_marked(spark, tables_dir), 3)
 
 

@@ -214,14 +214,17 @@ def _hour(micros: Column) -> Column:
 def _orders_with_first_version(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Valid order records with the arrival of their product's first version (null if none), and the versions.
 
-    A version that arrives at the same instant as an order comes before it.
+    A version that arrives at the same instant as an order comes before it.  Both are
+    checkpointed, so that the reports made from them do not decode the records again.
     """
+    checkpoint_root(raw.sparkSession)
+
     def arrived(spec: S.TopicSpec) -> DataFrame:
         return S.decode_topic(raw, spec).select("productId", F.unix_micros("record_ts").alias("us"))
 
-    versions = arrived(S.PRODUCTS_SPEC)
+    versions = arrived(S.PRODUCTS_SPEC).checkpoint()
     firsts = versions.groupBy("productId").agg(F.min("us").alias("firstUs"))
-    return arrived(S.ORDERS_SPEC).join(firsts, "productId", "left"), versions
+    return arrived(S.ORDERS_SPEC).join(firsts, "productId", "left").checkpoint(), versions
 
 
 def enrichment_latency(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -150,7 +150,7 @@ def aggregate_orders_job(spark: SparkSession, tables_dir: str, out_dir: str | No
     """The aggregate job: writes late report, quarantine and running totals, and returns the totals.
 
     All three come from one read: the checked records are checkpointed, so nothing
-    is decoded again.  Outputs go to new folders under ``out_dir``, by default a
+    is decoded again, and so are the valid ones with their watermark.  Outputs go to new folders under ``out_dir``, by default a
     folder of this run.
     """
     folder = out_dir or new_run_folder(spark, "aggregate-orders")
@@ -158,7 +158,8 @@ def aggregate_orders_job(spark: SparkSession, tables_dir: str, out_dir: str | No
     checked = S.check_topic(S.distinct_records(raw), S.ENRICHED_SPEC).checkpoint()
     rejected = F.col("reason").isNotNull()
     checked.where(rejected).select(*S.IDENTITY, "value", "reason").write.parquet(f"{folder}/quarantine")
-    marked = _marked(checked.where(~rejected), arrival_width(checked))
+    valid = checked.where(~rejected).select("src_partition", "src_offset", "record_ts", *ENRICHED_FIELDS)
+    marked = _marked(valid, arrival_width(checked)).checkpoint()
     aggregate_late_report(marked).write.parquet(f"{folder}/late_orders")
     aggregate_running_totals(marked).write.parquet(f"{folder}/running_totals")
     return spark.read.parquet(f"{folder}/running_totals")
