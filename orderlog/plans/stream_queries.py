@@ -19,9 +19,8 @@ from orderlog.plans.log_queries import ENRICH_ORDERS_SQL, PENDING_ORDERS_SQL
 from orderlog.operators.enrich import valid_order_rows, valid_version_rows
 from orderlog.sources import tables as T
 from orderlog.sources.transport import print_lines
-from orderlog.session import stateful_queries
 from orderlog.streaming import stateful as ST
-from orderlog.streaming.join import buffered_join
+from orderlog.streaming.join import buffered_join, waiting_orders
 from orderlog.streaming.replay import Batches, Replay, end_of_input, range_starts
 from orderlog.streaming.sinks import late_report_batches, per_batch_output
 from orderlog.streaming.windows import stream_window_stats
@@ -167,13 +166,7 @@ def stream_enrich_orders(spark: SparkSession, tables_dir: str, batches: Batches
 def stream_pending_orders(spark: SparkSession, tables_dir: str, batches: Batches = DEFAULT_BATCHES) -> DataFrame:
     """Orders still waiting in the streaming join's state, read back from the state store."""
     _, checkpoint = run_stream_enrichment(spark, tables_dir, batches)
-    with stateful_queries(spark):
-        state = (spark.read.format("statestore").option("path", checkpoint)
-                 .option("stateVarName", ST.WAITING_STATE).load())
-    return state.select(F.col("list_element.seq").alias("seq"), F.col("list_element.orderId").alias("orderId"),
-                        F.col("key.productId").alias("productId"),
-                        F.col("list_element.orderValue").cast("decimal(18,2)").alias("orderValue"),
-                        F.col("list_element.orderTs").alias("orderTs"))
+    return waiting_orders(spark, checkpoint)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

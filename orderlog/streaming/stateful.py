@@ -2,9 +2,9 @@
 
 * ``RunningTotals``: lifetime count and value per product, updated as each of its
   one-minute windows closes; the state is kept forever, never expired.
-* ``BufferedEnrichment``: the arrival-order enrichment join.  Per product the
-  held version lives in value state and orders that arrived before the
-  product's first version wait in list state until it arrives.
+* ``BufferedEnrichment``: the arrival-order enrichment join.  The version held
+  per product lives in state, and so do orders that arrived before their
+  product's first version, until it arrives.
 
 * ``FirstDeliveries``: passes each record of an at-least-once topic on once,
   remembering the positions seen as intervals.
@@ -16,13 +16,13 @@ Spark does not keep row order through the shuffle.
 
 from __future__ import annotations
 
-import pickle
 import sys
 from collections.abc import Sequence
 from decimal import Decimal
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
@@ -59,14 +59,30 @@ class RunningTotals(StatefulProcessor):
         pass
 
 
+def packed(frame: pd.DataFrame) -> bytes:
+    """A frame as one value of the state, written and read in a single call whatever its rows."""
+    batch = pa.RecordBatch.from_pandas(frame, preserve_index=False)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def unpacked(value: bytes) -> pd.DataFrame:
+    return pa.ipc.open_stream(value).read_pandas()
+
+
 class BufferedEnrichment(StatefulProcessor):
     """Joins each order to the version its product holds when it arrives.
 
-    Input rows carry ``kind`` ('order' or 'version'), the arrival-order columns
-    ``order`` and the fields of both sides.  The held version is the first
-    version, replaced only by a version with a strictly greater ``productTs``.
-    Orders arriving before any version wait in list state and leave with the
-    first version, first in, first out; they are emitted once and never revised.
+    A state key serves many products, whose rows are joined together, so the
+    calls to the state grow with the keys and not with the products.  Input rows
+    carry ``is_version``, ``productId``, the arrival-order columns ``order``, and
+    ``ts``, ``text`` and ``cents``: an order's time, id and amount, or a version's time and name.
+
+    The held version is the first version, replaced only by a version with a
+    strictly greater time.  Orders arriving before any version wait in state and
+    leave with the first version; they are emitted once and never revised.
     ``carry`` names the order columns copied to the output (its identity).
     With ``emit_column``, the output also tells the arrival position at which a
     row was emitted: its own, or that of the version that released it.
@@ -81,94 +97,137 @@ class BufferedEnrichment(StatefulProcessor):
     def output_schema(self) -> str:
         carried = ", ".join(f"{c} {_CARRY_TYPES[c]}" for c in self.carry)
         extra = f", {self.emit_column} bigint" if self.emit_column else ""
-        return (f"{carried}, orderId string, productId string, productName string, orderValue decimal(18,2), "
-                f"orderTs bigint, productTs bigint{extra}")
+        return f"{carried}, orderId string, productId string, productName string, cents bigint, orderTs bigint, productTs bigint{extra}"
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        carried = ", ".join(f"{c} {_CARRY_TYPES[c]}" for c in self.carry)
-        self.held = handle.getValueState(HELD_STATE, "productTs bigint, productName string, emitAt bigint")
-        self.waiting = handle.getListState(
-            WAITING_STATE, f"{carried}, orderId string, orderValue string, orderTs bigint")
+        # The version held per product, and the number of entries with waiting orders.
+        self.held = handle.getValueState(HELD_STATE, "versions binary, waiting int")
+        self.waiting = handle.getMapState(WAITING_STATE, "n int", "orders binary")
         self.parked = handle.getMapState("parked", "n int", "orders binary")
 
+    def _stored(self) -> tuple[pd.DataFrame, int]:
+        if self.held.exists():
+            versions, waiting = self.held.get()
+            return unpacked(versions), waiting
+        return pd.DataFrame({"productId": [], "ts": np.array([], "int64"), "text": []}), 0
+
     def handleInitialState(self, key, initialState, timerValues):
-        """Take over the version held and the orders waiting when another run stopped."""
-        is_version = initialState["kind"] == "version"
-        for _, version in initialState[is_version].iterrows():
-            self.held.update((int(version["productTs"]), version["productName"], 0))
-        if not is_version.all():
-            self._wait(initialState[~is_version])
+        """Take over the versions held and the orders waiting when another run stopped."""
+        versions, waiting = self._stored()
+        is_version = initialState["is_version"].to_numpy(bool)
+        versions = pd.concat([versions, initialState.loc[is_version, versions.columns]], ignore_index=True)
+        self.held.update((packed(versions), self._wait([initialState[~is_version]], waiting)))
 
     def handleInputRows(self, key, rows, timerValues):
         versions, orders, size, parked = [], [], 0, 0
         for frame in rows:
-            is_version = frame["kind"] == "version"
+            is_version = frame["is_version"].to_numpy(bool)
             versions.append(frame[is_version])
             orders.append(frame[~is_version])
             size += len(orders[-1])
             if size >= PARK_ROWS:
                 # Which version an order takes is known only once all rows are read.
-                self.parked.updateValue((parked,), (pickle.dumps(pd.concat(orders, ignore_index=True)),))
+                self.parked.updateValue((parked,), (packed(pd.concat(orders, ignore_index=True)),))
                 orders, size, parked = [], 0, parked + 1
 
-        log = pd.concat(versions, ignore_index=True).sort_values(self.order, kind="stable", ignore_index=True)
-        held = self.held.get() if self.held.exists() else None
-        # The versions that orders of this batch can take: the one held before, if any, and each change.
-        taken, changes, first = [held], [], None
-        emit_at = log[self.order[0]].astype("int64").tolist() if self.emit_column else [0] * len(log)
-        for at, ts, name, emit in zip(range(len(log)), log["productTs"].astype("int64").tolist(),
-                                      log["productName"].tolist(), emit_at):
-            if held is None or ts > held[0]:
-                if held is None:
-                    first = (ts, name, emit)
-                held = (ts, name, emit)
-                changes.append(at)
-                taken.append(held)
-        if changes:
-            self.held.update(held)
-        if first and self.waiting.exists():
-            # Release the backlog chunk by chunk, so a long wait list is never held in memory whole.
-            for chunk in _chunks(self.waiting.get(), RELEASE_CHUNK_ROWS):
-                frame = pd.DataFrame(chunk, columns=[*self.carry, "orderId", "orderValue", "orderTs"])
-                frame["orderValue"] = frame["orderValue"].map(Decimal)
-                yield self._enriched(key, frame, [first] * len(frame), first[2])
-            self.waiting.clear()
-        marks = log.iloc[changes][self.order].assign(change=1)
+        held, waiting = self._stored()
+        before = waiting
+        changes = self._changes(held, pd.concat(versions, ignore_index=True))
+        products, starts = np.unique(changes["code"].to_numpy(), return_index=True)
+        ids = pd.Index(changes["productId"].to_numpy()[starts], dtype=object)
+        changed = bool(changes["new"].any())
+        new_products = ids[changes["new"].to_numpy(bool)[starts]]
+        if waiting and len(new_products):
+            waiting = yield from self._release(waiting, new_products, changes.iloc[starts], ids)
+        late = []
         for n in range(parked):
-            yield from self._join(key, pickle.loads(self.parked.getValue((n,))[0]), marks, taken, first)
+            yield from self._join(unpacked(self.parked.getValue((n,))[0]), changes, starts, ids, late)
             self.parked.removeKey((n,))
+            waiting, late = self._wait(late, waiting), []
         if size:
-            yield from self._join(key, pd.concat(orders, ignore_index=True), marks, taken, first)
-
-    def _join(self, key, orders: pd.DataFrame, marks: pd.DataFrame, taken: list, first):
-        """Orders with the version held at their arrival; those before any version leave with the first or wait."""
-        log = pd.concat([marks, orders.assign(change=0)], ignore_index=True) if len(marks) else orders.assign(change=0)
-        log = log.sort_values(self.order, kind="stable")
-        n_changes = log["change"].cumsum()[log["change"] == 0].to_numpy()
-        orders = log[log["change"] == 0]
-        early = (n_changes == 0) & (taken[0] is None)
-        if not early.all():
-            own = orders[~early]
-            emit = own[self.order[0]].astype("int64").to_numpy() if self.emit_column else 0
-            yield self._enriched(key, own, [taken[n] for n in n_changes[~early]], emit)
-        if early.any():
-            rest = orders[early]
-            if first:
-                yield self._enriched(key, rest, [first] * len(rest), first[2])
-            else:
-                self._wait(rest)
-
-    def _wait(self, orders: pd.DataFrame) -> None:
-        self.waiting.appendList(list(zip(*[orders[c].astype("int64").tolist() for c in self.carry], orders["orderId"].tolist(),
-                                         orders["orderValue"].map(str).tolist(), orders["orderTs"].astype("int64").tolist())))
-
-    def _enriched(self, key, orders: pd.DataFrame, versions: list, emit_at) -> pd.DataFrame:
-        frame = {c: orders[c].astype("int64").to_numpy() for c in self.carry}
-        frame |= {"orderId": orders["orderId"].to_numpy(), "productId": key[0], "productName": [v[1] for v in versions],
-                  "orderValue": orders["orderValue"].to_numpy(), "orderTs": orders["orderTs"].astype("int64").to_numpy(),
-                  "productTs": [v[0] for v in versions]}
+            yield from self._join(pd.concat(orders, ignore_index=True), changes, starts, ids, late)
+            waiting = self._wait(late, waiting)
+        if changed or waiting != before:
+            last = np.append(starts[1:], len(changes)) - 1 if len(products) else starts
+            self.held.update((packed(changes.iloc[last][["productId", "ts", "text"]]), waiting))
+
+    def _changes(self, held: pd.DataFrame, versions: pd.DataFrame) -> pd.DataFrame:
+        """Per product, in arrival order, the version held before (if any) and each one that replaced it."""
+        log = pd.concat([held.assign(new=0, **dict.fromkeys(self.order, 0)), versions.assign(new=1)], ignore_index=True)
+        log["code"] = pd.factorize(log["productId"])[0]
+        log = log.iloc[np.lexsort([*[log[c].to_numpy("int64") for c in reversed(self.order)], log["new"], log["code"]])]
+        code, ts = log["code"].to_numpy(), log["ts"].astype("int64")
+        highest = ts.groupby(code).cummax().to_numpy()
+        first = np.append(True, code[1:] != code[:-1])[:len(code)]
+        takes_over = first | (ts.to_numpy() > np.append(0, highest[:-1])[:len(code)])
+        return log[takes_over]
+
+    def _join(self, orders: pd.DataFrame, changes: pd.DataFrame, starts: np.ndarray, ids: pd.Index, late: list):
+        """Orders with the version held at their arrival, or else their product's first; the others go to ``late``."""
+        product = ids.get_indexer(orders["productId"])
+        known = product >= 0
+        if not known.all():
+            late.append(orders[~known])
+            orders, product = orders[known], product[known]
+        if not len(orders):
+            return
+        n = len(changes)
+        marks = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, n)))
+        code = np.concatenate([marks, product])
+        new = np.concatenate([changes["new"].to_numpy("int64"), np.ones(len(orders), "int64")])
+        at = [np.concatenate([changes[c].to_numpy("int64"), orders[c].to_numpy("int64")]) for c in reversed(self.order)]
+        log = np.lexsort([*at, new, code])
+        is_order = log >= n
+        taken = (np.cumsum(~is_order) - 1)[is_order]
+        row = log[is_order] - n
+        orders, product = orders.iloc[row], product[row]
+        early = taken < starts[product]
+        taken = np.where(early, starts[product], taken)
+        yield self._enriched(orders, changes.iloc[taken], early)
+
+    def _release(self, waiting: int, products: pd.Index, firsts: pd.DataFrame, ids: pd.Index):
+        """Emit the waiting orders of products that got their first version; returns the number of entries left.
+
+        Entries are read one by one, so a long wait list is never held in memory whole.
+        """
+        kept = 0
+        for n in range(waiting):
+            orders = unpacked(self.waiting.getValue((n,))[0])
+            leaves = orders["productId"].isin(products).to_numpy()
+            if leaves.any():
+                out, orders = orders[leaves], orders[~leaves]
+                yield self._enriched(out, firsts.iloc[ids.get_indexer(out["productId"])], np.ones(len(out), bool))
+            if len(orders):
+                if leaves.any() or kept < n:
+                    self.waiting.updateValue((kept,), (packed(orders),))
+                kept += 1
+        for n in range(kept, waiting):
+            self.waiting.removeKey((n,))
+        return kept
+
+    def _wait(self, orders: list[pd.DataFrame], waiting: int) -> int:
+        """Add orders to the wait list, filling its last entry first; returns its number of entries."""
+        if not sum(map(len, orders)):
+            return waiting
+        columns = [*dict.fromkeys([*self.order, *self.carry]), "productId", "ts", "text", "cents"]
+        rows = pd.concat([o[columns] for o in orders], ignore_index=True)
+        if waiting:
+            last = unpacked(self.waiting.getValue((waiting - 1,))[0])
+            if len(last) < WAIT_ROWS:
+                rows, waiting = pd.concat([last, rows], ignore_index=True), waiting - 1
+        for start in range(0, len(rows), WAIT_ROWS):
+            self.waiting.updateValue((waiting,), (packed(rows.iloc[start:start + WAIT_ROWS]),))
+            waiting += 1
+        return waiting
+
+    def _enriched(self, orders: pd.DataFrame, versions: pd.DataFrame, early: np.ndarray) -> pd.DataFrame:
+        frame = {c: orders[c].to_numpy("int64") for c in self.carry}
+        frame |= {"orderId": orders["text"].to_numpy(), "productId": orders["productId"].to_numpy(),
+                  "productName": versions["text"].to_numpy(), "cents": orders["cents"].to_numpy("int64"),
+                  "orderTs": orders["ts"].to_numpy("int64"), "productTs": versions["ts"].to_numpy("int64")}
         if self.emit_column:
-            frame[self.emit_column] = emit_at
+            at = self.order[0]
+            frame[self.emit_column] = np.where(early, versions[at].to_numpy("int64"), orders[at].to_numpy("int64"))
         return pd.DataFrame(frame)
 
     def close(self) -> None:
@@ -208,23 +267,11 @@ class FirstDeliveries(StatefulProcessor):
         pass
 
 
-# Orders of one product that are joined together; more in one micro-batch are parked in state meanwhile.
+# Orders of one state key that are joined together; more in one micro-batch are parked in state meanwhile.
 PARK_ROWS = 50_000
 
-# Rows per output frame when waiting orders are released.
-RELEASE_CHUNK_ROWS = 10_000
-
-
-def _chunks(rows, size: int):
-    batch = []
-    for row in rows:
-        batch.append(row)
-        if len(batch) == size:
-            yield batch
-            batch = []
-    if batch:
-        yield batch
-
+# Waiting orders in one entry of the state.
+WAIT_ROWS = 5_000
 
 # Types of the order columns a processor may carry to its output.
 _CARRY_TYPES = {"seq": "bigint", "src_partition": "int", "src_offset": "bigint"}

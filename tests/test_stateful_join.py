@@ -7,7 +7,7 @@ from orderlog.operators import enrich
 from orderlog.plans import log_queries, stream_queries
 from orderlog.session import stateful_queries
 from orderlog.streaming import stateful
-from orderlog.streaming.join import SPREAD, buffered_join
+from orderlog.streaming.join import GROUPS, SPREAD, buffered_join, waiting_orders
 
 FRAME_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
@@ -37,8 +37,29 @@ def test_a_hot_product_uses_many_state_keys(spark, small_tables, tmp_path):
                  .writeStream.format("parquet").option("path", f"{tmp_path}/out").option("checkpointLocation", f"{tmp_path}/ck").trigger(availableNow=True).start())
         query.awaitTermination()
         state = spark.read.format("statestore").option("path", f"{tmp_path}/ck").option("stateVarName", stateful.HELD_STATE).load()
-        assert state.where("key.productId = '100'").count() == SPREAD
+        held = [stateful.unpacked(r.value.versions)["productId"].tolist() for r in state.collect()]
+        assert sum(products.count("100") for products in held) == SPREAD
     sides = [log.where(F.col("kind") == kind) for kind in ("order", "version")]
     got = spark.read.parquet(f"{tmp_path}/out")
     expected = enrich.enrich_orders(*sides)
     assert sorted(map(str, got.select(*expected.columns).collect())) == sorted(map(str, expected.collect()))
+
+
+def test_products_share_state_keys(spark, tmp_path):
+    """Made up: 3,000 products of one version and one order, half of them ordered before the product arrives."""
+    rows = spark.range(6000).selectExpr("id % 3000 AS p", "id AS seq").selectExpr(
+        "IF((seq < 3000) = (p % 2 = 0), 'order', 'version') AS kind", "seq", "string(p) AS productId", "string(seq) AS orderId",
+        "cast(p AS decimal(18,2)) AS orderValue", "seq AS orderTs", "concat('v', p) AS productName", "p AS productTs")
+    log = f"{tmp_path}/log"
+    rows.limit(0).write.parquet(log)
+    with stateful_queries(spark):
+        for part in ("seq < 3000", "seq >= 3000"):
+            rows.where(part).write.mode("append").parquet(log)
+            query = (buffered_join(spark.readStream.schema(rows.schema).parquet(log), stateful.BufferedEnrichment())
+                     .writeStream.format("parquet").option("path", f"{tmp_path}/out").option("checkpointLocation", f"{tmp_path}/ck").trigger(availableNow=True).start())
+            query.awaitTermination()
+            assert waiting_orders(spark, f"{tmp_path}/ck").count() == (1500 if part == "seq < 3000" else 0)
+        state = spark.read.format("statestore").option("path", f"{tmp_path}/ck").option("stateVarName", stateful.HELD_STATE).load()
+        assert state.count() <= GROUPS * SPREAD
+    got = {(r.productId, r.productName, r.emitSeq, r.orderValue) for r in spark.read.parquet(f"{tmp_path}/out").collect()}
+    assert got == {(str(p), f"v{p}", p + 3000, p) for p in range(3000)}
