@@ -12,8 +12,11 @@ changelog is replayed in full on every fresh start.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Mapping, Sequence
 
+import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -148,9 +151,25 @@ def console_batches(lines: Callable[[DataFrame], DataFrame]) -> Callable[[DataFr
 
 
 def print_lines(texts: DataFrame, column: str) -> None:
-    """Print a text column whole, row by row; the driver holds one partition at a time."""
-    for row in texts.select(column).toLocalIterator():
-        print(row[0])
+    """Print a text column whole, row by row.
+
+    Tasks join and compress many lines at a time, so the driver only unpacks and
+    prints them; it holds one compressed partition at a time.
+    """
+    def joined(batches):
+        for batch in batches:
+            if batch.num_rows:
+                lines = b"\n".join(b"None" if line is None else line for line in batch.column(0).to_pylist())
+                yield pa.RecordBatch.from_arrays([pa.array([zlib.compress(lines, 1)], pa.binary())], ["lines"])
+
+    chunks = texts.select(F.col(column).cast("binary")).mapInArrow(joined, "lines binary").persist(StorageLevel.DISK_ONLY)
+    try:
+        # All tasks prepare their lines at once; the iterator then fetches one partition after the other.
+        chunks.count()
+        for row in chunks.toLocalIterator():
+            print(zlib.decompress(row[0]).decode("utf-8", "replace"))
+    finally:
+        chunks.unpersist()
 
 
 def _required(value: str | None, name: str) -> str:

@@ -118,3 +118,19 @@ def test_late_report_needs_the_previous_maximum(spark):
     assert sorted((r.batch_id, r.orderTs, r.watermark) for r in late.collect()) == [(1, 70, 99), (1, 98, 99), (2, 98, 99)]
     with pytest.raises(RuntimeError):
         write(orders(1), 4)
+
+
+def test_lines_reach_the_console_many_at_a_time(spark, capsys, monkeypatch):
+    fetched = []
+    texts = spark.range(0, 20_000, 1, 2).selectExpr("IF(id = 7, NULL, concat('é ', id)) AS text")
+    rows = type(texts).toLocalIterator
+
+    def counted(df, *args, **kwargs):
+        for row in rows(df, *args, **kwargs):
+            fetched.append(row)
+            yield row
+
+    monkeypatch.setattr(type(texts), "toLocalIterator", counted)
+    X.print_lines(texts, "text")
+    assert capsys.readouterr().out.splitlines() == ["None" if i == 7 else f"é {i}" for i in range(20_000)]
+    assert len(fetched) <= 20
