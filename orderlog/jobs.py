@@ -39,7 +39,7 @@ from orderlog.streaming import stateful as ST
 from orderlog.streaming.join import buffered_join
 from orderlog.streaming.once import first_deliveries
 from orderlog.streaming.sinks import late_report_batches, per_batch_output
-from orderlog.streaming.windows import stream_window_stats
+from orderlog.streaming.windows import stream_running_totals, stream_window_stats
 
 ARRIVAL = ("arrivalUs", "src_partition", "src_offset")
 JOIN_COLUMNS = ("kind", "arrivalUs", "side", "src_partition", "src_offset", "productId", "orderId", "orderValue",
@@ -95,9 +95,7 @@ def decoded_enriched(raw: DataFrame) -> DataFrame:
 
 def running_totals_stream(enriched: DataFrame) -> DataFrame:
     """Lifetime totals per product, emitted as each of its one-minute windows closes."""
-    stats = stream_window_stats(enriched, order=ARRIVAL)
-    return stats.groupBy("productId").transformWithStateInPandas(
-        ST.RunningTotals(), outputStructType=ST.RUNNING_TOTALS_SCHEMA, outputMode="Append", timeMode="None")
+    return stream_running_totals(stream_window_stats(enriched, order=ARRIVAL))
 
 
 def sliding_stats_stream(enriched: DataFrame) -> DataFrame:

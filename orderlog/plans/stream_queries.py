@@ -20,6 +20,7 @@ from orderlog.operators.enrich import valid_order_rows, valid_version_rows
 from orderlog.sources import tables as T
 from orderlog.sources.transport import print_lines
 from orderlog.streaming import stateful as ST
+from orderlog.streaming import windows as W
 from orderlog.streaming.join import buffered_join, waiting_orders
 from orderlog.streaming.replay import Batches, Replay, end_of_input, range_starts
 from orderlog.streaming.sinks import late_report_batches, per_batch_output
@@ -76,9 +77,7 @@ def stream_running_totals(spark: SparkSession, tables_dir: str, batches: Batches
     out = f"{replay.folder}/out"
 
     def start(stream_df: DataFrame, checkpoint: str):
-        totals = stream_window_stats(stream_df).groupBy("productId").transformWithStateInPandas(
-            ST.RunningTotals(), outputStructType=ST.RUNNING_TOTALS_SCHEMA, outputMode="Append", timeMode="None")
-        return _append_to(out)(totals, checkpoint)
+        return _append_to(out)(W.stream_running_totals(stream_window_stats(stream_df)), checkpoint)
 
     replay.run(start, end_marker=marker)
     return spark.read.parquet(out).select("productId", "windowEnd", "productName", "orderCount", "orderValue")

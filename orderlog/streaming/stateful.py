@@ -36,29 +36,6 @@ HELD_STATE = "held"
 WAITING_STATE = "waiting"
 
 
-class RunningTotals(StatefulProcessor):
-    """Adds each closed window's statistic to the product's lifetime totals and emits them."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.totals = handle.getValueState("totals", "orderCount bigint, orderValue string, productName string")
-
-    def handleInputRows(self, key, rows, timerValues):
-        windows = pd.concat(list(rows), ignore_index=True).sort_values("windowEnd", kind="stable")
-        if self.totals.exists():
-            count, value, name = self.totals.get()
-            value = Decimal(value)
-        else:
-            count, value, name = 0, Decimal(0), windows["productName"].iloc[0]
-        counts = count + windows["orderCount"].astype("int64").cumsum()
-        values = [value + v for v in pd.Series(windows["orderValue"].map(Decimal)).cumsum()]
-        self.totals.update((int(counts.iloc[-1]), str(values[-1]), name))
-        yield pd.DataFrame({"productId": key[0], "windowEnd": windows["windowEnd"].astype("int64").to_numpy(),
-                            "productName": name, "orderCount": counts.to_numpy(), "orderValue": values})
-
-    def close(self) -> None:
-        pass
-
-
 def packed(frame: pd.DataFrame) -> bytes:
     """A frame as one value of the state, written and read in a single call whatever its rows."""
     batch = pa.RecordBatch.from_pandas(frame, preserve_index=False)
@@ -72,6 +49,38 @@ def unpacked(value: bytes) -> pd.DataFrame:
     return pa.ipc.open_stream(value).read_pandas()
 
 
+class RunningTotals(StatefulProcessor):
+    """Adds each closed window's statistic to its product's lifetime totals and emits them.
+
+    A state key serves many products, whose totals are read and written in one call.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.totals = handle.getValueState("totals", "products binary")
+
+    def handleInputRows(self, key, rows, timerValues):
+        windows = pd.concat(list(rows), ignore_index=True).sort_values("windowEnd", kind="stable")
+        totals = {}
+        if self.totals.exists():
+            stored = unpacked(self.totals.get()[0])
+            totals = {p: (n, Decimal(value), name) for p, n, value, name in stored.itertuples(index=False)}
+        after = []
+        for product, count, value, name in zip(windows["productId"], windows["orderCount"].tolist(), windows["orderValue"],
+                                               windows["productName"]):
+            n, total, name = totals.get(product, (0, Decimal(0), name))
+            totals[product] = n + count, total + value, name
+            after.append(totals[product])
+        counts, values, names = zip(*after)
+        self.totals.update((packed(pd.DataFrame(
+            [(p, n, str(value), name) for p, (n, value, name) in totals.items()],
+            columns=["productId", "orderCount", "orderValue", "productName"])),))
+        yield pd.DataFrame({"productId": windows["productId"].to_numpy(), "windowEnd": windows["windowEnd"].to_numpy("int64"),
+                            "productName": names, "orderCount": counts, "orderValue": values})
+
+    def close(self) -> None:
+        pass
+
+
 class BufferedEnrichment(StatefulProcessor):
     """Joins each order to the version its product holds when it arrives.
 

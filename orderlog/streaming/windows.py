@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from orderlog.operators.lateness import MINUTE_MS, valid_orders
 from orderlog.schemas import MONEY_SUM
+from orderlog.streaming.stateful import RUNNING_TOTALS_SCHEMA, RunningTotals
+
+#: State keys over which products are dealt for running totals. A running query keeps the number it was started with.
+TOTALS_GROUPS = 256
 
 
 def with_event_time(orders: DataFrame) -> DataFrame:
@@ -40,3 +44,10 @@ def stream_window_stats(orders: DataFrame, size: int = MINUTE_MS, slide: int | N
     if with_name:
         cols.append(F.col("_first.productName").alias("productName"))
     return stats.select(*cols, "orderCount", "orderValue")
+
+
+def stream_running_totals(stats: DataFrame) -> DataFrame:
+    """Lifetime totals per product, emitted as each of its windows in ``stats`` closes."""
+    grouped = stats.withColumn("group", F.pmod(F.xxhash64("productId"), F.lit(TOTALS_GROUPS)).cast("int")).groupBy("group")
+    return grouped.transformWithStateInPandas(
+        RunningTotals(), outputStructType=RUNNING_TOTALS_SCHEMA, outputMode="Append", timeMode="None")

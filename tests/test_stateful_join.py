@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderlog.operators import enrich
 from orderlog.plans import log_queries, stream_queries
 from orderlog.session import stateful_queries
-from orderlog.streaming import stateful
+from orderlog.streaming import stateful, windows
 from orderlog.streaming.join import GROUPS, SPREAD, buffered_join, waiting_orders
 
 FRAME_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
@@ -63,3 +63,20 @@ def test_products_share_state_keys(spark, tmp_path):
         assert state.count() <= GROUPS * SPREAD
     got = {(r.productId, r.productName, r.emitSeq, r.orderValue) for r in spark.read.parquet(f"{tmp_path}/out").collect()}
     assert got == {(str(p), f"v{p}", p + 3000, p) for p in range(3000)}
+
+
+def test_running_totals_of_many_products_share_state_keys(spark, tmp_path):
+    """Made up: 2,000 products with one window in each of two runs."""
+    stats = spark.range(4000).selectExpr("string(id % 2000) AS productId", "id AS windowEnd", "string(id) AS productName",
+                                         "id % 3 AS orderCount", "cast(id AS decimal(38,2)) AS orderValue")
+    source = f"{tmp_path}/in"
+    with stateful_queries(spark):
+        for part in ("windowEnd < 2000", "windowEnd >= 2000"):
+            stats.where(part).write.mode("append").parquet(source)
+            query = (windows.stream_running_totals(spark.readStream.schema(stats.schema).parquet(source)).writeStream.format("parquet")
+                     .option("path", f"{tmp_path}/out").option("checkpointLocation", f"{tmp_path}/ck").trigger(availableNow=True).start())
+            query.awaitTermination()
+        state = spark.read.format("statestore").option("path", f"{tmp_path}/ck").option("stateVarName", "totals").load()
+        assert state.count() <= windows.TOTALS_GROUPS
+    got = {tuple(r) for r in spark.read.parquet(f"{tmp_path}/out").collect()}
+    assert got == {(str(i % 2000), i, str(i % 2000), i % 3 + (i - 2000) % 3 * (i >= 2000), i + (i - 2000) * (i >= 2000)) for i in range(4000)}
