@@ -78,10 +78,11 @@ def enrichment_stream(raw: DataFrame, stored: DataFrame | None = None) -> DataFr
     A new join can start from the ``stored`` versions and waiting orders of an earlier
     run (columns ``JOIN_COLUMNS``) instead of a full replay.
     """
-    orders = _new_rows(raw, S.ORDERS_SPEC).withColumn("kind", F.lit("order")).withColumn("side", F.lit(SIDE_ORDERS))
-    versions = (_new_rows(raw, S.PRODUCTS_SPEC)
-                .withColumn("kind", F.lit("version")).withColumn("side", F.lit(SIDE_PRODUCTS)))
-    log = orders.unionByName(versions, allowMissingColumns=True).select(*JOIN_COLUMNS)
+    records = new_records(raw.where(F.col("topic").isin(S.ORDERS_SPEC.topic, S.PRODUCTS_SPEC.topic)))
+    is_order = F.col("topic") == S.ORDERS_SPEC.topic
+    log = (S.decode_together(records, S.ORDERS_SPEC, S.PRODUCTS_SPEC)
+           .withColumn("kind", F.when(is_order, "order").otherwise("version"))
+           .withColumn("side", F.when(is_order, SIDE_ORDERS).otherwise(SIDE_PRODUCTS)).select(*JOIN_COLUMNS))
     processor = ST.BufferedEnrichment(order=("arrivalUs", "side", "src_partition", "src_offset"),
                                       carry=("src_partition", "src_offset"), emit_column=None)
     enriched = buffered_join(log, processor, stored=stored)

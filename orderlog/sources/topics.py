@@ -15,6 +15,7 @@ partition and offset) are collapsed first.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -183,13 +184,25 @@ def decode_enriched(raw: DataFrame, strict: bool = False) -> DataFrame:
         "src_partition", "src_offset", "record_ts", *ENRICHED_FIELDS)
 
 
+def _reason_by_topic(specs: Iterable[TopicSpec]) -> Column:
+    reason = F.lit(None).cast("string")
+    for spec in specs:
+        reason = F.when(F.col("topic") == spec.topic, rejection_reason(spec)).otherwise(reason)
+    return reason.alias("reason")
+
+
 def record_reasons(records: DataFrame) -> DataFrame:
     """Records of the known topics with the ``reason`` they are rejected for, null for valid ones."""
     parsed = parse_values(records.where(F.col("topic").isin(*SPECS)))
-    reason = F.lit(None).cast("string")
-    for topic, spec in SPECS.items():
-        reason = F.when(F.col("topic") == topic, rejection_reason(spec)).otherwise(reason)
-    return _once(parsed, records.columns, [reason.alias("reason")])
+    return _once(parsed, records.columns, [_reason_by_topic(SPECS.values())])
+
+
+def decode_together(records: DataFrame, *specs: TopicSpec) -> DataFrame:
+    """Valid records of several topics in one pass, with the typed fields of all; a field that a topic lacks is null."""
+    parsed = parse_values(records.where(F.col("topic").isin(*[spec.topic for spec in specs])))
+    fields = {name: column for spec in specs for name, column in zip(spec.names, typed_fields(spec))}
+    checked = _once(parsed, records.columns, [_reason_by_topic(specs), *fields.values()])
+    return checked.where(F.col("reason").isNull()).drop("reason")
 
 
 def quarantine(raw: DataFrame, deduplicate: bool = True) -> DataFrame:

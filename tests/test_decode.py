@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlog.sources import topics as S
 from orderlog.sources.encode import encode_enriched, encode_orders, record_texts
@@ -97,3 +98,12 @@ def test_encode_round_trip(spark):
         '{"orderId":"1001","productId":"100","orderValue":10.00,"orderTs":1000}')
     texts = {r.seq: r.text for r in record_texts(orders, "Orders").collect()}
     assert texts[2] == "Orders{orderId='null', productId='100', orderValue='-0.50', orderTs='null'}"
+
+
+def test_topics_decoded_together_give_the_rows_of_each(spark, small_tables):
+    records = S.distinct_records(spark.read.parquet(f"{small_tables}/topic_messages.parquet"))
+    together = S.decode_together(records, S.ORDERS_SPEC, S.PRODUCTS_SPEC)
+    for spec in (S.ORDERS_SPEC, S.PRODUCTS_SPEC):
+        alone = S.decode_topic(records, spec, deduplicate=False)
+        own = together.where(F.col("topic") == spec.topic).select(*alone.columns)
+        assert sorted(map(str, own.collect())) == sorted(map(str, alone.collect()))
