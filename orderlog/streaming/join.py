@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from orderlog.schemas import MONEY
 from orderlog.session import stateful_queries
+from orderlog.streaming.bundles import bundled
 from orderlog.streaming.stateful import WAITING_STATE, BufferedEnrichment, unpacked
 
 #: Parts over which the orders of a product are dealt. A running join keeps the number it was started with.
@@ -26,6 +27,8 @@ SPREAD = 16
 #: State keys of a part, over which products are dealt.
 GROUPS = 16
 
+KEYS = ["group", "part"]
+
 
 def _dealt(log: DataFrame, processor: BufferedEnrichment, spread: int) -> DataFrame:
     is_version = F.col("kind") == "version"
@@ -38,7 +41,7 @@ def _dealt(log: DataFrame, processor: BufferedEnrichment, spread: int) -> DataFr
         F.when(is_version, F.col("productName")).otherwise(F.col("orderId")).alias("text"),
         F.when(is_version, F.lit(0)).otherwise((F.col("orderValue") * 100).cast("bigint")).alias("cents"))
     # Versions taken over from a table need no position: they were there before every new row.
-    return rows.fillna(0, [*dict.fromkeys([*processor.order, *processor.carry])])
+    return bundled(rows.fillna(0, [*dict.fromkeys([*processor.order, *processor.carry])]), KEYS)
 
 
 def _amount(cents: Column) -> Column:
@@ -53,9 +56,8 @@ def buffered_join(log: DataFrame, processor: BufferedEnrichment, spread: int = S
     that holds one, and the orders that still wait.  It is read by the first
     micro-batch and ignored when the join continues from a checkpoint.
     """
-    keys = ["group", "part"]
-    initial = None if stored is None else _dealt(stored, processor, spread).groupBy(*keys)
-    joined = _dealt(log, processor, spread).groupBy(*keys).transformWithStateInPandas(
+    initial = None if stored is None else _dealt(stored, processor, spread).groupBy(*KEYS)
+    joined = _dealt(log, processor, spread).groupBy(*KEYS).transformWithStateInPandas(
         processor, outputStructType=processor.output_schema(), outputMode="Append", timeMode="None", initialState=initial)
     return joined.withColumn("cents", _amount(F.col("cents"))).withColumnRenamed("cents", "orderValue")
 

@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlog.streaming.bundles import bundled
 from orderlog.streaming.stateful import FirstDeliveries
 
-#: State keys over which the positions of one source partition are dealt.
-LANES = 16
+#: State keys over which the positions of one source partition are dealt.  A prime number, so
+#: positions with even gaps (every second or every hundredth one) still reach all of them.
+LANES = 61
 
 
 def first_deliveries(records: DataFrame, position: str = "seq", partition: str | Sequence[str] = (),
@@ -26,5 +28,5 @@ def first_deliveries(records: DataFrame, position: str = "seq", partition: str |
     lane = F.pmod(at, F.lit(lanes))
     placed = records.withColumn("lane", lane).withColumn("place", F.expr(f"(`{position}` - pmod(`{position}`, {lanes})) div {lanes}"))
     keys = [*([partition] if isinstance(partition, str) else partition), "lane"]
-    return placed.groupBy(*keys).transformWithStateInPandas(
+    return bundled(placed.where(F.col("place").isNotNull()), keys).groupBy(*keys).transformWithStateInPandas(
         FirstDeliveries(records.columns), outputStructType=records.schema, outputMode="Append", timeMode="None")

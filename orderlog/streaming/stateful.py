@@ -17,7 +17,7 @@ Spark does not keep row order through the shuffle.
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from decimal import Decimal
 
 import numpy as np
@@ -26,6 +26,8 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
+from orderlog.streaming.bundles import unbundled
+
 # The processors are sent to the Python workers by value, so executors need not
 # have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -85,8 +87,8 @@ class BufferedEnrichment(StatefulProcessor):
     """Joins each order to the version its product holds when it arrives.
 
     A state key serves many products, whose rows are joined together, so the
-    calls to the state grow with the keys and not with the products.  Input rows
-    carry ``is_version``, ``productId``, the arrival-order columns ``order``, and
+    calls to the state grow with the keys and not with the products.  Input rows come in
+    bundles (``bundles``) and carry ``is_version``, ``productId``, the arrival-order columns ``order``, and
     ``ts``, ``text`` and ``cents``: an order's time, id and amount, or a version's time and name.
 
     The held version is the first version, replaced only by a version with a
@@ -123,13 +125,15 @@ class BufferedEnrichment(StatefulProcessor):
     def handleInitialState(self, key, initialState, timerValues):
         """Take over the versions held and the orders waiting when another run stopped."""
         versions, waiting = self._stored()
-        is_version = initialState["is_version"].to_numpy(bool)
-        versions = pd.concat([versions, initialState.loc[is_version, versions.columns]], ignore_index=True)
-        self.held.update((packed(versions), self._wait([initialState[~is_version]], waiting)))
+        for frame in _frames([initialState]):
+            is_version = frame["is_version"].to_numpy(bool)
+            versions = pd.concat([versions, frame.loc[is_version, versions.columns]], ignore_index=True)
+            waiting = self._wait([frame[~is_version]], waiting)
+        self.held.update((packed(versions), waiting))
 
     def handleInputRows(self, key, rows, timerValues):
         versions, orders, size, parked = [], [], 0, 0
-        for frame in rows:
+        for frame in _frames(rows):
             is_version = frame["is_version"].to_numpy(bool)
             versions.append(frame[is_version])
             orders.append(frame[~is_version])
@@ -258,24 +262,34 @@ class FirstDeliveries(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues):
         starts, ends = (np.frombuffer(b, "int64") for b in (self.seen.get() if self.seen.exists() else (b"", b"")))
-        for frame in rows:
-            frame = frame.drop_duplicates("place")
-            places = frame["place"].to_numpy()
+        changed = False
+        for table in unbundled(rows, READ_ROWS):
+            places, row = np.unique(table["place"].to_numpy(), return_index=True)
             at = np.searchsorted(starts, places, side="right")
             new = places >= np.append(ends, np.iinfo("int64").min)[at - 1]
             if new.any():
                 first = np.concatenate([starts, places[new]])
-                order = np.argsort(first)
+                order = np.argsort(first, kind="stable")
                 first, last = first[order], np.concatenate([ends, places[new] + 1])[order]
                 apart = first[1:] != last[:-1]
                 starts, ends = first[np.append(True, apart)], last[np.append(apart, True)]
-                yield frame.loc[new, self.columns]
-        self.seen.update((starts.tobytes(), ends.tobytes()))
+                changed = True
+                # Arrow types keep whole numbers exact beside nulls.
+                yield table.select(self.columns).take(np.sort(row[new])).to_pandas(types_mapper=pd.ArrowDtype)
+        if changed:
+            self.seen.update((starts.tobytes(), ends.tobytes()))
 
     def close(self) -> None:
         pass
 
 
+def _frames(bundles: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    return (table.to_pandas() for table in unbundled(bundles, PARK_ROWS))
+
+
+# Records of one state key that are looked up together.
+READ_ROWS = 500_000
+
 # Orders of one state key that are joined together; more in one micro-batch are parked in state meanwhile.
 PARK_ROWS = 50_000
 
