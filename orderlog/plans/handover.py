@@ -24,13 +24,21 @@ def backfill(raw: DataFrame, folder: str) -> None:
 
     Writes four tables under ``folder``: ``enriched``, ``quarantine``, ``held`` (the
     version that each product holds at the end) and ``waiting`` (orders whose product
-    has not arrived).
+    has not arrived).  All come from a fifth, ``checked``, so each record is parsed once.
     """
-    orders = with_arrival(S.decode_topic(raw, S.ORDERS_SPEC), SIDE_ORDERS)
-    products = with_arrival(S.decode_topic(raw, S.PRODUCTS_SPEC), SIDE_PRODUCTS)
-    scanned = E.scan_log(orders, products, ARRIVAL, arrival_width(raw))
+    rejected = F.col("reason").isNotNull()
+    records = S.check_together(S.distinct_records(raw).drop("msg_key"), *S.SPECS.values())
+    records.withColumn("value", F.when(rejected, F.col("value"))).write.parquet(f"{folder}/checked")
+    checked = raw.sparkSession.read.parquet(f"{folder}/checked")
+    checked.where(rejected).select(*S.IDENTITY, "value", "reason").write.parquet(f"{folder}/quarantine")
+
+    def valid(spec: S.TopicSpec, side: int) -> DataFrame:
+        rows = checked.where(~rejected & (F.col("topic") == spec.topic))
+        return with_arrival(rows.select("record_ts", "src_partition", "src_offset", *spec.names), side)
+
+    orders, products = valid(S.ORDERS_SPEC, SIDE_ORDERS), valid(S.PRODUCTS_SPEC, SIDE_PRODUCTS)
+    scanned = E.scan_log(orders, products, ARRIVAL, arrival_width(checked))
     published(E.enriched_rows(scanned).select("src_partition", "src_offset", *ENRICHED_FIELDS)).write.parquet(f"{folder}/enriched")
-    S.quarantine(raw).write.parquet(f"{folder}/quarantine")
     E.latest_products(products, ARRIVAL).write.parquet(f"{folder}/held")
     E.pending_orders(orders, products, ARRIVAL).write.parquet(f"{folder}/waiting")
 
@@ -65,7 +73,8 @@ def backfill_then_live_job(spark: SparkSession, tables_dir: str, handover: dt.da
                 return rows.writeStream.format("parquet").option("path", path).option("checkpointLocation", f"{checkpoint}/{name}").start()
 
             return [append(enrichment_stream(stream, left_by_backfill(spark, folder)), out, "join"),
-                    append(S.quarantine(S.distinct_records(stream.drop("arrivalUs")), deduplicate=False), rejected, "quarantine")]
+                    # Only invalid records are remembered to leave out their copies.
+                    append(S.distinct_records(S.quarantine(stream, deduplicate=False)), rejected, "quarantine")]
 
         replay.run(start)
         live = spark.read.schema(history.drop("phase").schema).parquet(out).withColumn("phase", F.lit("live"))

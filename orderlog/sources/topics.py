@@ -197,12 +197,16 @@ def record_reasons(records: DataFrame) -> DataFrame:
     return _once(parsed, records.columns, [_reason_by_topic(SPECS.values())])
 
 
-def decode_together(records: DataFrame, *specs: TopicSpec) -> DataFrame:
-    """Valid records of several topics in one pass, with the typed fields of all; a field that a topic lacks is null."""
+def check_together(records: DataFrame, *specs: TopicSpec) -> DataFrame:
+    """``check_topic`` for several topics in one pass, with the typed fields of all; a field that a topic lacks is null."""
     parsed = parse_values(records.where(F.col("topic").isin(*[spec.topic for spec in specs])))
     fields = {name: column for spec in specs for name, column in zip(spec.names, typed_fields(spec))}
-    checked = _once(parsed, records.columns, [_reason_by_topic(specs), *fields.values()])
-    return checked.where(F.col("reason").isNull()).drop("reason")
+    return _once(parsed, records.columns, [_reason_by_topic(specs), *fields.values()])
+
+
+def decode_together(records: DataFrame, *specs: TopicSpec) -> DataFrame:
+    """The valid records of several topics in one pass, without ``reason``."""
+    return check_together(records, *specs).where(F.col("reason").isNull()).drop("reason")
 
 
 def quarantine(raw: DataFrame, deduplicate: bool = True) -> DataFrame:

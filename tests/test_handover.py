@@ -6,7 +6,8 @@ import pytest
 
 from orderlog.plans import handover, topic_jobs
 from orderlog.session import stateful_queries
-from orderlog.streaming import once
+from orderlog.sources import tables, topics
+from orderlog.streaming import once, replay
 
 
 @pytest.mark.parametrize("at", [dt.datetime(2000, 1, 1), dt.datetime(2025, 6, 2, 9, 30), dt.datetime(2100, 1, 1)])
@@ -17,6 +18,15 @@ def test_handover_at_any_time_enriches_alike(spark, small_tables, at):
     assert {r.phase for r in got} == {2000: {"live"}, 2025: {"history", "live"}, 2100: {"history"}}[at.year]
 
 
+def test_live_quarantine_remembers_only_invalid_records(spark, small_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "new_run_folder", lambda spark, purpose: f"{tmp_path}/{purpose}")
+    handover.backfill_then_live_job(spark, small_tables, dt.datetime(2000, 1, 1, tzinfo=dt.timezone.utc), batches=1)
+    with stateful_queries(spark):
+        remembered = spark.read.format("statestore").load(f"{tmp_path}/live-join/checkpoint/quarantine").count()
+    raw = tables.topic_messages(spark, small_tables).where("topic IN ('orders', 'products')")
+    assert remembered == topics.quarantine(raw).count() > 0
+
+
 def test_repeated_records_count_once(spark, tmp_path):
     """Three deliveries that overlap, out of order, with one gap in the positions."""
     deliveries = [range(0, 600), [*range(599, 300, -1), *range(700, 900), *range(700, 710)], range(550, 1000)]
