@@ -26,6 +26,10 @@ from orderlog.streaming.sinks import late_report_batches, per_batch_output
 DEFAULT_BATCHES = 4
 SLIDE_MS = 30_000
 
+# State keys for the positions of one log.  Few keys would leave some tasks with almost twice the
+# mean; a prime number, so that evenly spaced positions reach all of them.
+ORDER_LANES = 251
+
 
 def _raw_replay(spark: SparkSession, tables_dir: str, topics: list[str] | None, position: str,
                 batches: Batches, purpose: str) -> Replay:
@@ -140,7 +144,8 @@ def publish_orders_at_least_once(spark: SparkSession, tables_dir: str,
 def read_published_orders(records: DataFrame) -> DataFrame:
     """Typed orders from a stream of published records (seq, value) in which records may be repeated; each counts once."""
     order = F.from_json("value", ORDER)
-    return first_deliveries(records.select("seq", "value")).select("seq", order.alias("order")).select("seq", "order.*")
+    once = first_deliveries(records.select("seq", "value"), lanes=ORDER_LANES)
+    return once.select("seq", order.alias("order")).select("seq", "order.*")
 
 
 # ---------------------------------------------------------------- restartable jobs

@@ -27,6 +27,8 @@ from orderlog.session import new_run_folder, stateful_queries
 END_OF_INPUT_MS = 4_102_444_800_000
 DAY_MS = 86_400_000
 
+MIN_SPLITS = "spark.sql.files.minPartitionNum"
+
 # Micro-batches of a replay: how many of equal width, or the first position of each.
 Batches = int | Sequence[int]
 
@@ -96,7 +98,17 @@ class Replay:
             cond = F.lit(True)
         if hi is not None:
             cond = cond & (F.col(self.position) < hi)
-        self.source.where(cond).write.mode("append").parquet(self.landing)
+        # A range lies close together in the source's files; small splits let all cores share it.
+        splits = 2 * len(self.boundaries) * self.spark.sparkContext.defaultParallelism
+        before = self.spark.conf.get(MIN_SPLITS, None)
+        self.spark.conf.set(MIN_SPLITS, str(splits))
+        try:
+            self.source.where(cond).write.mode("append").parquet(self.landing)
+        finally:
+            if before is None:
+                self.spark.conf.unset(MIN_SPLITS)
+            else:
+                self.spark.conf.set(MIN_SPLITS, before)
 
     def feed_rows(self, rows: DataFrame) -> None:
         rows.select(*self.source.columns).write.mode("append").parquet(self.landing)
