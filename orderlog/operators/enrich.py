@@ -30,7 +30,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlog.operators.scan import max_before
@@ -39,6 +39,9 @@ HELD = "_held"
 FIRST = "_first"
 IS_ORDER = "_is_order"
 
+#: Products with more versions than this are scanned in buckets; the others are joined by range.
+RANGED_VERSIONS = 1000
+
 
 def valid_order_rows(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("productId").isNotNull() & F.col("orderValue").isNotNull()
@@ -148,14 +151,23 @@ def released_orders(orders: DataFrame, versions: DataFrame, order: Sequence[str]
     product share a position, so they enter the scan of the whole log as one row
     with their highest event time, and are scanned by arrival among themselves.
     """
-    order, emit = list(order), emitted_as(order)
     own = F.struct(*order)
     firsts = valid_version_rows(versions).groupBy("productId").agg(F.min(own).alias("_first"))
-    emitted = valid_order_rows(orders).join(firsts, "productId").withColumn("_emit", F.greatest(own, "_first"))
-    emitted = emitted.select("*", *[F.col("_emit")[c].alias(e) for c, e in zip(order, emit)])
-    waited = own < F.col("_first")
-    on_arrival = emitted.where(~waited).drop("_first", "_emit")
-    waiting = emitted.where(waited).drop("_first", "_emit")
+    emitted = valid_order_rows(orders).join(firsts, "productId")
+    return with_max_seen(emitted.select("*", *_emission(order, "_first")).drop("_first"), order, width)
+
+
+def _emission(order: Sequence[str], first: str) -> list[Column]:
+    """An order's emission position: its own or, if it had to wait, that of the first version."""
+    emit = F.greatest(F.struct(*order), F.col(first))
+    return [emit[c].alias(e) for c, e in zip(order, emitted_as(order))]
+
+
+def with_max_seen(emitted: DataFrame, order: Sequence[str] = ("seq",), width: int | None = None) -> DataFrame:
+    """Add ``maxSeen`` to orders that carry their emission position; reads ``emitted`` several times."""
+    order, emit = list(order), emitted_as(order)
+    waited = F.struct(*order) < F.struct(*[F.col(e).alias(c) for c, e in zip(order, emit)])
+    on_arrival, waiting = emitted.where(~waited), emitted.where(waited)
 
     groups = waiting.groupBy("productId", *emit).agg(F.max("orderTs").alias("orderTs"))
     log = on_arrival.unionByName(groups, allowMissingColumns=True)
@@ -168,6 +180,43 @@ def released_orders(orders: DataFrame, versions: DataFrame, order: Sequence[str]
     return seen.where(~is_group).unionByName(released.drop("_before_group", "_inside"))
 
 
+def _version_ranges(versions: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Versions that took effect, each with the arrivals ``(_from, _to]`` of the orders that take it.
+
+    The first version has no ``_from``, since orders that came before it wait for it.
+    """
+    arrival, own = Window.partitionBy("productId").orderBy(*order), F.struct(*order)
+    newest = F.max("productTs").over(arrival.rowsBetween(Window.unboundedPreceding, -1))
+    held = versions.withColumn("_newest", newest).where(F.col("_newest").isNull() | (F.col("productTs") > F.col("_newest")))
+    return held.select("productId", "productName", "productTs", F.when(F.col("_newest").isNotNull(), own).alias("_from"),
+                       F.lead(own).over(arrival).alias("_to"), F.first(own).over(arrival).alias("_first"))
+
+
+def emitted_orders(orders: DataFrame, versions: DataFrame, order: Sequence[str] = ("seq",),
+                   width: int | None = None) -> DataFrame:
+    """Enriched orders with the version they take and their emission position (``emitted_as(order)``).
+
+    An order meets the few versions of its product in one join, so orders are neither sorted
+    nor grouped.  Products with very many versions go through ``scan_log`` instead.
+    """
+    order = list(order)
+    columns = [*order, "orderId", "productId", "orderValue", "orderTs", "productName", "productTs"]
+    orders, versions = valid_order_rows(orders), valid_version_rows(versions)
+    busy = versions.groupBy("productId").count().where(F.col("count") > RANGED_VERSIONS).select("productId")
+    scanned = None
+    if not busy.isEmpty():
+        rows = enriched_rows(scan_log(orders.join(busy, "productId", "left_semi"), versions.join(busy, "productId", "left_semi"),
+                                      order, width))
+        first = F.struct(*[F.col(FIRST)[f"pos{i}"].alias(c) for i, c in enumerate(order)])
+        scanned = rows.withColumn("_start", first).select(*columns, *_emission(order, "_start"))
+        versions = versions.join(busy, "productId", "left_anti")
+    ranges, own = _version_ranges(versions, order).withColumnRenamed("productId", "_product"), F.struct(*[orders[c] for c in order])
+    taken = ((orders["productId"] == F.col("_product")) & (F.col("_from").isNull() | (own > F.col("_from")))
+             & (F.col("_to").isNull() | (own <= F.col("_to"))))
+    joined = orders.join(ranges, taken).select(*columns, *_emission(order, "_first"))
+    return joined if scanned is None else joined.unionByName(scanned)
+
+
 def pending_orders(orders: DataFrame, versions: DataFrame, keys: Sequence[str] = ("seq",)) -> DataFrame:
     """Valid orders whose exact product id never gets a valid version.
 

@@ -37,10 +37,11 @@ def write_reports(orders: DataFrame, versions: DataFrame, folder: str, order: Se
                   width: int | None = None) -> DataFrame:
     """Enrich valid orders, write every report under ``folder``, and return the stored enriched orders."""
     spark, emit = orders.sparkSession, E.emitted_as(order)
-    released = E.released_orders(orders, versions, order, width).checkpoint()
-    scanned = E.scan_log(released, versions, order, width, ["orderId", "orderValue", "orderTs", *emit, "maxSeen"])
-    E.enriched_rows(scanned).select(*dict.fromkeys([*order, *emit, *keys]), *ENRICHED_FIELDS, "maxSeen").write.parquet(
-        f"{folder}/enriched")
+    # Stored by column, since each step of the scan reads only a few of them.
+    emitted = f"{new_run_folder(spark, 'emitted')}/orders"
+    E.emitted_orders(orders, versions, order, width).write.parquet(emitted)
+    E.with_max_seen(spark.read.parquet(emitted), order, width).select(
+        *dict.fromkeys([*order, *emit, *keys]), *ENRICHED_FIELDS, "maxSeen").write.parquet(f"{folder}/enriched")
     enriched = spark.read.parquet(f"{folder}/enriched").withColumn("watermark", F.col("maxSeen") - F.lit(1))
 
     enriched.select(*keys, json_value(ENRICHED_FIELDS).alias("value")).write.parquet(f"{folder}/{S.ENRICHED_SPEC.topic}")

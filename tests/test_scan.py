@@ -69,6 +69,25 @@ def test_one_version_releasing_most_of_the_log(spark):
     assert ROWS_PER_BUCKET <= 1 << 15
 
 
+def test_emitted_orders_read_the_orders_once(spark, tmp_path, monkeypatch):
+    """Stale, tied and late first versions, and a product whose versions exceed the limit of the join by range."""
+    rng = random.Random(5)
+    log = rng.sample(range(-500, 5000), 900)
+    orders = [(s, f"o{s}", rng.choice(["a", "b", "busy", "none", None]), Decimal(s % 90), rng.choice([None, *range(50)])) for s in log[:700]]
+    versions = [(s, rng.choice(["a", "b", "late", *["busy"] * 9, None]), rng.choice([None, f"n{s}"]), rng.choice([None, *range(30)])) for s in log[700:]]
+    orders.append((-9999, "early", "late", Decimal(1), 7))
+    spark.createDataFrame(orders, "seq long, orderId string, productId string, orderValue decimal(18,2), orderTs long").write.parquet(f"{tmp_path}/orders")
+    orders = spark.read.parquet(f"{tmp_path}/orders")
+    versions = spark.createDataFrame(versions, "seq long, productId string, productName string, productTs long")
+    columns = ["seq", "emitSeq", "orderId", "productId", "productName", "orderValue", "orderTs", "productTs"]
+    expected = sorted(E.enrich_orders_ordered(orders, versions, width=64).select(columns).collect())
+    ranged = E.emitted_orders(orders, versions)
+    assert ranged._jdf.queryExecution().optimizedPlan().collectLeaves().toString().count("orderId") == 1
+    assert sorted(ranged.select(columns).collect()) == expected
+    monkeypatch.setattr(E, "RANGED_VERSIONS", 50)
+    assert sorted(E.emitted_orders(orders, versions, width=64).select(columns).collect()) == expected
+
+
 def model_enrich(log):
     """log: (seq, kind, productId, payload) in any order; the held-version rule, one record at a time."""
     held, waiting, out = {}, {}, {}
